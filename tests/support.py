@@ -51,7 +51,7 @@ def norm(v, digits: int = 9, as_map: bool = False):
         return v
     if isinstance(v, dict):
         if as_map:
-            return tuple(sorted(((norm(k), norm(x)) for k, x in v.items()), key=str))
+            return tuple(sorted(((norm(k), norm(x)) for k, x in v.items()), key=lambda kv: str(kv[0])))
         return tuple(norm(x, digits, as_map) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(norm(x, digits, as_map) for x in v)
@@ -64,8 +64,8 @@ def rows_of_spark(df) -> list[tuple]:
     return [tuple(norm(x, as_map=True) for x in r) for r in df.collect()]
 
 
-def rows_of_sql(con, sql: str) -> list[tuple]:
-    return [tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()]
+def rows_of_sql(con, sql: str, as_map: bool = False) -> list[tuple]:
+    return [tuple(norm(x, as_map=as_map) for x in r) for r in con.execute(sql).fetchall()]
 
 
 def _key(row):

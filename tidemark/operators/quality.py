@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.frames import lookup
+
 
 class CheckFailed(RuntimeError):
     """A data-quality check found rows that must not be published."""
@@ -31,3 +33,102 @@ def require_unique_keys(df: DataFrame, keys: list[str], what: str) -> None:
     if row["null_keys"] or row["duplicate_keys"]:
         raise CheckFailed(f"{what}: {row['null_keys']} rows with NULL key parts, "
                           f"{row['duplicate_keys']} repeated keys on {keys}")
+
+
+def unexpected_values(df: DataFrame, table_name: str, allowed: dict[str, list[str]]) -> DataFrame:
+    """Values outside the known set of each column, with their row counts.
+
+    Exact comparison (case and blanks count); NULLs are reported as one
+    row with a NULL value. One scan per table: the checked columns are
+    stacked, then counted map-side by (column, value).
+    """
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in allowed
+    ])).alias("s")).select("s.*")
+    counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    outside = None
+    for c, values in allowed.items():
+        term = (F.col("column_name") == c) & ~F.col("value").isin(*values)
+        outside = term if outside is None else outside | term
+    bad = counts.where(F.col("value").isNull() | outside)
+    return bad.select(F.lit(table_name).alias("table_name"), "column_name", "value", "rows")
+
+
+def key_report(df: DataFrame, table_name: str, keys: list[str]) -> DataFrame:
+    """One row: rows, NULL keys, repeated keys, excess rows and exact repeats.
+
+    Rows are first collapsed to distinct rows with counts (map-side), then
+    to keys, then to one row: three aggregations, no join.
+    """
+    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_key = distinct_rows.groupBy(*keys).agg(F.sum("__n").alias("__rows"),
+                                               F.count(F.lit(1)).alias("__distinct"))
+    any_null = None
+    for k in keys:
+        term = F.col(k).isNull()
+        any_null = term if any_null is None else any_null | term
+    totals = per_key.agg(
+        F.sum("__rows").alias("rows"),
+        F.coalesce(F.sum(F.when(any_null, F.col("__rows"))), F.lit(0)).alias("null_keys"),
+        F.count_if(~any_null & (F.col("__rows") > 1)).alias("duplicate_keys"),
+        F.count_if(~any_null).alias("__keys"),
+        F.sum("__distinct").alias("__distinct_rows"))
+    return totals.select(
+        F.lit(table_name).alias("table_name"), F.lit(", ".join(keys)).alias("key_columns"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.col("null_keys").cast("bigint"), F.col("duplicate_keys").cast("bigint"),
+        F.coalesce(F.col("rows") - F.col("null_keys") - F.col("__keys"), F.lit(0)).cast("bigint")
+         .alias("excess_rows"),
+        F.coalesce(F.col("rows") - F.col("__distinct_rows"), F.lit(0)).cast("bigint").alias("exact_repeats"))
+
+
+def orphan_report(child: DataFrame, child_name: str, ref: str, parent: DataFrame, parent_name: str,
+                  parent_key: str) -> DataFrame:
+    """One row: child rows, NULL references, and references to no parent row.
+
+    Child references are counted per value before the join, so the join
+    sees each value once; the parent's distinct keys are broadcast when
+    their size is proven small.
+    """
+    refs = child.groupBy(F.col(ref).alias("__ref")).agg(F.count(F.lit(1)).alias("__n"))
+    keys = lookup(parent.select(F.col(parent_key).alias("__ref")).where(F.col("__ref").isNotNull())
+                  .distinct().withColumn("__found", F.lit(True)))
+    j = refs.join(keys, "__ref", "left")
+    orphan = F.col("__ref").isNotNull() & F.col("__found").isNull()
+    totals = j.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("__ref").isNull(), F.col("__n"))), F.lit(0)).cast("bigint")
+         .alias("null_refs"),
+        F.coalesce(F.sum(F.when(orphan, F.col("__n"))), F.lit(0)).cast("bigint").alias("orphans"),
+        F.count_if(orphan).cast("bigint").alias("orphan_values"))
+    return totals.select(F.lit(f"{child_name}.{ref}").alias("child"),
+                         F.lit(f"{parent_name}.{parent_key}").alias("parent"), "*")
+
+
+def nth_business_day_deadline(month: Column, n: Column, hour: int = 7, holidays: list[str] = ()) -> Column:
+    """hour:00 UTC on the nth weekday (Mon-Fri, not a holiday) of the month after `month`."""
+    first = F.add_months(F.trunc(month, "month"), 1)
+    days = F.sequence(first, F.date_add(first, 27))
+    hol = F.array(*[F.lit(h).cast("date") for h in holidays]) if holidays else F.array().cast("array<date>")
+    business = F.filter(days, lambda d: (F.weekday(d) < 5) & ~F.array_contains(hol, d))
+    day = F.element_at(business, n)
+    return F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), F.lit(hour), F.lit(0),
+                            F.lit(0), F.lit("UTC"))
+
+
+def sla_breaches(loads: DataFrame, business_days: dict[str, int], hour: int = 7,
+                 holidays: list[str] = ()) -> DataFrame:
+    """Monthly loads against their deadline: hour:00 UTC on the nth business day.
+
+    `loads` has (report, month, loaded_at); `business_days` maps a report
+    to its n. A report with no n is not checked.
+    """
+    n_of = F.create_map(*[x for r, n in business_days.items() for x in (F.lit(r), F.lit(n))])
+    with_n = loads.withColumn("business_day", F.element_at(n_of, F.col("report"))).where(
+        F.col("business_day").isNotNull())
+    deadline = nth_business_day_deadline(F.col("month"), F.col("business_day"), hour, holidays)
+    out = with_n.withColumn("deadline", deadline)
+    late_h = (F.unix_micros("loaded_at") - F.unix_micros("deadline")) / 3.6e9
+    return out.select("report", "month", "business_day", "deadline", "loaded_at",
+                      (F.col("loaded_at") > F.col("deadline")).alias("breached"),
+                      F.when(late_h > 0, late_h).otherwise(F.lit(0.0)).alias("hours_late"))

@@ -173,12 +173,13 @@ def daily_metrics(events: DataFrame) -> DataFrame:
                                          F.count_distinct("user_id").alias("unique_visitors"))
 
 
-def reduced_fact_step(prev_month: DataFrame, daily: DataFrame, day) -> DataFrame:
+def reduced_fact_step(prev_month: DataFrame, daily: DataFrame, day, through: int = 0) -> DataFrame:
     """Rows of the month of `day` with that day's slot written.
 
-    Slot i holds day i of the month. Arrays reach at least the day of month
-    of `day` and never shrink, so days may be applied in any order and
-    re-applied without change; idle days stay 0.
+    Slot i holds day i of the month; idle days stay 0. Arrays reach the
+    latest day of the month applied so far (`through`, kept by the caller,
+    or `day` itself) and never shrink, so days may be applied in any order
+    and re-applied without change.
     """
     day = as_date(day)
     month = day.replace(day=1)
@@ -188,7 +189,7 @@ def reduced_fact_step(prev_month: DataFrame, daily: DataFrame, day) -> DataFrame
     before = prev_month.where(F.col("month") == F.lit(month)).select(
         "host", F.col("hits_array").alias("p_hits"), F.col("unique_visitors_array").alias("p_uv"))
     j = before.join(today, "host", "full")
-    length = F.greatest(F.coalesce(F.size("p_hits"), F.lit(0)), F.lit(dom))
+    length = F.greatest(F.coalesce(F.size("p_hits"), F.lit(0)), F.lit(max(dom, through)))
 
     def slots(prev: str, cur: str) -> Column:
         return F.transform(F.sequence(F.lit(1), length), lambda i: F.when(

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from tidemark.operators import facts
 from tidemark.sources.raw import read_table
@@ -57,20 +58,39 @@ def host_daily_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 def host_activity_reduced_load(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                                start: str = START, store: TableStore | None = None,
                                seed: bool = True) -> DataFrame:
-    """Daily upsert of the reduced monthly fact; returns the months through as_of."""
+    """Daily upsert of the reduced monthly fact; returns the months through as_of.
+
+    A small progress table records, per month, the latest day applied, so
+    days can arrive in any order and arrays still cover every applied day.
+    With `seed`, the fact as of the day before is first rebuilt from events.
+    """
     store = _store(spark, source_dir, store)
     day = facts.as_date(as_of)
+    month_start = day.replace(day=1)
     daily = facts.daily_metrics(_events(spark, source_dir))
     if seed:
-        store.overwrite_partitions(facts.reduced_fact_backfill(daily, start, day - dt.timedelta(days=1)),
+        before = day - dt.timedelta(days=1)
+        store.overwrite_partitions(facts.reduced_fact_backfill(daily, start, before),
                                    "host_activity_reduced", ["month"])
-    month = store.read_partition("host_activity_reduced", "month", day.replace(day=1), facts.HOST_REDUCED)
-    step = facts.reduced_fact_step(month, daily, day)
+        _record_progress(spark, store, before)
+    progress = store.read_partition("host_activity_reduced_progress", "month", month_start, PROGRESS)
+    applied = progress.agg(F.max("through")).first()[0] or 0
+    month = store.read_partition("host_activity_reduced", "month", month_start, facts.HOST_REDUCED)
+    step = facts.reduced_fact_step(month, daily, day, max(applied, day.day))
     store.overwrite_partitions(step, "host_activity_reduced", ["month"])
+    _record_progress(spark, store, day, applied)
     stored = store.read("host_activity_reduced", facts.HOST_REDUCED)
     return stored.withColumn("__m", F.col("month")).where(_month_range(start, day)).drop("__m")
 
 
+PROGRESS = StructType([StructField("month", DateType()), StructField("through", IntegerType())])
+
+
+def _record_progress(spark, store, day, applied: int = 0) -> None:
+    row = spark.createDataFrame([(day.replace(day=1), max(applied, day.day))], PROGRESS)
+    store.overwrite_partitions(row, "host_activity_reduced_progress", ["month"])
+
+
 def host_activity_reduced_backfill(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                                    start: str = START, store: TableStore | None = None) -> DataFrame:
     """The reduced monthly fact for every month through as_of, in one pass, stored by month."""

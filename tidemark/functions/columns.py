@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 # IPv4 dotted text: four decimal parts, range-checked separately.
-IPV4_PATTERN = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
+IPV4_PATTERN = r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$"
 
 
 def as_col(c) -> Column:
@@ -44,7 +44,8 @@ def utc_month(ts) -> Column:
 def ipv4_number(c) -> Column:
     """IPv4 dotted text as an unsigned 32-bit number in a bigint; NULL otherwise."""
     c = as_col(c)
-    parts = [F.regexp_extract(c, IPV4_PATTERN, i).try_cast("bigint") for i in range(1, 5)]
+    pieces = F.split(c, r"\.")
+    parts = [F.get(pieces, i).try_cast("bigint") for i in range(4)]
     valid = c.rlike(IPV4_PATTERN)
     for p in parts:
         valid = valid & (p <= 255)

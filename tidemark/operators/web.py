@@ -109,17 +109,18 @@ def sessionize(events: DataFrame, keys: list[str], time_col: str, gap: str, coun
     bucket_start = F.timestamp_micros(F.col("__b") * bucket_us)
     bucket_end = F.timestamp_micros((F.col("__b") + 1) * bucket_us)
     edge = (F.col("start_session") < bucket_start + gap_expr) | (F.col("end_session") >= bucket_end)
-    local = local.withColumn("__edge", edge)
-    inner = local.where(~F.col("__edge")).select(*keys, "start_session", "end_session", "n")
-    edges = local.where(F.col("__edge"))
-    w = Window.partitionBy(*keys).orderBy("start_session")
+    # Interior sessions keep their bucket as window partition (each is its
+    # own group); a key's edge sessions share partition -1 and are chained
+    # in start order. One pass, no union of two copies of the sessions.
+    part = F.when(edge, F.lit(-1).cast("long")).otherwise(F.col("__b"))
+    local = local.withColumn("__part", part)
+    w = Window.partitionBy(*keys, "__part").orderBy("start_session")
     starts_new = F.coalesce(F.col("start_session") > F.lag("end_session").over(w), F.lit(True))
-    grouped = edges.withColumn("__new", starts_new.cast("int")).withColumn(
+    grouped = local.withColumn("__new", starts_new.cast("int")).withColumn(
         "__g", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    merged = grouped.groupBy(*keys, "__g").agg(
+    return grouped.groupBy(*keys, "__part", "__g").agg(
         F.min("start_session").alias("start_session"), F.max("end_session").alias("end_session"),
-        F.sum("n").alias("n")).drop("__g")
-    return inner.unionByName(merged)
+        F.sum("n").alias("n")).drop("__part", "__g")
 
 
 def web_sessions(processed: DataFrame, gap: str = "5 minutes") -> DataFrame:

@@ -11,7 +11,7 @@ from tidemark.operators import experiments as ex
 from tidemark.operators import kpis, web
 from tidemark.operators.quality import CheckFailed, key_problems
 from tidemark.plans.web import IPV4_NUMBER_SQL
-from tidemark.sources.raw import read_table
+from tidemark.sources.raw import read_events, read_table
 from tidemark.sources.store import TableStore
 
 EXPERIMENTS = ["shipping_text", "sheet_mask_menu", "points_no_expiry"]
@@ -81,7 +81,7 @@ def monthly_growth_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_user_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """New, retained, resurrected and churned signed-in users per day."""
-    events = web.processed_events(_t(spark, source_dir, "web_events"))
+    events = web.processed_events(read_events(spark, source_dir))
     all_days = events.select(F.to_date("event_time").alias("day"))
     return kpis.daily_growth(kpis.user_days(events), all_days)
 
@@ -94,7 +94,7 @@ def monthly_engagement_report(spark: SparkSession, source_dir: str, store: Table
     with an invalid event time exceeds `max_bad_share`, nothing is published.
     """
     store = _store(spark, source_dir, store)
-    raw = _t(spark, source_dir, "web_events")
+    raw = read_events(spark, source_dir)
     layout = web.layout_violations(raw).where(F.col("column_name") == "event_time").first()
     if layout is None or layout["bad_share"] is None or layout["bad_share"] > max_bad_share:
         raise CheckFailed(f"web_events layout check failed: {layout}")
@@ -129,7 +129,7 @@ def order_versions_upsert(spark: SparkSession, source_dir: str, store: TableStor
 
 def experiment_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stable 50/50 cells of every signed-in user for each experiment."""
-    users = _t(spark, source_dir, "web_events").where(F.col("user_id").isNotNull()).select("user_id")
+    users = read_events(spark, source_dir).where(F.col("user_id").isNotNull()).select("user_id")
     return ex.assign_cells(users, EXPERIMENTS)
 
 
@@ -140,7 +140,7 @@ def _live_orders(spark, source_dir):
 
 def shipping_text_experiment(spark: SparkSession, source_dir: str) -> DataFrame:
     """US visitors converting to orders under $49, and US packages, per cell."""
-    events = web.processed_events(_t(spark, source_dir, "web_events"))
+    events = web.processed_events(read_events(spark, source_dir))
     geo = web.geo_enrich(events, _t(spark, source_dir, "ip_ranges"))
     units = geo.where((F.col("country_code") == "US") & F.col("user_id").isNotNull()).select("user_id")
     cells = ex.assign_cells(units, ["shipping_text"])
@@ -156,7 +156,7 @@ def shipping_text_experiment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sheet_mask_menu_experiment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sheet-mask page visits and sheet-mask items bought per user, per cell."""
-    raw = _t(spark, source_dir, "web_events")
+    raw = read_events(spark, source_dir)
     cells = ex.assign_cells(raw.where(F.col("user_id").isNotNull()).select("user_id"), ["sheet_mask_menu"])
     path = F.split(F.col("url"), r"\?", 2)[0]
     visits = (raw.where(F.col("user_id").isNotNull() & (path == SHEET_MASK_PAGE)).distinct()
@@ -171,7 +171,7 @@ def sheet_mask_menu_experiment(spark: SparkSession, source_dir: str) -> DataFram
 
 def points_expiry_experiment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Site visits (30-minute sessions) and items ordered per user, per cell."""
-    events = web.processed_events(_t(spark, source_dir, "web_events")).where(F.col("user_id").isNotNull())
+    events = web.processed_events(read_events(spark, source_dir)).where(F.col("user_id").isNotNull())
     cells = ex.assign_cells(events.select("user_id"), ["points_no_expiry"])
     visits = web.sessionize(events, ["user_id"], "event_time", VISIT_GAP, "user_id").groupBy(
         "user_id").agg(F.count(F.lit(1)).alias("site_visits"))

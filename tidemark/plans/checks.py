@@ -10,7 +10,7 @@ from tidemark.functions.frames import union_all
 from tidemark.operators import quality as q
 from tidemark.operators import web
 from tidemark.plans.business import CURRENCIES, ORDER_STATUSES, SHIP_COUNTRIES
-from tidemark.sources.raw import read_table
+from tidemark.sources.raw import read_events, read_table
 
 # Known operating systems of the device lookup (exact text).
 OS_TYPES = ["Windows", "Mac OS X", "iOS", "Android", "Linux", "Chrome OS", "Other"]
@@ -73,7 +73,7 @@ def report_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     orders = read_table(spark, source_dir, "purchases").groupBy(
         utc_month("ordered_at").alias("month")).agg(F.max("updated_at").alias("loaded_at"))
-    events = web.processed_events(read_table(spark, source_dir, "web_events")).groupBy(
+    events = web.processed_events(read_events(spark, source_dir)).groupBy(
         F.trunc(F.to_date("event_time"), "month").alias("month")).agg(F.max("event_time").alias("loaded_at"))
     loads = [orders.select(F.lit(r).alias("report"), "month", "loaded_at") for r in ("profit", "growth")]
     loads.append(events.select(F.lit("engagement").alias("report"), "month", "loaded_at"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import facts
 from tidemark.operators.quality import CheckFailed, require_unique_keys
-from tidemark.sources.raw import read_table
+from tidemark.sources.raw import read_events, read_table
 from tidemark.sources.store import TableStore
 
 START = "2023-01-01"
@@ -17,7 +17,7 @@ AS_OF = "2023-01-31"
 
 
 def _activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return facts.daily_activity(read_table(spark, source_dir, "web_events"),
+    return facts.daily_activity(read_events(spark, source_dir),
                                 read_table(spark, source_dir, "devices"))
 
 

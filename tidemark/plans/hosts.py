@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from tidemark.operators import facts
-from tidemark.sources.raw import read_table
+from tidemark.sources.raw import read_events, read_table
 from tidemark.sources.store import TableStore
 
 START = "2023-01-01"
@@ -17,7 +17,7 @@ AS_OF = "2023-02-28"
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "web_events")
+    return read_events(spark, source_dir)
 
 
 def _store(spark, source_dir, store):

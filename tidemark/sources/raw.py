@@ -19,6 +19,25 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan yields fewer splits than cores.
+
+    A file written as one large row group is read by one task; row-level
+    work on it (text parsing, address lookups) would then use one core.
+    Large inputs already have many splits and are returned unchanged, so
+    this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_events(spark: SparkSession, source_dir: str, name: str = "web_events") -> DataFrame:
+    """Raw events, spread over all cores when the files are few and large."""
+    return spread(read_table(spark, source_dir, name))
+
+
 def stream_glob(source_dir: str, name: str) -> str:
     """Path pattern for reading a raw table as a file stream.
 

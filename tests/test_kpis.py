@@ -95,3 +95,41 @@ def test_unit_profit_counts_missing_costs(spark):
     r = kpis.unit_profit(kpis.booked_orders(df)).first()
     assert (r["user_id"], r["orders"], float(r["revenue"]), float(r["cost"]), r["missing_cost"]) == \
         (10, 2, 8.0, 1.0, 1)
+
+
+def test_weekly_retention_brute_force(spark):
+    D = dt.date
+    # Made-up activity: Jan 2 2023 is a Monday.
+    days = {1: [D(2023, 1, 2), D(2023, 1, 10), D(2023, 1, 24)], 2: [D(2023, 1, 8), D(2023, 1, 9)],
+            3: [D(2023, 1, 11)], 4: [D(2023, 1, 3), D(2023, 1, 4)]}
+    active = spark.createDataFrame([(u, d) for u, ds in days.items() for d in ds], "user_id bigint, day date")
+    got = {(r["cohort_week"], r["week_offset"]): (r["cohort_users"], r["active_users"])
+           for r in kpis.weekly_retention(active).collect()}
+
+    def monday(d):
+        return d - dt.timedelta(days=d.weekday())
+
+    want = {}
+    cohorts = {u: min(monday(d) for d in ds) for u, ds in days.items()}
+    for u, ds in days.items():
+        for w in {monday(d) for d in ds}:
+            key = (cohorts[u], (w - cohorts[u]).days // 7)
+            want[key] = want.get(key, 0) + 1
+    sizes = {}
+    for c in cohorts.values():
+        sizes[c] = sizes.get(c, 0) + 1
+    assert got == {k: (sizes[k[0]], v) for k, v in want.items()}
+
+
+def test_report_readiness_matches_brute_force(spark, data_dir):
+    import pandas as pd
+    from tidemark.plans import checks
+    src = os.path.join(data_dir, "sf0.001")
+    p = pd.read_parquet(os.path.join(src, "purchases.parquet"))
+    month = p["ordered_at"].dt.tz_convert("UTC").dt.tz_localize(None).dt.to_period("M").dt.to_timestamp()
+    want = p.groupby(month)["updated_at"].max()
+    got = {r["month"]: r["loaded_at"] for r in checks.report_readiness(spark, src).collect()
+           if r["report"] == "profit"}
+    assert len(got) == len(want)
+    for m, v in want.items():
+        assert got[m.date()] == v.tz_convert("UTC").tz_localize(None).to_pydatetime()

@@ -53,21 +53,29 @@ def _film_struct() -> Column:
 def actor_years(credits: DataFrame) -> DataFrame:
     """One row per (actorid, year) with films: the yearly grain of every job.
 
-    Identical credit rows count once. Ratings are read as their one-decimal
-    values and kept as an exact (sum, count) pair so bands never round.
+    Identical credit rows count once: each (actorid, year) collects the set
+    of its distinct rows (combined map-side) and every measure is read from
+    that set. Ratings are read as their one-decimal values and kept as an
+    exact (sum, count) pair so bands never round.
     Columns: actorid, year, film_count, rating_sum, rating_count, films
     (distinct film structs, newest-first order within the year), name
     (smallest actor name of the year), band.
     """
-    distinct = credits.select("actor", "actorid", "film", "year", "votes", "rating", "filmid").distinct()
-    rating = F.col("rating").cast("decimal(3,1)")
-    yearly = distinct.groupBy("actorid", "year").agg(
-        F.countDistinct("filmid").alias("film_count"),
-        F.sum(rating).alias("rating_sum"),
-        F.count(rating).alias("rating_count"),
-        F.sort_array(F.collect_set(_film_struct()), asc=False).alias("films"),
-        F.min("actor").alias("name"),
-    )
+    row = F.struct("actor", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FILM.fields])
+    sets = credits.groupBy("actorid", "year").agg(F.collect_set(row).alias("__rows"))
+    rated = F.filter("__rows", lambda r: r["rating"].isNotNull())
+    zero = F.lit(0).cast("decimal(20,1)")
+    yearly = sets.select(
+        "actorid", "year",
+        F.size(F.array_distinct(F.transform("__rows", lambda r: r["filmid"]))).cast("bigint").alias("film_count"),
+        F.when(F.size(rated) > 0, F.aggregate(
+            rated, zero, lambda acc, r: (acc + r["rating"].cast("decimal(3,1)")).cast("decimal(20,1)")))
+         .alias("rating_sum"),
+        F.size(rated).cast("bigint").alias("rating_count"),
+        F.sort_array(F.array_distinct(F.transform(
+            "__rows", lambda r: F.struct(*[r[f.name].alias(f.name) for f in FILM.fields]))), asc=False)
+         .alias("films"),
+        F.array_min(F.transform("__rows", lambda r: r["actor"])).alias("name"))
     return yearly.withColumn("band", rating_band(F.col("rating_sum"), F.col("rating_count")))
 
 
@@ -76,7 +84,8 @@ def quality_class(credits: DataFrame) -> DataFrame:
     yearly = actor_years(credits)
     return yearly.select(
         "actorid", "year", "film_count",
-        (F.col("rating_sum").cast("double") / F.col("rating_count")).alias("avg_rating"),
+        F.when(F.col("rating_count") > 0, F.col("rating_sum").cast("double") / F.col("rating_count"))
+         .alias("avg_rating"),
         F.col("band").alias("quality_class"))
 
 
@@ -144,8 +153,9 @@ def cumulate_dimension_backfill(credits: DataFrame, as_of: int) -> DataFrame:
         "actorid",
         latest["name"].alias("actor"),
         F.col("current_year").cast("int"),
-        F.sort_array(F.flatten(F.collect_list("films").over(running)), asc=False).cast(FILMS_TYPE)
-         .alias("films"),
+        # Yearly lists arrive oldest year first, each sorted newest first:
+        # reversing the list of years and flattening keeps the total order.
+        F.flatten(F.reverse(F.collect_list("films").over(running))).cast(FILMS_TYPE).alias("films"),
         latest["band"].alias("quality_class"),
         active.alias("is_active"))
 

@@ -136,3 +136,21 @@ def monthly_engagement(events: DataFrame, time_col: str = "event_time") -> DataF
     j = monthly.join(per_month, "month", "inner")
     return j.select("month", "mau", "avg_dau", "events",
                     (F.col("events") / F.col("mau")).alias("events_per_user"))
+
+
+def weekly_retention(active: DataFrame) -> DataFrame:
+    """Weekly cohorts of new users and the share active in each later week.
+
+    `active` holds distinct (user_id, day). A user's cohort is the ISO week
+    (Monday start) of the first active day. Each user contributes one row
+    per active week, so every step is a plain aggregation or equi-join.
+    """
+    weeks = active.select("user_id", F.date_trunc("week", "day").cast("date").alias("week")).distinct()
+    cohort = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    offsets = weeks.join(cohort, "user_id").select(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
+    counts = offsets.groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active_users"))
+    return counts.join(sizes, "cohort_week").select(
+        "cohort_week", "week_offset", "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"))

@@ -86,6 +86,12 @@ def daily_user_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.daily_growth(kpis.user_days(events), all_days)
 
 
+def weekly_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each week's new signed-in users active again in each later week."""
+    events = web.processed_events(read_events(spark, source_dir))
+    return kpis.weekly_retention(kpis.user_days(events))
+
+
 def monthly_engagement_report(spark: SparkSession, source_dir: str, store: TableStore | None = None,
                               max_bad_share: float = 0.01) -> DataFrame:
     """Monthly engagement, published only when the input layout check passes.
@@ -242,6 +248,14 @@ FROM (SELECT date_trunc('month', day)::DATE AS month, count(DISTINCT user_id)::B
 
 ORDER_VERSIONS_UPSERT_SQL = f"WITH {_ORDERS_SQL} SELECT * FROM lv"
 
+WEEKLY_RETENTION_COHORTS_SQL = f"""WITH {_EVENTS_SQL},
+uw AS (SELECT DISTINCT user_id, date_trunc('week', t)::DATE AS week FROM ev WHERE user_id IS NOT NULL),
+co AS (SELECT user_id, min(week) AS cohort_week FROM uw GROUP BY user_id),
+sz AS (SELECT cohort_week, count(*) AS n FROM co GROUP BY cohort_week)
+SELECT co.cohort_week, ((uw.week - co.cohort_week) // 7)::INTEGER AS week_offset, any_value(sz.n)::BIGINT AS cohort_users,
+       count(*)::BIGINT AS active_users, count(*) / any_value(sz.n) AS retention
+FROM uw JOIN co USING (user_id) JOIN sz USING (cohort_week) GROUP BY co.cohort_week, week_offset"""
+
 _CELLS_SQL = """
 cell_of AS (SELECT experiment, user_id,
                    CASE WHEN strpos('13579bdf', substr(md5(experiment || ':' || user_id::VARCHAR), 8, 1)) > 0

@@ -85,14 +85,19 @@ class TableStore:
         return self.read(name, schema).where(F.col(column) == F.lit(value))
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_cols: list[str]) -> None:
-        """Replace only the partitions present in `df`, leaving others in place."""
-        (df.write.mode("overwrite")
+        """Replace only the partitions present in `df`, leaving others in place.
+
+        Rows are rebalanced on the partition columns first: adaptive
+        execution gives each write task one partition value, merges small
+        ones and splits a hot one, so files stay few and sized evenly.
+        """
+        (df.hint("rebalance", *partition_cols).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_cols)
            .parquet(self.path(name)))
 
     def overwrite(self, df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.hint("rebalance").write.mode("overwrite").parquet(self.path(name))
 
     def append(self, df: DataFrame, name: str, partition_cols: list[str] | None = None) -> None:
         writer = df.write.mode("append")

@@ -126,3 +126,17 @@ def test_approximate_visitors_within_five_percent(spark, data_dir):
     for r in facts.approx_daily_visitors(ev).collect():
         e = exact[(r["host"], r["day"])]
         assert abs(r["approx_visitors"] - e) <= 0.05 * e
+
+
+def test_days_do_not_depend_on_session_time_zone(spark, data_dir):
+    import os
+    from tidemark.plans import business, hosts
+    src = os.path.join(data_dir, "sf0.001")
+    jobs = (hosts.host_daily_metrics, business.daily_user_growth, business.monthly_growth_report)
+    utc = [sorted(support.rows_of_spark(job(spark, src)), key=str) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = [sorted(support.rows_of_spark(job(spark, src)), key=str) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other

@@ -58,3 +58,15 @@ def test_key_check_raises(spark):
     with pytest.raises(CheckFailed):
         require_unique_keys(df, ["k"], "t")
     require_unique_keys(spark.createDataFrame([(1,), (2,)], "k int"), ["k"], "t")
+
+
+def test_upsert_incoming_row_wins(spark, store):
+    schema = StructType([StructField("p", IntegerType()), StructField("k", StringType()),
+                         StructField("v", StringType())])
+    store.overwrite_partitions(spark.createDataFrame([(1, "a", "old"), (1, "b", "keep"), (2, "c", "other")],
+                                                     schema), "u", ["p"])
+    updates = spark.createDataFrame([(1, "a", "new"), (1, "d", "added")], schema)
+    store.upsert(updates, "u", ["p", "k"], ["p"], schema)
+    store.upsert(updates, "u", ["p", "k"], ["p"], schema)
+    got = sorted(tuple(r) for r in store.read("u", schema).collect())
+    assert got == [(1, "a", "new"), (1, "b", "keep"), (1, "d", "added"), (2, "c", "other")]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType
 
-from tidemark.functions.columns import parse_utc_text, typed_empty_array
+from tidemark.functions.columns import parse_utc_text, typed_empty_array, utc_date
 from tidemark.functions.frames import full_join_null_safe, lookup
 
 USER_DEVICES = StructType([
@@ -46,7 +46,7 @@ def with_event_day(events: DataFrame, time_col: str = "event_time") -> DataFrame
     """Add `day`, the UTC date of the event; rows whose time text is invalid are dropped."""
     return (events.withColumn("__ts", parse_utc_text(time_col))
             .where(F.col("__ts").isNotNull())
-            .withColumn("day", F.to_date("__ts")).drop("__ts"))
+            .withColumn("day", utc_date("__ts")).drop("__ts"))
 
 
 def daily_activity(events: DataFrame, devices: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tidemark.functions.columns import ipv4_number, parse_utc_text
+from tidemark.functions.columns import ipv4_number, parse_utc_text, utc_date
 from tidemark.functions.frames import lookup
 
 # Declared schema of the raw web events (never inferred from files).
@@ -82,11 +82,12 @@ def layout_violations(raw: DataFrame) -> DataFrame:
 
 
 def sessionize(events: DataFrame, keys: list[str], time_col: str, gap: str, count_col: str,
-               bucket_seconds: int = 3600) -> DataFrame:
+               bucket_seconds: int = 3600, flags: dict[str, Column] | None = None) -> DataFrame:
     """Event-time sessions per key: a new session after a gap strictly over `gap`.
 
     Columns: keys, start_session (first event), end_session (last event
-    plus the gap), n (rows with non-NULL `count_col`).
+    plus the gap), n (rows with non-NULL `count_col`), and for each entry of
+    `flags` whether any event of the session had it.
 
     Two levels so that a hot key is not sorted in one task: sessions are
     first built inside (key, hour) buckets; a session can only continue into
@@ -100,12 +101,14 @@ def sessionize(events: DataFrame, keys: list[str], time_col: str, gap: str, coun
     # Session bounds come from aggregates (first and last event), not from
     # the session-window struct: a filter on the struct alone would be pushed
     # below the aggregation, before sessions are merged.
+    flags = flags or {}
     local = (events.where(F.col(time_col).isNotNull())
              .groupBy(F.session_window(time_col, gap).alias("__sw"), *keys, b.alias("__b"))
              .agg(F.count(count_col).alias("n"), F.min(time_col).alias("start_session"),
-                  F.max(time_col).alias("__last")))
+                  F.max(time_col).alias("__last"),
+                  *[F.bool_or(F.coalesce(flag, F.lit(False))).alias(name) for name, flag in flags.items()]))
     local = local.select(*keys, "__b", "start_session",
-                         (F.col("__last") + gap_expr).alias("end_session"), "n")
+                         (F.col("__last") + gap_expr).alias("end_session"), "n", *flags)
     bucket_start = F.timestamp_micros(F.col("__b") * bucket_us)
     bucket_end = F.timestamp_micros((F.col("__b") + 1) * bucket_us)
     edge = (F.col("start_session") < bucket_start + gap_expr) | (F.col("end_session") >= bucket_end)
@@ -120,7 +123,7 @@ def sessionize(events: DataFrame, keys: list[str], time_col: str, gap: str, coun
         "__g", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     return grouped.groupBy(*keys, "__part", "__g").agg(
         F.min("start_session").alias("start_session"), F.max("end_session").alias("end_session"),
-        F.sum("n").alias("n")).drop("__part", "__g")
+        F.sum("n").alias("n"), *[F.bool_or(name).alias(name) for name in flags]).drop("__part", "__g")
 
 
 def web_sessions(processed: DataFrame, gap: str = "5 minutes") -> DataFrame:
@@ -129,6 +132,36 @@ def web_sessions(processed: DataFrame, gap: str = "5 minutes") -> DataFrame:
     return s.select("start_session", "end_session", "ip", "host", F.col("n").cast("bigint").alias("web_events"))
 
 
+def url_path(url) -> Column:
+    """The path part of a URL: everything before the first '?'."""
+    return F.split(F.col(url) if isinstance(url, str) else url, r"\?", 2)[0]
+
+
+# Funnel steps of a shop visit, by URL path.
+FUNNEL_STEPS = {
+    "product": lambda p: p.startswith("/product/"),
+    "cart": lambda p: p == "/cart",
+    "checkout": lambda p: p.startswith("/checkout"),
+    "order": lambda p: p.startswith("/order"),
+}
+
+
+def session_funnel(processed: DataFrame, gap: str = "5 minutes") -> DataFrame:
+    """Per host and day of session start: sessions, and sessions that reached
+    a product page, the cart, the checkout and an order page.
+
+    Step flags ride along the session aggregation (OR-ed inside local
+    sessions and again when edge sessions merge), so no event is joined
+    back to its session.
+    """
+    path = url_path("url")
+    flags = {f"{name}_sessions": rule(path) for name, rule in FUNNEL_STEPS.items()}
+    s = sessionize(processed, ["ip", "host"], "event_time", gap, "ip", flags=flags)
+    per_day = s.groupBy("host", utc_date("start_session").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"), *[F.count_if(F.col(name)).alias(name) for name in flags])
+    return per_day.withColumn("order_rate", F.col("order_sessions") / F.col("sessions"))
+
+
 def _rounded_mean(total: Column, count: Column) -> Column:
     """Mean of non-negative integers rounded half away from zero, exact; NULL for no rows."""
     return F.when(count > 0, F.floor((total * 2 + count) / (count * 2))).cast("bigint")
@@ -223,7 +256,7 @@ def late_arrivals(raw: DataFrame, chunk_rows: int = 1_000_000, allowed_lateness_
     j = j.where(F.col("ts").isNotNull()).withColumn(
         "lateness", F.when(late_s > 0, late_s).otherwise(F.lit(0.0)))
     late = F.col("lateness") > 0
-    per_day = j.groupBy(F.to_date("ts").alias("day")).agg(
+    per_day = j.groupBy(utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(late).alias("late_events"),
         F.max("lateness").alias("max_lateness_seconds"),

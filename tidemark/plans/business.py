@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tidemark.functions.columns import utc_month
+from tidemark.functions.columns import utc_date, utc_month
 from tidemark.operators import experiments as ex
 from tidemark.operators import kpis, web
 from tidemark.operators.quality import CheckFailed, key_problems
@@ -82,7 +82,7 @@ def monthly_growth_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_user_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """New, retained, resurrected and churned signed-in users per day."""
     events = web.processed_events(read_events(spark, source_dir))
-    all_days = events.select(F.to_date("event_time").alias("day"))
+    all_days = events.select(utc_date("event_time").alias("day"))
     return kpis.daily_growth(kpis.user_days(events), all_days)
 
 

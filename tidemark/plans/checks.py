@@ -74,7 +74,7 @@ def report_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = read_table(spark, source_dir, "purchases").groupBy(
         utc_month("ordered_at").alias("month")).agg(F.max("updated_at").alias("loaded_at"))
     events = web.processed_events(read_events(spark, source_dir)).groupBy(
-        F.trunc(F.to_date("event_time"), "month").alias("month")).agg(F.max("event_time").alias("loaded_at"))
+        utc_month("event_time").alias("month")).agg(F.max("event_time").alias("loaded_at"))
     loads = [orders.select(F.lit(r).alias("report"), "month", "loaded_at") for r in ("profit", "growth")]
     loads.append(events.select(F.lit("engagement").alias("report"), "month", "loaded_at"))
     return union_all(loads)

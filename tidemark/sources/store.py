@@ -96,6 +96,20 @@ class TableStore:
            .partitionBy(*partition_cols)
            .parquet(self.path(name)))
 
+    def upsert(self, updates: DataFrame, name: str, keys: list[str], partition_cols: list[str],
+               schema: StructType) -> None:
+        """Insert or replace rows by key: an incoming row wins, other rows stay.
+
+        Keys must determine the partition columns. Only the partitions the
+        updates touch are read and rewritten: their stored rows without an
+        incoming key (an anti-join) plus the incoming rows.
+        """
+        incoming = updates.select(*schema.fieldNames())
+        touched = incoming.select(*partition_cols).distinct()
+        stored = self.read(name, schema).join(touched, partition_cols, "left_semi")
+        kept = stored.join(incoming.select(*keys), keys, "left_anti")
+        self.overwrite_partitions(kept.unionByName(incoming), name, partition_cols)
+
     def overwrite(self, df: DataFrame, name: str) -> None:
         df.hint("rebalance").write.mode("overwrite").parquet(self.path(name))
 

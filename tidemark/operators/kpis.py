@@ -124,15 +124,22 @@ def daily_growth(active: DataFrame, all_days: DataFrame) -> DataFrame:
 
 
 def monthly_engagement(events: DataFrame, time_col: str = "event_time") -> DataFrame:
-    """MAU, mean daily actives over days with events, events and events per user."""
-    ev = events.where(F.col("user_id").isNotNull() & F.col(time_col).isNotNull()).select(
-        "user_id", utc_date(time_col).alias("day"))
-    daily = ev.groupBy(F.trunc("day", "month").alias("month"), "day").agg(
-        F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("dau"))
-    monthly = ev.groupBy(F.trunc("day", "month").alias("month")).agg(
-        F.count_distinct("user_id").alias("mau"))
-    per_month = daily.groupBy("month").agg(F.avg("dau").alias("avg_dau"),
-                                           F.sum("events").cast("bigint").alias("events"))
+    """MAU, mean daily actives over days with events, events and events per user.
+
+    Events are first counted per (day, user) in one aggregation; daily and
+    monthly figures both derive from that, so the events are scanned once.
+    """
+    per_user_day = (events.where(F.col("user_id").isNotNull() & F.col(time_col).isNotNull())
+                    .groupBy(utc_date(time_col).alias("day"), "user_id")
+                    .agg(F.count(F.lit(1)).alias("events"))
+                    .withColumn("month", F.trunc("day", "month")))
+    daily = per_user_day.groupBy("month", "day").agg(F.count(F.lit(1)).alias("dau"))
+    per_month = daily.groupBy("month").agg(F.avg("dau").alias("avg_dau"))
+    # Summing the per-day counts keeps this branch on the shared
+    # pre-aggregation (a bare distinct count would be rewritten to rescan).
+    per_user_month = per_user_day.groupBy("month", "user_id").agg(F.sum("events").alias("events"))
+    monthly = per_user_month.groupBy("month").agg(F.count(F.lit(1)).alias("mau"),
+                                                  F.sum("events").cast("bigint").alias("events"))
     j = monthly.join(per_month, "month", "inner")
     return j.select("month", "mau", "avg_dau", "events",
                     (F.col("events") / F.col("mau")).alias("events_per_user"))

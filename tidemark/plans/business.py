@@ -57,7 +57,8 @@ def monthly_profit_report(spark: SparkSession, source_dir: str, store: TableStor
     A month is held back when any latest order version of the month has a
     status or ship country outside the known sets, or a currency other than
     US dollars (compared without case or blanks). The report must also have
-    one row per month. Published months are stored by month.
+    one row per month. Published months are stored by month; the job
+    returns the published report table.
     """
     store = _store(spark, source_dir, store)
     latest = kpis.latest_versions(_t(spark, source_dir, "purchases"))
@@ -69,8 +70,7 @@ def monthly_profit_report(spark: SparkSession, source_dir: str, store: TableStor
     _require_unique(report, ["month"], "monthly_profit_report")
     passing = report.join(checks.where(F.col("bad_rows") == 0).select("month"), "month", "left_semi")
     store.overwrite_partitions(passing, "monthly_profit_report", ["month"])
-    published = spark.read.parquet(store.path("monthly_profit_report"))
-    return published.join(passing.select("month"), "month", "left_semi").select(
+    return spark.read.parquet(store.path("monthly_profit_report")).select(
         "month", "orders", "revenue", "cost", "profit", "margin")
 
 
@@ -82,8 +82,10 @@ def monthly_growth_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_user_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """New, retained, resurrected and churned signed-in users per day."""
     events = web.processed_events(read_events(spark, source_dir))
-    all_days = events.select(utc_date("event_time").alias("day"))
-    return kpis.daily_growth(kpis.user_days(events), all_days)
+    # One aggregation feeds both the signed-in user-days and the day range.
+    days = events.groupBy(utc_date("event_time").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    active = days.where(F.col("user_id").isNotNull()).select("user_id", "day")
+    return kpis.daily_growth(active, days.select("day"))
 
 
 def weekly_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,6 +100,7 @@ def monthly_engagement_report(spark: SparkSession, source_dir: str, store: Table
 
     The layout of the raw events is checked first; when the share of rows
     with an invalid event time exceeds `max_bad_share`, nothing is published.
+    Returns the published report table.
     """
     store = _store(spark, source_dir, store)
     raw = read_events(spark, source_dir)
@@ -106,8 +109,7 @@ def monthly_engagement_report(spark: SparkSession, source_dir: str, store: Table
         raise CheckFailed(f"web_events layout check failed: {layout}")
     report = kpis.monthly_engagement(web.processed_events(raw))
     store.overwrite_partitions(report, "monthly_engagement_report", ["month"])
-    published = spark.read.parquet(store.path("monthly_engagement_report"))
-    return published.join(report.select("month"), "month", "left_semi").select(
+    return spark.read.parquet(store.path("monthly_engagement_report")).select(
         "month", "mau", "avg_dau", "events", "events_per_user")
 
 

@@ -42,6 +42,19 @@ def as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
+def events_between(events: DataFrame, start, end, time_col: str = "event_time") -> DataFrame:
+    """Events whose UTC text time falls on days start..end (inclusive).
+
+    The time is fixed-format text, so text order is time order and the range
+    is a plain comparison on the column that Parquet can push into the scan
+    (skipping row groups outside the days). Rows with invalid text that fall
+    in the range are still dropped later by the parser.
+    """
+    lo = f"{as_date(start).isoformat()} 00:00:00"
+    hi = f"{(as_date(end) + dt.timedelta(days=1)).isoformat()} 00:00:00"
+    return events.where((F.col(time_col) >= lo) & (F.col(time_col) < hi))
+
+
 def with_event_day(events: DataFrame, time_col: str = "event_time") -> DataFrame:
     """Add `day`, the UTC date of the event; rows whose time text is invalid are dropped."""
     return (events.withColumn("__ts", parse_utc_text(time_col))

@@ -35,17 +35,22 @@ def user_devices_cumulated_load(spark: SparkSession, source_dir: str, as_of: str
                                 seed: bool = True) -> DataFrame:
     """Daily job: yesterday's stored date lists plus today's activity, stored by date.
 
-    With `seed`, yesterday's snapshot is first rebuilt from the events.
+    The step reads only the events of `as_of` (a range filter pushed into the
+    scan). With `seed`, yesterday's snapshot is first rebuilt from the events
+    before `as_of`.
     """
     store = _store(spark, source_dir, store)
     day = facts.as_date(as_of)
     yesterday = day - dt.timedelta(days=1)
-    activity = _activity(spark, source_dir)
+    events = read_events(spark, source_dir)
+    devices_df = read_table(spark, source_dir, "devices")
     if seed:
-        store.overwrite_partitions(facts.datelist_snapshot(activity, start, yesterday),
+        history = facts.daily_activity(facts.events_between(events, start, yesterday), devices_df)
+        store.overwrite_partitions(facts.datelist_snapshot(history, start, yesterday),
                                    "user_devices_cumulated", ["date"])
     prev = store.read_partition("user_devices_cumulated", "date", yesterday, facts.USER_DEVICES)
-    step = facts.cumulate_datelist(prev, activity, day)
+    today = facts.daily_activity(facts.events_between(events, day, day), devices_df)
+    step = facts.cumulate_datelist(prev, today, day)
     store.overwrite_partitions(step, "user_devices_cumulated", ["date"])
     stored = store.read_partition("user_devices_cumulated", "date", day, facts.USER_DEVICES)
     if stored.where(F.col("user_id").isNull()).limit(1).count():

@@ -33,17 +33,21 @@ def hosts_cumulated_load(spark: SparkSession, source_dir: str, as_of: str = AS_O
                          store: TableStore | None = None, seed: bool = True) -> DataFrame:
     """Daily upsert of per-host, per-month active dates; returns the months through as_of.
 
-    With `seed`, the state as of the day before is first rebuilt from events.
-    The upsert rewrites only the month partition of `as_of`.
+    The step reads only the events of `as_of` (a range filter pushed into the
+    scan) and rewrites only that month's partition. With `seed`, the state
+    as of the day before is first rebuilt from the earlier events.
     """
     store = _store(spark, source_dir, store)
     day = facts.as_date(as_of)
-    days = facts.host_days(_events(spark, source_dir))
+    events = _events(spark, source_dir)
     if seed:
-        store.overwrite_partitions(facts.monthly_datelist_snapshot(days, start, day - dt.timedelta(days=1)),
+        before = day - dt.timedelta(days=1)
+        history = facts.host_days(facts.events_between(events, start, before))
+        store.overwrite_partitions(facts.monthly_datelist_snapshot(history, start, before),
                                    "hosts_cumulated", ["month_start"])
     month = store.read_partition("hosts_cumulated", "month_start", day.replace(day=1), facts.HOSTS_CUMULATED)
-    step = facts.monthly_datelist_step(month, days, day)
+    today = facts.host_days(facts.events_between(events, day, day))
+    step = facts.monthly_datelist_step(month, today, day)
     store.overwrite_partitions(step, "hosts_cumulated", ["month_start"])
     stored = store.read("hosts_cumulated", facts.HOSTS_CUMULATED)
     return stored.withColumn("__m", F.col("month_start")).where(_month_range(start, day)).drop("__m")
@@ -67,12 +71,14 @@ def host_activity_reduced_load(spark: SparkSession, source_dir: str, as_of: str
     store = _store(spark, source_dir, store)
     day = facts.as_date(as_of)
     month_start = day.replace(day=1)
-    daily = facts.daily_metrics(_events(spark, source_dir))
+    events = _events(spark, source_dir)
     if seed:
         before = day - dt.timedelta(days=1)
-        store.overwrite_partitions(facts.reduced_fact_backfill(daily, start, before),
+        history = facts.daily_metrics(facts.events_between(events, start, before))
+        store.overwrite_partitions(facts.reduced_fact_backfill(history, start, before),
                                    "host_activity_reduced", ["month"])
         _record_progress(spark, store, before)
+    daily = facts.daily_metrics(facts.events_between(events, day, day))
     progress = store.read_partition("host_activity_reduced_progress", "month", month_start, PROGRESS)
     applied = progress.agg(F.max("through")).first()[0] or 0
     month = store.read_partition("host_activity_reduced", "month", month_start, facts.HOST_REDUCED)

@@ -177,3 +177,17 @@ def test_layout_rules(spark):
     raw = spark.createDataFrame(rows, web.RAW_EVENT_SCHEMA)
     got = {r["column_name"]: r["bad_rows"] for r in web.layout_violations(raw).collect()}
     assert got == {"user_id": 0, "device_id": 0, "ip": 1, "host": 1, "url": 2, "referrer": 1, "event_time": 2}
+
+
+def test_stream_source_reads_declared_schema_from_json(spark, tmp_path):
+    src = tmp_path / "json"
+    src.mkdir()
+    # Made-up JSON events, one with an invalid time.
+    (src / "a.json").write_text('{"ip": "1.2.3.4", "host": "h", "url": "/", "event_time": "2023-01-01 00:00:01"}\n'
+                                '{"ip": null, "host": "h", "url": "/x", "event_time": "bad"}\n')
+    stream = jobs.stream_source(spark, "json", web.RAW_EVENT_SCHEMA, str(src))
+    q = (web.processed_events(stream).writeStream.format("memory").queryName("json_events")
+         .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    rows = spark.table("json_events").collect()
+    assert [(r["ip"], r["event_time"]) for r in rows] == [("1.2.3.4", T0 + dt.timedelta(seconds=1))]

@@ -101,8 +101,7 @@ def orphan_report(child: DataFrame, child_name: str, ref: str, parent: DataFrame
          .alias("null_refs"),
         F.coalesce(F.sum(F.when(orphan, F.col("__n"))), F.lit(0)).cast("bigint").alias("orphans"),
         F.count_if(orphan).cast("bigint").alias("orphan_values"))
-    return totals.select(F.lit(f"{child_name}.{ref}").alias("child"),
-                         F.lit(f"{parent_name}.{parent_key}").alias("parent"), "*")
+    return totals.select(F.lit(child_name).alias("child"), F.lit(parent_name).alias("parent"), "*")
 
 
 def nth_business_day_deadline(month: Column, n: Column, hour: int = 7, holidays: list[str] = ()) -> Column:

@@ -111,7 +111,7 @@ SELECT '{t}' AS table_name, '{", ".join(k)}' AS key_columns,
     for t, k in NATURAL_KEYS.items())
 
 ORPHAN_REFERENCES_SQL = " UNION ALL ".join(f"""
-SELECT '{c}.{r}' AS child, '{p}.{k}' AS parent, count(*)::BIGINT AS rows,
+SELECT '{c}' AS child, '{p}' AS parent, count(*)::BIGINT AS rows,
        count(*) FILTER (WHERE c.{r} IS NULL)::BIGINT AS null_refs,
        count(*) FILTER (WHERE c.{r} IS NOT NULL AND c.{r} NOT IN (SELECT {k} FROM {p} WHERE {k} IS NOT NULL))::BIGINT
          AS orphans,

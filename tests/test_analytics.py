@@ -60,6 +60,8 @@ def test_state_fold_equals_backfill(spark):
         state = spark.createDataFrame(step.collect(), an.PLAYER_STATE)
         want = support.rows_of_spark(back.where(F.col("current_season") == season))
         assert sorted(support.rows_of_spark(state), key=str) == sorted(want, key=str)
+        snap = an.state_snapshot(activity, season).select(*an.PLAYER_STATE.fieldNames())
+        assert sorted(support.rows_of_spark(snap), key=str) == sorted(want, key=str)
 
 
 def test_dedup_prefers_name_then_columns_nulls_last(spark):

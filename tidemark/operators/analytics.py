@@ -215,6 +215,26 @@ def state_changes_backfill(activity: DataFrame, last_season: int) -> DataFrame:
          .over(running).alias("seasons_active"))
 
 
+def state_snapshot(activity: DataFrame, season: int) -> DataFrame:
+    """Lifecycle rows of one season straight from activity, in one aggregation.
+
+    Equal to the `season` rows of `state_changes_backfill`; used to seed a
+    seasonal run without computing every earlier season.
+    """
+    per_player = activity.where(F.col("season") <= season).groupBy("player_id").agg(
+        F.sort_array(F.collect_set(F.col("season").cast("int"))).alias("seasons_active"))
+    seasons = F.col("seasons_active")
+    first = F.element_at(seasons, 1)
+    last = F.array_max(seasons)
+    active = F.array_contains(seasons, season)
+    before = F.array_contains(seasons, season - 1)
+    return per_player.select(
+        "player_id", F.lit(season).cast("int").alias("current_season"),
+        first.alias("first_active_season"), last.alias("last_active_season"),
+        active.alias("is_active"), (F.lit(season) - last).cast("int").alias("years_since_last_season"),
+        _status(before, active, first == season).alias("season_active_status"), "seasons_active")
+
+
 def state_changes(prev: DataFrame, activity: DataFrame, season: int) -> DataFrame:
     """This season's lifecycle rows from last season's state and this season's activity."""
     today = activity.where(F.col("season") == season).select("player_id", F.lit(True).alias("active"))

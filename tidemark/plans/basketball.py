@@ -117,8 +117,7 @@ def player_state_tracking(spark: SparkSession, source_dir: str, season: int = TR
     store = _store(spark, source_dir, store)
     activity = _activity(spark, source_dir)
     if seed:
-        prior = an.state_changes_backfill(activity, season - 1).where(F.col("current_season") == season - 1)
-        store.overwrite_partitions(prior, "player_state", ["current_season"])
+        store.overwrite_partitions(an.state_snapshot(activity, season - 1), "player_state", ["current_season"])
     prev = store.read_partition("player_state", "current_season", season - 1, an.PLAYER_STATE)
     step = an.state_changes(prev, activity, season)
     store.overwrite_partitions(step.select(*an.PLAYER_STATE.fieldNames()), "player_state", ["current_season"])

@@ -69,3 +69,21 @@ def test_dedup_prefers_name_then_columns_nulls_last(spark):
                                "game_id bigint, team_id bigint, player_id bigint, player_name string, pts int")
     r = an.deduplicate(df, ["game_id", "team_id", "player_id"], ["player_name"]).collect()
     assert [tuple(x) for x in r] == [(1, 1, 1, "a", 2)]
+
+
+def test_older_formulations_are_available(spark):
+    rows = [(i, 1, "T", 2020, dt.date(2020, 1, i), 100, o) for i, o in
+            enumerate(["won", "won", "won", "lost"], start=1)]
+    outcomes = spark.createDataFrame(rows, "game_id bigint, team_id bigint, team_abbreviation string, "
+                                           "season int, game_date date, team_pts bigint, outcome string")
+    assert an.best_rolling_window(outcomes, 3, min_rows=4).first()["wins"] == 2
+    pts = [11, 12, 10, 0, 4]
+    enriched = spark.createDataFrame(
+        [(i, dt.date(2020, 1, 1 + i), 2020, 1, "T", 9, "P", p, None) for i, p in enumerate(pts)],
+        "game_id bigint, game_date date, season int, team_id bigint, team_abbreviation string, "
+        "player_id bigint, player_name string, pts int, game_winner bigint")
+    assert an.longest_streak(enriched, 10, only_true=False).first()["longest_streak"] == 3
+    activity = spark.createDataFrame([(1, 2000)], "player_id bigint, season int")
+    out = an.state_changes_backfill(activity, 2002, labels={"stayed_retired": "Stay Retired"})
+    assert [r["season_active_status"] for r in out.orderBy("current_season").collect()] == [
+        "New", "Retired", "Stay Retired"]

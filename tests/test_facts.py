@@ -140,3 +140,10 @@ def test_days_do_not_depend_on_session_time_zone(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_datelist_int_older_convention_skips_snapshot_day(spark):
+    snap = spark.createDataFrame([("u", "b", [D(2023, 1, 14), D(2023, 1, 13), D(2023, 1, 1)], D(2023, 1, 14))],
+                                 facts.USER_DEVICES)
+    r = facts.datelist_int(snap, "2023-01-14", include_as_of=False).first()
+    assert r["datelist_int"] == 2**31 + 2**19 == 2148007936

@@ -50,3 +50,12 @@ def test_layout_report(spark, store, data_dir):
     src = plan.player_match_summary(spark, os.path.join(data_dir, "sf0.001"), store)
     back = spark.read.parquet(store.path("match_layouts/by_playlist"))
     assert back.count() == src.count()
+
+
+def test_counting_rows_reproduces_older_answer(spark):
+    rows = [("m1", f"g{i}", "X", "x", "p", 1, 1, 0) for i in range(8)]
+    rows += [(m, f"g{i}", "Y", "y", "p", 1, 1, 0) for m in ("m2", "m3") for i in range(2)]
+    summary = spark.createDataFrame(rows, "match_id string, player_gamertag string, mapid string, "
+                                          "map_name string, playlist_id string, kills bigint, deaths bigint, "
+                                          "total_medals bigint")
+    assert mt.most_played(summary, ["mapid", "map_name"], unit="rows").first()["mapid"] == "X"

@@ -125,18 +125,20 @@ def top_at_level(levels: DataFrame, level: str, order: list[Column], cols: list[
     return top_k(levels.where(F.col("aggregation_level") == level), order, 1).select(*cols)
 
 
-def best_rolling_window(outcomes: DataFrame, n: int = 90) -> DataFrame:
+def best_rolling_window(outcomes: DataFrame, n: int = 90, min_rows: int | None = None) -> DataFrame:
     """Stretch of `n` consecutive team games with the most wins.
 
     Each team's games get a position and a running win count (computed in
     yearly chunks, see `ordered_index`); the stretch ending at position k
     starts at k - n + 1, so one equi-join on (team, position) gives every
     stretch's wins without a per-team sliding window.
-    Ties: smallest team_id, then earliest last game.
+    Ties: smallest team_id, then earliest last game. `min_rows` (default n)
+    is the first position a stretch may end at; n + 1 skips the first
+    complete stretch, as an older formulation did.
     """
     indexed = ordered_index(outcomes, ["team_id"], ["game_date", "game_id"],
                             F.year("game_date"), {"wins": F.col("outcome") == "won"})
-    ends = indexed.where(F.col("idx") >= n).select(
+    ends = indexed.where(F.col("idx") >= (min_rows or n)).select(
         "team_id", "team_abbreviation", F.col("idx").alias("end_idx"),
         F.col("game_date").alias("last_game_date"), F.col("wins").alias("end_wins"),
         (F.col("idx") - (n - 1)).alias("start_idx"))
@@ -149,17 +151,22 @@ def best_rolling_window(outcomes: DataFrame, n: int = 90) -> DataFrame:
     return best.select("team_id", "team_abbreviation", "wins", "first_game_date", "last_game_date")
 
 
-def longest_streak(enriched: DataFrame, threshold: int = 10) -> DataFrame:
+def longest_streak(enriched: DataFrame, threshold: int = 10, only_true: bool = True) -> DataFrame:
     """Longest run of consecutive games with pts above `threshold`, per player.
 
     Rows are ordered by (game_date, game_id, team_id). A qualifying row's
     position minus the number of qualifying rows so far is constant along a
     run, so runs are plain groups. Players without a qualifying game get 0.
+    With only_true=False, runs of non-qualifying games count too (the
+    longest run of equal outcomes), an older formulation.
     """
+    hit = F.col("pts") > threshold
     indexed = ordered_index(enriched, ["player_id"], ["game_date", "game_id", "team_id"],
-                            F.year("game_date"), {"hits": F.col("pts") > threshold})
-    runs = (indexed.where(F.col("pts") > threshold)
-            .groupBy("player_id", (F.col("idx") - F.col("hits")).alias("run"))
+                            F.year("game_date"), {"hits": hit, "misses": ~hit})
+    same = F.when(hit, F.col("hits")).otherwise(F.col("misses"))
+    rows = indexed.where(hit) if only_true else indexed
+    runs = (rows
+            .groupBy("player_id", hit.alias("__hit"), (F.col("idx") - same).alias("run"))
             .agg(F.count(F.lit(1)).alias("length"))
             .groupBy("player_id").agg(F.max("length").alias("longest")))
     names = enriched.groupBy("player_id").agg(
@@ -175,15 +182,21 @@ def season_activity(details: DataFrame, games: DataFrame) -> DataFrame:
         games.select("game_id", "season"), "game_id", "inner").select("player_id", "season").distinct()
 
 
-def _status(prev_active: Column, active: Column, first: Column) -> Column:
-    return (F.when(first, NEW)
-             .when(prev_active & ~active, RETIRED)
-             .when(prev_active & active, CONTINUED)
-             .when(~prev_active & active, RETURNED)
-             .otherwise(STAYED_RETIRED))
+LABELS = {"new": NEW, "retired": RETIRED, "continued": CONTINUED, "returned": RETURNED,
+          "stayed_retired": STAYED_RETIRED}
 
 
-def state_changes_backfill(activity: DataFrame, last_season: int) -> DataFrame:
+def _status(prev_active: Column, active: Column, first: Column, labels: dict[str, str] | None = None) -> Column:
+    lab = {**LABELS, **(labels or {})}
+    return (F.when(first, lab["new"])
+             .when(prev_active & ~active, lab["retired"])
+             .when(prev_active & active, lab["continued"])
+             .when(~prev_active & active, lab["returned"])
+             .otherwise(lab["stayed_retired"]))
+
+
+def state_changes_backfill(activity: DataFrame, last_season: int,
+                           labels: dict[str, str] | None = None) -> DataFrame:
     """Lifecycle state of every player for every season through `last_season`.
 
     A per-player spine from the first active season is joined to activity;
@@ -210,12 +223,12 @@ def state_changes_backfill(activity: DataFrame, last_season: int) -> DataFrame:
         last_active.cast("int").alias("last_active_season"),
         "is_active",
         (F.col("current_season") - last_active).cast("int").alias("years_since_last_season"),
-        _status(prev, F.col("is_active"), prev.isNull()).alias("season_active_status"),
+        _status(prev, F.col("is_active"), prev.isNull(), labels).alias("season_active_status"),
         F.collect_list(F.when(F.col("is_active"), F.col("current_season").cast("int")))
          .over(running).alias("seasons_active"))
 
 
-def state_snapshot(activity: DataFrame, season: int) -> DataFrame:
+def state_snapshot(activity: DataFrame, season: int, labels: dict[str, str] | None = None) -> DataFrame:
     """Lifecycle rows of one season straight from activity, in one aggregation.
 
     Equal to the `season` rows of `state_changes_backfill`; used to seed a
@@ -232,10 +245,11 @@ def state_snapshot(activity: DataFrame, season: int) -> DataFrame:
         "player_id", F.lit(season).cast("int").alias("current_season"),
         first.alias("first_active_season"), last.alias("last_active_season"),
         active.alias("is_active"), (F.lit(season) - last).cast("int").alias("years_since_last_season"),
-        _status(before, active, first == season).alias("season_active_status"), "seasons_active")
+        _status(before, active, first == season, labels).alias("season_active_status"), "seasons_active")
 
 
-def state_changes(prev: DataFrame, activity: DataFrame, season: int) -> DataFrame:
+def state_changes(prev: DataFrame, activity: DataFrame, season: int,
+                  labels: dict[str, str] | None = None) -> DataFrame:
     """This season's lifecycle rows from last season's state and this season's activity."""
     today = activity.where(F.col("season") == season).select("player_id", F.lit(True).alias("active"))
     p = prev.select("player_id",
@@ -257,5 +271,5 @@ def state_changes(prev: DataFrame, activity: DataFrame, season: int) -> DataFram
         last.cast("int").alias("last_active_season"),
         active.alias("is_active"),
         (F.lit(season) - last).cast("int").alias("years_since_last_season"),
-        _status(F.col("p_active"), active, ~known).alias("season_active_status"),
+        _status(F.col("p_active"), active, ~known, labels).alias("season_active_status"),
         seasons.cast("array<int>").alias("seasons_active"))

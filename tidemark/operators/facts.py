@@ -117,15 +117,19 @@ def cumulate_datelist_backfill(activity: DataFrame, start, end) -> DataFrame:
                          "date")
 
 
-def datelist_int(snapshot: DataFrame, as_of, width: int = 32) -> DataFrame:
+def datelist_int(snapshot: DataFrame, as_of, width: int = 32, include_as_of: bool = True) -> DataFrame:
     """Bitmask of the last `width` days: bit (width - 1 - age) set when active.
 
     The snapshot day is the leftmost bit; older dates are ignored. Also the
-    zero-padded binary text, most significant bit first.
+    zero-padded binary text, most significant bit first. With
+    include_as_of=False the mask covers ages 1 to `width` instead (the day
+    before the snapshot is the leftmost bit), the older convention.
     """
     as_of = as_date(as_of)
+    shift = 0 if include_as_of else 1
+
     def add(acc: Column, d: Column) -> Column:
-        age = F.datediff(F.lit(as_of), d)
+        age = F.datediff(F.lit(as_of), d) - shift
         bit = F.when((age >= 0) & (age < width), F.pow(F.lit(2), F.lit(width - 1) - age).cast("long"))
         return acc.bitwiseOR(F.coalesce(bit, F.lit(0).cast("long")))
 

@@ -60,9 +60,13 @@ def top_avg_kills(summary: DataFrame) -> DataFrame:
     return top_k(per_player, [F.col("avg_kills").desc_nulls_last(), F.col("player_gamertag").asc()])
 
 
-def most_played(summary: DataFrame, keys: list[str]) -> DataFrame:
-    """Group with the most distinct matches; ties to the smallest first key, NULL last."""
-    counts = summary.groupBy(*keys).agg(F.count_distinct("match_id").alias("matches_played"))
+def most_played(summary: DataFrame, keys: list[str], unit: str = "matches") -> DataFrame:
+    """Group with the most distinct matches; ties to the smallest first key, NULL last.
+
+    unit="rows" counts player-match rows instead, an older formulation.
+    """
+    measure = F.count(F.lit(1)) if unit == "rows" else F.count_distinct("match_id")
+    counts = summary.groupBy(*keys).agg(measure.alias("matches_played"))
     return top_k(counts, [F.col("matches_played").desc(), F.col(keys[0]).asc_nulls_last()])
 
 
@@ -73,10 +77,15 @@ def player_medal_summary(joined: DataFrame) -> DataFrame:
         F.sum("medal_count").cast("bigint").alias("medal_count"))
 
 
-def top_map_for_medal(medal_summary: DataFrame, medal: str) -> DataFrame:
-    """Map with the most awards of one medal name; empty if never earned."""
+def top_map_for_medal(medal_summary: DataFrame, medal: str, unit: str = "medals") -> DataFrame:
+    """Map with the most awards of one medal name; empty if never earned.
+
+    unit="rows" counts summary rows instead of summing medal counts, an
+    older formulation.
+    """
     rows = medal_summary.where(F.col("medal_name") == medal)
-    per_map = rows.groupBy("mapid", "map_name").agg(F.sum("medal_count").cast("bigint").alias("total_medals"))
+    measure = F.count(F.lit(1)) if unit == "rows" else F.sum("medal_count")
+    per_map = rows.groupBy("mapid", "map_name").agg(measure.cast("bigint").alias("total_medals"))
     return top_k(per_map, [F.col("total_medals").desc(), F.col("mapid").asc_nulls_last()])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tidemark.functions.columns import utc_date, utc_month
 from tidemark.operators import experiments as ex
 from tidemark.operators import kpis, web
-from tidemark.operators.quality import CheckFailed, key_problems
+from tidemark.operators.quality import CheckFailed, require_unique_keys
 from tidemark.plans.web import IPV4_NUMBER_SQL
 from tidemark.sources.raw import read_events, read_table
 from tidemark.sources.store import TableStore
@@ -36,12 +36,6 @@ def _store(spark, source_dir, store):
     return store or TableStore.for_source(spark, source_dir)
 
 
-def _require_unique(df: DataFrame, keys: list[str], what: str) -> None:
-    row = key_problems(df, keys).first()
-    if row["null_keys"] or row["duplicate_keys"]:
-        raise CheckFailed(f"{what}: NULL or repeated {keys}")
-
-
 def unit_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, cost and profit per user from the latest booked order versions."""
     return kpis.unit_profit(kpis.booked_orders(_t(spark, source_dir, "purchases")))
@@ -67,7 +61,7 @@ def monthly_profit_report(spark: SparkSession, source_dir: str, store: TableStor
     checks = latest.groupBy(utc_month("ordered_at").alias("month")).agg(
         F.count_if(F.coalesce(bad, F.lit(True))).alias("bad_rows"))
     report = kpis.monthly_profit(_report_orders(spark, source_dir))
-    _require_unique(report, ["month"], "monthly_profit_report")
+    require_unique_keys(report, ["month"], "monthly_profit_report")
     passing = report.join(checks.where(F.col("bad_rows") == 0).select("month"), "month", "left_semi")
     store.overwrite_partitions(passing, "monthly_profit_report", ["month"])
     return spark.read.parquet(store.path("monthly_profit_report")).select(

@@ -32,8 +32,12 @@ def spread(df: DataFrame) -> DataFrame:
     this adds no shuffle at scale; a small input on a big cluster is spread
     into at most SPREAD_FACTOR partitions per split.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan as is.
+        return df
     if splits >= cores:
         return df
     return df.repartition(min(cores, splits * SPREAD_FACTOR))

@@ -113,3 +113,14 @@ def test_key_conflicts(spark):
     out = {(r["actorid"]): (r["rows"], r["distinct_rows"], r["conflicting"]) for r in
            dim.credit_key_conflicts(spark.createDataFrame(rows, CREDIT_COLS), ["actorid", "filmid"]).collect()}
     assert out == {"a": (2, 1, False), "b": (2, 2, True)}
+
+
+def test_point_in_time_rows_equal_that_years_snapshot(spark):
+    c = credits(spark)
+    history = dim.scd2_backfill(dim.cumulate_dimension_backfill(c, 2004), 2004)
+    for year in range(2000, 2005):
+        got = sorted((r["actorid"], r["quality_class"], r["is_active"])
+                     for r in dim.scd2_as_of(history, year).collect())
+        want = sorted((r["actorid"], r["quality_class"], r["is_active"])
+                      for r in dim.actor_snapshot(c, year).collect())
+        assert got == want

@@ -240,6 +240,16 @@ def scd2_incremental(history: DataFrame, snapshot: DataFrame, as_of: int) -> Dat
         *SCD.fieldNames())
 
 
+def scd2_as_of(history: DataFrame, year: int) -> DataFrame:
+    """Rows of a type-2 history valid in `year` (start_year <= year <= end_year).
+
+    One row per actor known by that year: the point-in-time view used to
+    join facts of a year to the dimension values that held then.
+    """
+    return history.where((F.col("start_year") <= year) & (F.col("end_year") >= year)).withColumn(
+        "valid_year", F.lit(year).cast("int"))
+
+
 def credit_key_conflicts(credits: DataFrame, keys: list[str]) -> DataFrame:
     """Natural keys held by more than one row, and whether those rows differ.
 

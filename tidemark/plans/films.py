@@ -94,6 +94,14 @@ def actors_scd_incremental(spark: SparkSession, source_dir: str, as_of: int = AS
     return store.read_partition("actors_scd", "current_year", as_of, dim.SCD)
 
 
+def actors_as_of_year(spark: SparkSession, source_dir: str, year: int = 2000,
+                      as_of: int = AS_OF_YEAR) -> DataFrame:
+    """Each actor's type-2 row valid in `year`, from the history as of `as_of`."""
+    snaps = dim.cumulate_dimension_backfill(_credits(spark, source_dir), as_of)
+    return dim.scd2_as_of(dim.scd2_backfill(snaps, as_of), year).select(
+        "actorid", "actor", "quality_class", "is_active", "start_year", "end_year", "valid_year")
+
+
 def actor_films_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credits repeated or conflicting on (actorid, filmid)."""
     out = dim.credit_key_conflicts(_credits(spark, source_dir), ["actorid", "filmid"])
@@ -145,6 +153,14 @@ SELECT actorid, arg_max(name, current_year) AS actor, any_value(quality_class) A
        max(current_year)::INTEGER AS end_year, {AS_OF_YEAR}::INTEGER AS current_year
 FROM st GROUP BY actorid, streak_identifier"""
 
+ACTORS_AS_OF_YEAR_SQL = f"""
+WITH {_YEARLY_SQL}, {_SNAPSHOT_STREAKS_SQL.format(as_of=AS_OF_YEAR)},
+runs AS (SELECT actorid, arg_max(name, current_year) AS actor, any_value(quality_class) AS quality_class,
+                any_value(is_active) AS is_active, min(current_year)::INTEGER AS start_year,
+                max(current_year)::INTEGER AS end_year
+         FROM st GROUP BY actorid, streak_identifier)
+SELECT *, 2000 AS valid_year FROM runs WHERE start_year <= 2000 AND end_year >= 2000"""
+
 ACTOR_FILMS_KEY_CHECK_SQL = """
 WITH c AS (SELECT actor, actorid, film, year, votes, rating, filmid, count(*) AS n
            FROM actor_films GROUP BY ALL)

@@ -191,3 +191,18 @@ def test_stream_source_reads_declared_schema_from_json(spark, tmp_path):
     q.awaitTermination()
     rows = spark.table("json_events").collect()
     assert [(r["ip"], r["event_time"]) for r in rows] == [("1.2.3.4", T0 + dt.timedelta(seconds=1))]
+
+
+def test_overlapping_ranges_give_one_row_per_event(spark):
+    # Made-up overlapping ranges: B nested in A, C overlapping A's end.
+    ranges = spark.createDataFrame([(100, 200, "AA", "A", None, None, 0.0, 0.0),
+                                    (120, 130, "BB", "B", None, None, 0.0, 0.0),
+                                    (190, 250, "CC", "C", None, None, 0.0, 0.0)],
+                                   "ip_from bigint, ip_to bigint, country_code string, country string, "
+                                   "region string, city string, latitude double, longitude double")
+    ips = [(f"0.0.0.{n}",) for n in (99, 100, 119, 120, 130, 131, 189, 190, 200, 201, 250, 251)]
+    got = sorted((r["ip"], r["country_code"]) for r in web.geo_enrich(
+        spark.createDataFrame(ips, "ip string"), ranges).collect())
+    want = {99: None, 100: "AA", 119: "AA", 120: "BB", 130: "BB", 131: "AA", 189: "AA", 190: "CC",
+            200: "CC", 201: "CC", 250: "CC", 251: None}
+    assert got == sorted((f"0.0.0.{n}", c) for n, c in want.items())

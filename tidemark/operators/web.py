@@ -214,14 +214,50 @@ def ip_range_blocks(ranges: DataFrame, block_bits: int = 16) -> DataFrame:
          .alias("__block"))
 
 
+def disjoint_ranges(ranges: DataFrame, block_bits: int = 16) -> DataFrame:
+    """Split possibly overlapping IP ranges into disjoint pieces.
+
+    The range ends cut the address space into elementary pieces; each piece
+    covered by some range takes the geography of the covering range with
+    the greatest ip_from (the most specific one). Non-overlapping input comes
+    back unchanged in meaning. The lookup is small and fixed in size; the
+    ordering of its cut points is a window over those points alone.
+    """
+    valid = ranges.where(F.col("ip_from") <= F.col("ip_to"))
+    cuts = valid.select(F.col("ip_from").alias("lo")).union(
+        valid.select((F.col("ip_to") + 1).alias("lo"))).distinct()
+    pieces = cuts.select("lo", (F.lead("lo").over(Window.orderBy("lo")) - 1).alias("hi")).where(
+        F.col("hi").isNotNull())
+    blocks = lookup(ip_range_blocks(valid, block_bits).select(
+        F.col("__block").alias("__rb"), F.col("ip_from").alias("__from"), F.col("ip_to").alias("__to"),
+        F.struct(*GEO_COLUMNS).alias("__geo")))
+    starts = pieces.withColumn("__sb", F.shiftright("lo", block_bits))
+    cover = starts.join(blocks, (F.col("__sb") == F.col("__rb"))
+                        & F.col("lo").between(F.col("__from"), F.col("__to")), "inner")
+    owner = cover.groupBy("lo", "hi").agg(F.max_by("__geo", "__from").alias("g"))
+    return owner.select(F.col("lo").alias("ip_from"), F.col("hi").alias("ip_to"),
+                        *[F.col(f"g.{c}").alias(c) for c in GEO_COLUMNS])
+
+
+def has_overlaps(ranges: DataFrame) -> bool:
+    """True when some range starts before an earlier-starting range ends."""
+    w = Window.orderBy("ip_from").rowsBetween(Window.unboundedPreceding, -1)
+    starts_inside = F.col("ip_from") <= F.max("ip_to").over(w)
+    return ranges.select(starts_inside.alias("o")).where("o").limit(1).count() > 0
+
+
 def geo_enrich(events: DataFrame, ranges: DataFrame, block_bits: int = 16) -> DataFrame:
     """Add country, region and city of the IPv4 range holding each event's IP.
 
     An equi-join on the address block plus a range predicate replaces a
     nested-loop range join; IPv6, malformed or unmatched addresses get NULLs.
-    Works on streaming and batch events alike (a stream-static join).
+    When ranges overlap they are made disjoint first, so every event gets
+    exactly one row. Works on streaming and batch events alike (a
+    stream-static join).
     """
-    blocks = lookup(ip_range_blocks(ranges, block_bits))
+    valid = ranges.where(F.col("ip_from") <= F.col("ip_to"))
+    source = disjoint_ranges(valid, block_bits) if has_overlaps(valid) else valid
+    blocks = lookup(ip_range_blocks(source, block_bits))
     num = ipv4_number("ip")
     ev = events.withColumn("__num", num).withColumn("__block", F.shiftright("__num", block_bits))
     cond = ((ev["__block"] == blocks["__block"])

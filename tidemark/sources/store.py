@@ -2,7 +2,7 @@
 
 Jobs here are incremental: a daily or yearly step reads the previous
 period's stored partition and replaces exactly one partition of its own.
-The store keeps that contract with dynamic partition overwrite, so a rerun
+The store keeps that promise with dynamic partition overwrite, so a rerun
 of a period rewrites only that period and is idempotent.
 
 The root comes from the caller, else from the session's shared checkpoint

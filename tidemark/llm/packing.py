@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
@@ -21,14 +22,24 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE = 2048
 
 # Distinct words whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 
 # Pieces of one length that are numbered together.
 CHUNK = 50_000
 
 
+# The vocabulary writes bytes as characters: printable ones as themselves, the
+# others, in order, as those from 256 on.
+BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate((*range(33), *range(127, 161), 173))}
+
+
+def pack_ids(ids: list[int]) -> bytes:
+    """Token ids as unsigned little-endian 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
-    """Token ids (unsigned little-endian 32-bit) of words between blanks.
+    """Packed token ids of words between blanks.
 
     The tokenizer never merges over white space, so the ids of a text are
     those of its words in order, and each distinct word is tokenized once.
@@ -36,33 +47,34 @@ class WordIds(dict):
     to the merges; everything else takes the tokenizer's full way.
     """
 
-    PLAIN = re.compile("([A-Za-zß-öø-ÿÀ-ÖØ-Þ]+)([.,;:!?]*)")
+    PLAIN = re.compile(r"([A-Za-zß-öø-ÿÀ-ÖØ-Þ]+)([!-&(-/:-@\[-`{-~]*)")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.bytewise = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.merged = {"": b""}
 
-    def _merged(self, run: str) -> list[int]:
-        if not run:
-            return []
-        if not run.isascii():
-            run = self.bytewise.pre_tokenize_str(run)[0][0]
-        return [token.id for token in self.tokenizer.model.tokenize(run)]
+    def _merge(self, run: str) -> bytes:
+        """Ids of a run of lower-case letters or of punctuation."""
+        if run not in self.merged:
+            symbols = run if run.isascii() else run.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+            ids = [token.id for token in self.tokenizer.model.tokenize(symbols)]
+            self.merged[run] = pack_ids(ids)
+        return self.merged[run]
 
     def __missing__(self, word: str) -> bytes:
         if plain := self.PLAIN.fullmatch(word):
-            ids = self._merged(plain[1].lower()) + self._merged(plain[2])
+            found = self._merge(plain[1].lower()) + self._merge(plain[2])
         else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = found = np.array(ids, dtype="<u4").tobytes()
+            found = pack_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        self[word] = found
         return found
 
     def of_text(self, text: str) -> bytes:
         if len(self) > REMEMBERED:
             self.clear()
+            self.merged = {"": b""}
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
@@ -73,7 +85,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end_
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        words, end = WordIds(tokenizer), pack_ids([end_id])
         for batch in filter(len, batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):

@@ -36,8 +36,8 @@ def piece_scores(path: str) -> dict[str, float]:
     return {piece: -math.log(rank * total) for rank, piece in enumerate(plain, 1)}
 
 
-class PieceTrie:
-    """Pre-tokens with the best segmentation of each of their prefixes.
+class PieceTrie(dict):
+    """Token counts of words, from a trie of pre-tokens with the best cut of each prefix.
 
     A node is a prefix. It holds the score of the most probable way to cut
     the prefix into pieces, and the number of tokens of that cut; the shorter
@@ -47,58 +47,64 @@ class PieceTrie:
     """
 
     def __init__(self, scores: Mapping[str, float]):
-        self.scores = scores
-        self.longest = max(map(len, scores), default=1)
+        # Every ending of a piece, with the score of those that are pieces.
+        self.endings: dict[str, float | None] = {piece[i:]: None for piece in scores for i in range(len(piece))}
+        self.endings.update(scores)
         self.unknown = min(scores.values(), default=0.0) - 10
         self.clear()
 
-    def clear(self) -> None:
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
         self.children: dict[tuple[int, str], int] = {}
         self.best: list[tuple[float, int]] = [(0.0, 0)]
-        self.terminal: dict[str, int] = {}
 
     def _extend(self, text: str, end: int, path: list[tuple[float, int]]) -> tuple[float, int]:
         """Best cut of text[:end], where path[i] is that of text[:i]."""
-        char = text[end - 1]
         found = None
-        if char not in self.scores:
-            score, tokens = path[end - 1]
-            found = score + self.unknown, -tokens - len(char.encode("utf-8", "surrogatepass"))
-        for start in range(max(0, end - self.longest), end):
-            piece = self.scores.get(text[start:end])
-            if piece is not None:
+        for start in range(end - 1, -1, -1):
+            piece = text[start:end]
+            if piece not in self.endings:
+                break
+            gain = self.endings[piece]
+            if gain is not None:
                 score, tokens = path[start]
-                cut = score + piece, -tokens - 1
+                cut = score + gain, -tokens - 1
                 if found is None or cut > found:
                     found = cut
+        char = text[end - 1]
+        if self.endings.get(char) is None:
+            score, tokens = path[end - 1]
+            cut = score + self.unknown, -tokens - len(char.encode("utf-8", "surrogatepass"))
+            if found is None or cut > found:
+                found = cut
         return found[0], -found[1]
 
-    def count(self, word: str) -> int:
-        """Tokens of the most probable segmentation of a pre-token."""
-        known = self.terminal.get(word)
-        if known is not None:
-            return known
-        path = [self.best[0]]
-        if len(word) > MAX_STORED:
-            for end in range(1, len(word) + 1):
-                path.append(self._extend(word, end, path))
-            return path[-1][1]
-        node = 0
-        for end, char in enumerate(word, 1):
-            child = self.children.get((node, char))
+    def __missing__(self, word: str) -> int:
+        """Tokens of a word as it stands behind a blank, read off its last node."""
+        text, path, node = SPACE + word, [self.best[0]], 0
+        stored = len(word) <= MAX_STORED
+        for end, char in enumerate(text, 1):
+            child = self.children.get((node, char)) if stored else None
             if child is None:
+                path.append(self._extend(text, end, path))
+                if not stored:
+                    continue
                 child = self.children[node, char] = len(self.best)
-                self.best.append(self._extend(word, end, path))
-            path.append(self.best[child])
+                self.best.append(path[-1])
+            else:
+                path.append(self.best[child])
             node = child
-        self.terminal[word] = tokens = path[-1][1]
-        return tokens
+        if stored:
+            self[word] = path[-1][1]
+        return path[-1][1]
 
     def count_text(self, text: str) -> int:
-        """Tokens of a whole text. Each word at white space is a pre-token, blank in front."""
+        """Tokens of a whole text; its words end at white space."""
         if len(self.best) > MAX_NODES:
-            self.clear()
-        return sum(self.count(SPACE + word) for word in text.split())
+            self.forget()
+        return sum(map(self.__getitem__, text.split()))
 
 
 def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:

@@ -25,8 +25,8 @@ def unescaped(text: str) -> str:
 def reply_examples(turns: DataFrame) -> DataFrame:
     """One example per assistant turn: all turns up to it, only its text trainable.
 
-    Reads conv_id, turn, role and text. Turns are sorted by turn, then role
-    and text, so ties and repeated rows have a fixed order; NULL roles and
+    Reads conv_id, turn, role and text. Turns are sorted by turn (NULL first),
+    then role and text, so ties and repeated rows have a fixed order; NULL roles and
     texts count as empty. Turns after the last reply (all turns where there
     is none) follow in a last example with nothing trainable, so that no text
     is lost. Returns conv_id, example (from 1), text, and the place of the

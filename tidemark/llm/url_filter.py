@@ -89,14 +89,18 @@ def character_scores(urls: DataFrame) -> DataFrame:
 
 
 def best_threshold(scored: DataFrame) -> float:
-    """The score that separates `ruled` URLs best: fewest errors, both verdicts weighing the same."""
+    """The score that separates `ruled` URLs best: fewest errors, both verdicts weighing the same.
+
+    It lies halfway between the two neighbouring scores that it separates.
+    """
     steps = (scored.where("ruled IS NOT NULL").groupBy(F.round("score", 2).alias("score"))
              .agg(*[F.count(F.when(F.col("ruled") == side, 1)).alias(side) for side in ("allow", "block")]))
     # One row per hundredth of a score: a fixed number, whatever the number of URLs.
     up_to, every = Window.orderBy("score"), Window.partitionBy()
     right = (F.coalesce(1 - F.sum("allow").over(up_to) / F.sum("allow").over(every), F.lit(0))
              + F.coalesce(F.sum("block").over(up_to) / F.sum("block").over(every), F.lit(0)))
-    best = steps.select("score", right.alias("right")).orderBy(F.desc("right"), F.abs("score"), "score").first()
+    halfway = (F.col("score") + F.coalesce(F.lead("score").over(up_to), "score")) / 2
+    best = steps.select(halfway.alias("score"), right.alias("right")).orderBy(F.desc("right"), F.abs("score"), "score").first()
     return best["score"] if best else 0.0
 
 

@@ -12,10 +12,12 @@ from tidemark.sources.store import TableStore  # noqa: E402
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     base = tmp_path_factory.mktemp("spark")
-    session = build_session("tidemark-tests", "local[*]", shuffle_partitions=8,
-                            extra={"spark.sql.warehouse.dir": str(base / "warehouse")})
+    settings = {"spark.sql.warehouse.dir": str(base / "warehouse")}
+    session = build_session("tidemark-tests", "local[*]", shuffle_partitions=8, extra=settings)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(str(base / "checkpoints"))
+        session.stop()
+        settings["spark.checkpoint.dir"] = str(base / "checkpoints")
+        session = build_session("tidemark-tests", "local[*]", shuffle_partitions=8, extra=settings)
     yield session
 
 

@@ -147,3 +147,12 @@ def test_datelist_int_older_convention_skips_snapshot_day(spark):
                                  facts.USER_DEVICES)
     r = facts.datelist_int(snap, "2023-01-14", include_as_of=False).first()
     assert r["datelist_int"] == 2**31 + 2**19 == 2148007936
+
+
+def test_approximate_visitors_of_small_and_large_groups(spark):
+    """Made-up visits: thousands of hosts with 10 to 19 users, and one with 100,000."""
+    small = spark.range(3000).selectExpr("concat('h', id) AS host", "10 + id % 10 AS users")
+    events = small.union(spark.sql("SELECT 'big', 100000L")).selectExpr(
+        "host", "explode(sequence(1L, users)) AS user_id", "'2023-01-05 10:00:00' AS event_time", "users")
+    got = facts.approx_daily_visitors(events).join(small.union(spark.sql("SELECT 'big', 100000L")), "host")
+    assert got.count() == 3001 and got.where("abs(approx_visitors - users) > 0.05 * users").count() == 0

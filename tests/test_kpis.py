@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests import support
+from tidemark.plans import business
 from tidemark.operators import experiments as ex
 from tidemark.operators import kpis, quality
 from tidemark.sources.raw import read_table
@@ -67,16 +68,22 @@ def test_two_proportion_by_hand(spark):
     assert out["control"]["packages"] == 200
 
 
-def test_business_day_deadlines(spark):
+def test_sla_breaches(spark):
+    """A made-up load log: late, on time, reloaded, absent, never finished and unknown reports."""
+    T, D = dt.datetime, dt.date
     loads = spark.createDataFrame([
-        ("profit", dt.date(2023, 1, 1), dt.datetime(2023, 2, 7, 6, 59)),
-        ("engagement", dt.date(2023, 1, 1), dt.datetime(2023, 2, 2, 7, 30)),
+        ("profit", D(2023, 1, 1), T(2023, 2, 7, 7, 0)),
+        ("engagement", D(2023, 1, 9), T(2023, 2, 2, 7, 30)), ("engagement", D(2023, 1, 1), T(2023, 2, 9)),
+        ("profit", D(2023, 2, 1), None), ("engagement", D(2023, 3, 1), T(2023, 4, 3)), ("other", D(2020, 1, 1), None),
+        ("profit", D(2023, 3, 1), None),
     ], "report string, month date, loaded_at timestamp")
-    out = {r["report"]: r for r in quality.sla_breaches(loads, {"profit": 5, "engagement": 2}).collect()}
-    assert out["profit"]["deadline"] == dt.datetime(2023, 2, 7, 7, 0) and not out["profit"]["breached"]
-    assert out["engagement"]["breached"] and abs(out["engagement"]["hours_late"] - 0.5) < 1e-9
-    hol = {r["report"]: r for r in quality.sla_breaches(loads, {"profit": 5}, holidays=["2023-02-01"]).collect()}
-    assert hol["profit"]["deadline"] == dt.datetime(2023, 2, 8, 7, 0)
+    got = {(r["report"], r["month"].month): (r["deadline"], r["loaded_at"], r["hours_late"])
+           for r in quality.sla_breaches(loads, {"profit": 5, "engagement": 2}).collect()}
+    assert got == {("engagement", 1): (T(2023, 2, 2, 7), T(2023, 2, 2, 7, 30), 0.5),
+                   ("engagement", 2): (T(2023, 3, 2, 7), None, None), ("profit", 2): (T(2023, 3, 7, 7), None, None)}
+    shifted = quality.sla_breaches(loads, {"profit": 5}, holidays=["2023-03-01"]).where("month = '2023-02-01'")
+    assert shifted.count() == 0
+    assert quality.sla_breaches(loads.limit(0), {"profit": 5}).count() == 0
 
 
 def test_unit_profit_counts_missing_costs(spark):
@@ -121,15 +128,37 @@ def test_weekly_retention_brute_force(spark):
     assert got == {k: (sizes[k[0]], v) for k, v in want.items()}
 
 
-def test_report_readiness_matches_brute_force(spark, data_dir):
-    import pandas as pd
-    from tidemark.plans import checks
-    src = os.path.join(data_dir, "sf0.001")
-    p = pd.read_parquet(os.path.join(src, "purchases.parquet"))
-    month = p["ordered_at"].dt.tz_convert("UTC").dt.tz_localize(None).dt.to_period("M").dt.to_timestamp()
-    want = p.groupby(month)["updated_at"].max()
-    got = {r["month"]: r["loaded_at"] for r in checks.report_readiness(spark, src).collect()
-           if r["report"] == "profit"}
-    assert len(got) == len(want)
-    for m, v in want.items():
-        assert got[m.date()] == v.tz_convert("UTC").tz_localize(None).to_pydatetime()
+ORDERS = ("order_id bigint, user_id bigint, ordered_at timestamp, updated_at timestamp, status string, "
+          "ship_country string, currency string, item_count int, categories array<string>, "
+          "order_total decimal(12,2), order_cost decimal(12,2), packages int")
+
+
+def test_profit_months_are_held_back_and_withdrawn(spark, store, tmp_path):
+    """Made-up orders: one of January gets an unknown status later, then all have one."""
+    from decimal import Decimal
+
+    def months(folder, *statuses):
+        rows = [(i, 1, dt.datetime(2023, i, 5), dt.datetime(2023, i, 6), s, "US", "usd ", 1, ["x"],
+                 Decimal("5.00"), None, 1) for i, s in enumerate(statuses, 1)]
+        spark.createDataFrame(rows, ORDERS).write.parquet(f"{tmp_path}/{folder}/purchases.parquet")
+        return business.monthly_profit_report(spark, f"{tmp_path}/{folder}", store)
+
+    first = months("a", "placed", "shipped")
+    second = months("b", "lost", "shipped")
+    assert months("c", "lost", "lost").count() == 0
+    assert sorted(r["month"].month for r in first.collect()) == [1, 2]
+    assert [r["month"].month for r in second.collect()] == [2]
+
+
+def test_blank_hosts_and_bad_times_in_user_reports(spark, store, tmp_path):
+    """Made-up events: a blank host counts, an invalid time holds its month back."""
+    rows = [(1, None, "1.1.1.1", "", "/", None, "2023-01-05 10:00:00.000000"),
+            (2, None, "1.1.1.1", "h", "/", None, "2023-01-05 11:00:00.000000"),
+            (2, None, "1.1.1.1", "h", "/", None, "2023-02-05 11:00:00.000000"),
+            (3, None, "1.1.1.1", "h", "/", None, "2023-02-31 11:00:00.000000")]
+    spark.createDataFrame(rows, "user_id bigint, device_id bigint, ip string, host string, url string, "
+                                "referrer string, event_time string").write.parquet(f"{tmp_path}/web_events.parquet")
+    report = business.monthly_engagement_report(spark, str(tmp_path), store).collect()
+    assert [(r["month"].month, r["mau"], r["events"]) for r in report] == [(1, 2, 2)]
+    growth = {r["day"]: r for r in business.daily_user_growth(spark, str(tmp_path)).collect()}
+    assert growth[dt.date(2023, 1, 5)]["new_users"] == 2

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from tests import support
 from tidemark.operators import web
+from tidemark.plans import web as web_plans
 from tidemark.streaming import jobs
 
 T0 = dt.datetime(2023, 1, 1, 0, 0, 0)
@@ -108,6 +109,19 @@ def test_stream_restart_equals_batch(spark, tmp_path):
     assert not support.diff(got, want), support.diff(got, want)
 
 
+def test_stream_over_several_files_with_a_limit_equals_batch(spark, tmp_path):
+    rows = sorted(made_up_events(), key=lambda r: r[2])
+    src = tmp_path / "events"
+    src.mkdir()
+    third = -(-len(rows) // 3)
+    for i in range(3):
+        _raw_events(rows[i * third:(i + 1) * third]).to_parquet(src / f"web_events_{i}.parquet", index=False)
+    out = web_plans.web_sessions_stream(spark, str(src), run_dir=str(tmp_path / "run"), max_files_per_trigger=1)
+    got = support.rows_of_spark(out.select(*web.SESSION_COLUMNS))
+    want = [tuple(support.norm(x) for x in r) for r in brute_sessions(rows, 300)]
+    assert not support.diff(got, want), support.diff(got, want)
+
+
 def test_ingest_restart_neither_loses_nor_repeats(spark, tmp_path):
     rows = made_up_events()[:50]
     src = tmp_path / "events"

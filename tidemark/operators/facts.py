@@ -254,16 +254,17 @@ def monthly_rollup(reduced: DataFrame) -> DataFrame:
         F.array_position("hits_array", F.array_max("hits_array")).cast("int").alias("peak_day"))
 
 
-def approx_daily_visitors(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact hits and HyperLogLog++ distinct visitors per host and day.
+def approx_daily_visitors(events: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Exact hits and approximate distinct visitors per host and day.
 
-    The sketch merges map-side, so a hot host never moves its user ids; the
-    default relative error of 1% keeps every row well inside 5%.
+    Theta sketches merge map-side, so a hot host never moves its user ids.
+    Up to 2 ** log_entries visitors are counted exactly; beyond that, the
+    default has a relative standard error below 1%.
     """
     ev = with_event_day(events.select("host", "user_id", "event_time"))
     return ev.groupBy("host", "day").agg(
         F.count(F.lit(1)).alias("hits"),
-        F.approx_count_distinct("user_id", rsd).alias("approx_visitors"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_entries)).alias("approx_visitors"))
 
 
 def crawler_share(events: DataFrame, devices: DataFrame, suffix: str = "bot") -> DataFrame:

@@ -117,17 +117,26 @@ def nth_business_day_deadline(month: Column, n: Column, hour: int = 7, holidays:
 
 def sla_breaches(loads: DataFrame, business_days: dict[str, int], hour: int = 7,
                  holidays: list[str] = ()) -> DataFrame:
-    """Monthly loads against their deadline: hour:00 UTC on the nth business day.
-
-    `loads` has (report, month, loaded_at); `business_days` maps a report
-    to its n. A report with no n is not checked.
+    """Monthly report loads that are missing or came after their deadline.
+
+    `loads` is a load log (report, month, loaded_at). `business_days` maps each
+    report to the business day of the next month on which it is due, at
+    hour:00 UTC. Every report is expected for every month between the first
+    and the last in the log; its load time is the earliest one logged. A load
+    that never came counts once its deadline lies before the latest load in
+    the log; loaded_at and hours_late are NULL then.
     """
-    n_of = F.create_map(*[x for r, n in business_days.items() for x in (F.lit(r), F.lit(n))])
-    with_n = loads.withColumn("business_day", F.element_at(n_of, F.col("report"))).where(
-        F.col("business_day").isNotNull())
-    deadline = nth_business_day_deadline(F.col("month"), F.col("business_day"), hour, holidays)
-    out = with_n.withColumn("deadline", deadline)
-    late_h = (F.unix_micros("loaded_at") - F.unix_micros("deadline")) / 3.6e9
-    return out.select("report", "month", "business_day", "deadline", "loaded_at",
-                      (F.col("loaded_at") > F.col("deadline")).alias("breached"),
-                      F.when(late_h > 0, late_h).otherwise(F.lit(0.0)).alias("hours_late"))
+    known = loads.where(F.col("report").isin(list(business_days))).select(
+        "report", F.trunc("month", "month").alias("month"), "loaded_at")
+    first = known.groupBy("report", "month").agg(F.min("loaded_at").alias("loaded_at"))
+    due = F.explode(F.create_map(*[F.lit(x) for pair in business_days.items() for x in pair]))
+    expected = (known.agg(F.min("month").alias("low"), F.max("month").alias("high"), F.max("loaded_at").alias("latest"))
+                .where("low IS NOT NULL")
+                .select("latest", F.explode(F.expr("sequence(low, high, interval 1 month)")).alias("month"))
+                .select("latest", "month", due.alias("report", "day"))
+                .withColumn("deadline", nth_business_day_deadline(F.col("month"), F.col("day"), hour, holidays)))
+    late = F.when(F.col("loaded_at").isNull(), F.col("deadline") < F.col("latest")).otherwise(
+        F.col("loaded_at") > F.col("deadline"))
+    hours = (F.unix_micros("loaded_at") - F.unix_micros("deadline")) / 3.6e9
+    return expected.join(first, ["report", "month"], "left").where(late).select(
+        "report", "month", "deadline", "loaded_at", hours.alias("hours_late"))

@@ -32,8 +32,7 @@ def game_details_dedup(spark: SparkSession, source_dir: str, store: TableStore |
     """Store one box score per (game, team, player) and return the stored table."""
     store = _store(spark, source_dir, store)
     details = read_table(spark, source_dir, "game_details")
-    store.overwrite(_dedup(spark, source_dir), "game_details_dedup")
-    stored = store.read("game_details_dedup", details.schema)
+    stored = store.publish(_dedup(spark, source_dir), "game_details_dedup").select(details.columns)
     require_unique_keys(stored, BOX_KEY, "game_details_dedup")
     return stored
 
@@ -112,15 +111,16 @@ def player_state_tracking(spark: SparkSession, source_dir: str, season: int = TR
                           store: TableStore | None = None, seed: bool = True) -> DataFrame:
     """Season step: last season's stored state plus this season's activity.
 
-    With `seed`, last season's state is first rebuilt from the box scores.
+    Where no state of last season is stored, `seed` builds it from the box
+    scores first; stored states stay as they are.
     """
     store = _store(spark, source_dir, store)
     activity = _activity(spark, source_dir)
-    if seed:
-        store.overwrite_partitions(an.state_snapshot(activity, season - 1), "player_state", ["current_season"])
+    if seed and store.read_partition("player_state", "current_season", season - 1, an.PLAYER_STATE).isEmpty():
+        store.overwrite_partition(an.state_snapshot(activity, season - 1), "player_state", "current_season", season - 1)
     prev = store.read_partition("player_state", "current_season", season - 1, an.PLAYER_STATE)
     step = an.state_changes(prev, activity, season)
-    store.overwrite_partitions(step.select(*an.PLAYER_STATE.fieldNames()), "player_state", ["current_season"])
+    store.overwrite_partition(step, "player_state", "current_season", season)
     return store.read_partition("player_state", "current_season", season, an.PLAYER_STATE)
 
 

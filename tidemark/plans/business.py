@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tidemark.functions.columns import utc_date, utc_month
+from tidemark.functions.columns import parse_utc_text, utc_date, utc_month
 from tidemark.operators import experiments as ex
 from tidemark.operators import kpis, web
-from tidemark.operators.quality import CheckFailed, require_unique_keys
+from tidemark.operators.quality import require_unique_keys
 from tidemark.plans.web import IPV4_NUMBER_SQL
 from tidemark.sources.raw import read_events, read_table
 from tidemark.sources.store import TableStore
@@ -32,6 +32,11 @@ def _t(spark, source_dir, name):
     return read_table(spark, source_dir, name)
 
 
+def _timed(events: DataFrame) -> DataFrame:
+    """Events with a valid time, as a timestamp."""
+    return events.withColumn("event_time", parse_utc_text("event_time")).where(F.col("event_time").isNotNull())
+
+
 def _store(spark, source_dir, store):
     return store or TableStore.for_source(spark, source_dir)
 
@@ -51,8 +56,8 @@ def monthly_profit_report(spark: SparkSession, source_dir: str, store: TableStor
     A month is held back when any latest order version of the month has a
     status or ship country outside the known sets, or a currency other than
     US dollars (compared without case or blanks). The report must also have
-    one row per month. Published months are stored by month; the job
-    returns the published report table.
+    one row per month. A new edition of the report replaces the old one, also
+    where a month no longer passes; the job returns the new edition.
     """
     store = _store(spark, source_dir, store)
     latest = kpis.latest_versions(_t(spark, source_dir, "purchases"))
@@ -63,8 +68,7 @@ def monthly_profit_report(spark: SparkSession, source_dir: str, store: TableStor
     report = kpis.monthly_profit(_report_orders(spark, source_dir))
     require_unique_keys(report, ["month"], "monthly_profit_report")
     passing = report.join(checks.where(F.col("bad_rows") == 0).select("month"), "month", "left_semi")
-    store.overwrite_partitions(passing, "monthly_profit_report", ["month"])
-    return spark.read.parquet(store.path("monthly_profit_report")).select(
+    return store.publish(passing, "monthly_profit_report").select(
         "month", "orders", "revenue", "cost", "profit", "margin")
 
 
@@ -75,7 +79,7 @@ def monthly_growth_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_user_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """New, retained, resurrected and churned signed-in users per day."""
-    events = web.processed_events(read_events(spark, source_dir))
+    events = _timed(read_events(spark, source_dir))
     # One aggregation feeds both the signed-in user-days and the day range.
     days = events.groupBy(utc_date("event_time").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("n"))
     active = days.where(F.col("user_id").isNotNull()).select("user_id", "day")
@@ -88,22 +92,20 @@ def weekly_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.weekly_retention(kpis.user_days(events))
 
 
-def monthly_engagement_report(spark: SparkSession, source_dir: str, store: TableStore | None = None,
-                              max_bad_share: float = 0.01) -> DataFrame:
-    """Monthly engagement, published only when the input layout check passes.
+def monthly_engagement_report(spark: SparkSession, source_dir: str,
+                              store: TableStore | None = None) -> DataFrame:
+    """Monthly engagement, published per month only when the layout check passes.
 
-    The layout of the raw events is checked first; when the share of rows
-    with an invalid event time exceeds `max_bad_share`, nothing is published.
-    Returns the published report table.
+    A month is held back while any of its events has a time that starts with
+    the month but does not fit the expected layout: the event cannot be
+    counted. Other months are published. Returns the published report.
     """
     store = _store(spark, source_dir, store)
     raw = read_events(spark, source_dir)
-    layout = web.layout_violations(raw).where(F.col("column_name") == "event_time").first()
-    if layout is None or layout["bad_share"] is None or layout["bad_share"] > max_bad_share:
-        raise CheckFailed(f"web_events layout check failed: {layout}")
-    report = kpis.monthly_engagement(web.processed_events(raw))
-    store.overwrite_partitions(report, "monthly_engagement_report", ["month"])
-    return spark.read.parquet(store.path("monthly_engagement_report")).select(
+    held_back = raw.where(parse_utc_text("event_time").isNull()).select(
+        F.concat(F.substring("event_time", 1, 7), F.lit("-01")).try_cast("date").alias("month")).distinct()
+    report = kpis.monthly_engagement(_timed(raw)).join(held_back, "month", "left_anti")
+    return store.publish(report, "monthly_engagement_report").select(
         "month", "mau", "avg_dau", "events", "events_per_user")
 
 
@@ -124,7 +126,7 @@ def order_versions_upsert(spark: SparkSession, source_dir: str, store: TableStor
     incoming = batch.select("*", bucket)
     touched = incoming.select("order_bucket").distinct()
     current = stored.join(touched, "order_bucket", "left_semi").select(*incoming.columns)
-    merged = kpis.merge_versions(current, incoming, cluster=["order_bucket"])
+    merged = kpis.merge_versions(current, incoming)
     store.overwrite_partitions(merged, "orders_current", ["order_bucket"])
     return store.read("orders_current", schema).select(*purchases.columns)
 
@@ -143,8 +145,10 @@ def _live_orders(spark, source_dir):
 def shipping_text_experiment(spark: SparkSession, source_dir: str) -> DataFrame:
     """US visitors converting to orders under $49, and US packages, per cell."""
     events = web.processed_events(read_events(spark, source_dir))
-    geo = web.geo_enrich(events, _t(spark, source_dir, "ip_ranges"))
-    units = geo.where((F.col("country_code") == "US") & F.col("user_id").isNotNull()).select("user_id")
+    # Many events share a user and an address; each pair is located once.
+    visitors = events.where(F.col("user_id").isNotNull()).select("user_id", "ip").distinct()
+    geo = web.geo_enrich(visitors, _t(spark, source_dir, "ip_ranges"))
+    units = geo.where(F.col("country_code") == "US").select("user_id")
     cells = ex.assign_cells(units, ["shipping_text"])
     us = F.col("ship_country") == "US"
     per_user = _live_orders(spark, source_dir).groupBy("user_id").agg(
@@ -173,8 +177,9 @@ def sheet_mask_menu_experiment(spark: SparkSession, source_dir: str) -> DataFram
 
 def points_expiry_experiment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Site visits (30-minute sessions) and items ordered per user, per cell."""
-    events = web.processed_events(read_events(spark, source_dir)).where(F.col("user_id").isNotNull())
-    cells = ex.assign_cells(events.select("user_id"), ["points_no_expiry"])
+    signed_in = read_events(spark, source_dir).where(F.col("user_id").isNotNull())
+    events = web.processed_events(signed_in)
+    cells = ex.assign_cells(signed_in.select("user_id"), ["points_no_expiry"])
     visits = web.sessionize(events, ["user_id"], "event_time", VISIT_GAP, "user_id").groupBy(
         "user_id").agg(F.count(F.lit(1)).alias("site_visits"))
     items = _live_orders(spark, source_dir).groupBy("user_id").agg(F.sum("item_count").alias("items"))

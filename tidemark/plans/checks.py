@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidemark.functions.columns import utc_month
 from tidemark.functions.frames import union_all
 from tidemark.operators import quality as q
-from tidemark.operators import web
 from tidemark.plans.business import CURRENCIES, ORDER_STATUSES, SHIP_COUNTRIES
-from tidemark.sources.raw import read_events, read_table
+from tidemark.sources.raw import read_table
 
 # Known operating systems of the device lookup (exact text).
 OS_TYPES = ["Windows", "Mac OS X", "iOS", "Android", "Linux", "Chrome OS", "Other"]
@@ -65,30 +62,10 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
                       for c, ref, p, key in REFERENCES])
 
 
-def report_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
-    """When each monthly report could first be loaded: when its month's input was complete.
-
-    Profit and growth need every version of the month's orders, so they are
-    ready at the month's last order update; engagement at its last event.
-    """
-    orders = read_table(spark, source_dir, "purchases").groupBy(
-        utc_month("ordered_at").alias("month")).agg(F.max("updated_at").alias("loaded_at"))
-    events = web.processed_events(read_events(spark, source_dir)).groupBy(
-        utc_month("event_time").alias("month")).agg(F.max("event_time").alias("loaded_at"))
-    loads = [orders.select(F.lit(r).alias("report"), "month", "loaded_at") for r in ("profit", "growth")]
-    loads.append(events.select(F.lit("engagement").alias("report"), "month", "loaded_at"))
-    return union_all(loads)
-
-
-def sla_breaches(spark: SparkSession, source_dir: str, loads: DataFrame | None = None,
-                 holidays: list[str] = ()) -> DataFrame:
-    """Monthly report loads against 07:00 UTC on their business-day deadline.
-
-    `loads` (report, month, loaded_at) defaults to the readiness times
-    derived from the data.
-    """
-    loads = loads if loads is not None else report_readiness(spark, source_dir)
-    return q.sla_breaches(loads, REPORT_BUSINESS_DAY, DEADLINE_HOUR_UTC, list(holidays))
+def sla_breaches(spark: SparkSession, source_dir: str, holidays: list[str] = ()) -> DataFrame:
+    """Monthly report loads missing or later than 07:00 UTC on their business day."""
+    return q.sla_breaches(read_table(spark, source_dir, "report_loads"), REPORT_BUSINESS_DAY,
+                          DEADLINE_HOUR_UTC, list(holidays))
 
 
 # Reference SQL (DuckDB, raw tables as views).

@@ -16,9 +16,12 @@ START = "2023-01-01"
 AS_OF = "2023-01-31"
 
 
-def _activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return facts.daily_activity(read_events(spark, source_dir),
-                                read_table(spark, source_dir, "devices"))
+def _activity(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Daily activity, of the days start..end only where they are given."""
+    events = read_events(spark, source_dir)
+    if start:
+        events = facts.events_between(events, start, end)
+    return facts.daily_activity(events, read_table(spark, source_dir, "devices"))
 
 
 def _store(spark, source_dir, store):
@@ -36,22 +39,22 @@ def user_devices_cumulated_load(spark: SparkSession, source_dir: str, as_of: str
     """Daily job: yesterday's stored date lists plus today's activity, stored by date.
 
     The step reads only the events of `as_of` (a range filter pushed into the
-    scan). With `seed`, yesterday's snapshot is first rebuilt from the events
-    before `as_of`.
+    scan). Where no snapshot of yesterday is stored, `seed` builds it from the
+    events before `as_of`; stored snapshots stay as they are.
     """
     store = _store(spark, source_dir, store)
     day = facts.as_date(as_of)
     yesterday = day - dt.timedelta(days=1)
     events = read_events(spark, source_dir)
     devices_df = read_table(spark, source_dir, "devices")
-    if seed:
+    if seed and store.read_partition("user_devices_cumulated", "date", yesterday, facts.USER_DEVICES).isEmpty():
         history = facts.daily_activity(facts.events_between(events, start, yesterday), devices_df)
-        store.overwrite_partitions(facts.datelist_snapshot(history, start, yesterday),
-                                   "user_devices_cumulated", ["date"])
+        store.overwrite_partition(facts.datelist_snapshot(history, start, yesterday),
+                                  "user_devices_cumulated", "date", yesterday)
     prev = store.read_partition("user_devices_cumulated", "date", yesterday, facts.USER_DEVICES)
     today = facts.daily_activity(facts.events_between(events, day, day), devices_df)
     step = facts.cumulate_datelist(prev, today, day)
-    store.overwrite_partitions(step, "user_devices_cumulated", ["date"])
+    store.overwrite_partition(step, "user_devices_cumulated", "date", day)
     stored = store.read_partition("user_devices_cumulated", "date", day, facts.USER_DEVICES)
     if stored.where(F.col("user_id").isNull()).limit(1).count():
         raise CheckFailed("user_devices_cumulated: NULL user_id")
@@ -64,14 +67,14 @@ def user_devices_cumulated_backfill(spark: SparkSession, source_dir: str, start:
                                     end: str = AS_OF, store: TableStore | None = None) -> DataFrame:
     """Every daily date-list snapshot of a range, stored by date."""
     store = _store(spark, source_dir, store)
-    snaps = facts.cumulate_datelist_backfill(_activity(spark, source_dir), start, end)
+    snaps = facts.cumulate_datelist_backfill(_activity(spark, source_dir, start, end), start, end)
     store.overwrite_partitions(snaps, "user_devices_cumulated", ["date"])
     return store.read("user_devices_cumulated", facts.USER_DEVICES).where(
         F.col("date").between(F.lit(facts.as_date(start)), F.lit(facts.as_date(end))))
 
 
 def _snapshot(spark, source_dir, as_of, start=START):
-    return facts.datelist_snapshot(_activity(spark, source_dir), start, as_of)
+    return facts.datelist_snapshot(_activity(spark, source_dir, start, as_of), start, as_of)
 
 
 def user_devices_datelist_int(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:

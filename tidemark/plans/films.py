@@ -39,17 +39,16 @@ def actors_cumulative_load(spark: SparkSession, source_dir: str, as_of: int = AS
                            store: TableStore | None = None, seed: bool = True) -> DataFrame:
     """Yearly load: extend last year's stored snapshot with this year's films.
 
-    With `seed`, last year's snapshot is first rebuilt from the credit
-    history, so the result depends only on the input; a scheduled run that
-    already stored last year passes seed=False.
+    Where no snapshot of last year is stored, `seed` builds it from the
+    credit history first; stored snapshots stay as they are.
     """
     store = _store(spark, source_dir, store)
     credits = _credits(spark, source_dir)
-    if seed:
-        store.overwrite_partitions(dim.actor_snapshot(credits, as_of - 1), "actors", ["current_year"])
+    if seed and store.read_partition("actors", "current_year", as_of - 1, dim.SNAPSHOT).isEmpty():
+        store.overwrite_partition(dim.actor_snapshot(credits, as_of - 1), "actors", "current_year", as_of - 1)
     prev = store.read_partition("actors", "current_year", as_of - 1, dim.SNAPSHOT)
     step = dim.cumulate_dimension(prev, credits, as_of)
-    store.overwrite_partitions(step.select(*dim.SNAPSHOT.fieldNames()), "actors", ["current_year"])
+    store.overwrite_partition(step, "actors", "current_year", as_of)
     return store.read_partition("actors", "current_year", as_of, dim.SNAPSHOT)
 
 
@@ -79,18 +78,18 @@ def actors_scd_incremental(spark: SparkSession, source_dir: str, as_of: int = AS
                            store: TableStore | None = None, seed: bool = True) -> DataFrame:
     """Advance the stored type-2 history from as_of - 1 to as_of.
 
-    With `seed`, the history as of as_of - 1 is first rebuilt from the
-    credits; the step then reads that stored partition like a scheduled run.
+    Where no history as of as_of - 1 is stored, `seed` builds it from the
+    credits first; stored histories stay as they are.
     """
     store = _store(spark, source_dir, store)
     credits = _credits(spark, source_dir)
-    if seed:
+    if seed and store.read_partition("actors_scd", "current_year", as_of - 1, dim.SCD).isEmpty():
         snaps = dim.cumulate_dimension_backfill(credits, as_of - 1)
-        store.overwrite_partitions(dim.scd2_backfill(snaps, as_of - 1), "actors_scd", ["current_year"])
+        store.overwrite_partition(dim.scd2_backfill(snaps, as_of - 1), "actors_scd", "current_year", as_of - 1)
     history = store.read_partition("actors_scd", "current_year", as_of - 1, dim.SCD)
     snapshot = dim.actor_snapshot(credits, as_of)
     step = dim.scd2_incremental(history, snapshot, as_of)
-    store.overwrite_partitions(step, "actors_scd", ["current_year"])
+    store.overwrite_partition(step, "actors_scd", "current_year", as_of)
     return store.read_partition("actors_scd", "current_year", as_of, dim.SCD)
 
 

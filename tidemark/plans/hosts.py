@@ -24,9 +24,10 @@ def _store(spark, source_dir, store):
     return store or TableStore.for_source(spark, source_dir)
 
 
-def _month_range(start, as_of):
-    return F.col("__m").between(F.lit(facts.as_date(start).replace(day=1)),
-                                F.lit(facts.as_date(as_of).replace(day=1)))
+def _months(store, name, column, schema, start, as_of) -> DataFrame:
+    """Stored rows of the months from `start` through `as_of`."""
+    return store.read(name, schema).where(F.col(column).between(
+        F.lit(facts.as_date(start).replace(day=1)), F.lit(facts.as_date(as_of).replace(day=1))))
 
 
 def hosts_cumulated_load(spark: SparkSession, source_dir: str, as_of: str = AS_OF, start: str = START,
@@ -34,13 +35,14 @@ def hosts_cumulated_load(spark: SparkSession, source_dir: str, as_of: str = AS_O
     """Daily upsert of per-host, per-month active dates; returns the months through as_of.
 
     The step reads only the events of `as_of` (a range filter pushed into the
-    scan) and rewrites only that month's partition. With `seed`, the state
-    as of the day before is first rebuilt from the earlier events.
+    scan) and rewrites only that month's partition. Where nothing is stored
+    for the months through `as_of`, `seed` builds the state as of the day
+    before from the earlier events; stored days stay as they are.
     """
     store = _store(spark, source_dir, store)
     day = facts.as_date(as_of)
     events = _events(spark, source_dir)
-    if seed:
+    if seed and _months(store, "hosts_cumulated", "month_start", facts.HOSTS_CUMULATED, start, day).isEmpty():
         before = day - dt.timedelta(days=1)
         history = facts.host_days(facts.events_between(events, start, before))
         store.overwrite_partitions(facts.monthly_datelist_snapshot(history, start, before),
@@ -49,8 +51,9 @@ def hosts_cumulated_load(spark: SparkSession, source_dir: str, as_of: str = AS_O
     today = facts.host_days(facts.events_between(events, day, day))
     step = facts.monthly_datelist_step(month, today, day)
     store.overwrite_partitions(step, "hosts_cumulated", ["month_start"])
-    stored = store.read("hosts_cumulated", facts.HOSTS_CUMULATED)
-    return stored.withColumn("__m", F.col("month_start")).where(_month_range(start, day)).drop("__m")
+    stored = _months(store, "hosts_cumulated", "month_start", facts.HOSTS_CUMULATED, start, day)
+    until = F.filter("host_activity_datelist", lambda d: d <= F.lit(day))
+    return stored.withColumn("host_activity_datelist", until).where(F.size("host_activity_datelist") > 0)
 
 
 def host_daily_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,13 +69,14 @@ def host_activity_reduced_load(spark: SparkSession, source_dir: str, as_of: str
 
     A small progress table records, per month, the latest day applied, so
     days can arrive in any order and arrays still cover every applied day.
-    With `seed`, the fact as of the day before is first rebuilt from events.
+    Where nothing is stored for the months through `as_of`, `seed` builds the
+    fact as of the day before from events; stored days stay as they are.
     """
     store = _store(spark, source_dir, store)
     day = facts.as_date(as_of)
     month_start = day.replace(day=1)
     events = _events(spark, source_dir)
-    if seed:
+    if seed and _months(store, "host_activity_reduced", "month", facts.HOST_REDUCED, start, day).isEmpty():
         before = day - dt.timedelta(days=1)
         history = facts.daily_metrics(facts.events_between(events, start, before))
         store.overwrite_partitions(facts.reduced_fact_backfill(history, start, before),
@@ -85,8 +89,10 @@ def host_activity_reduced_load(spark: SparkSession, source_dir: str, as_of: str
     step = facts.reduced_fact_step(month, daily, day, max(applied, day.day))
     store.overwrite_partitions(step, "host_activity_reduced", ["month"])
     _record_progress(spark, store, day, applied)
-    stored = store.read("host_activity_reduced", facts.HOST_REDUCED)
-    return stored.withColumn("__m", F.col("month")).where(_month_range(start, day)).drop("__m")
+    stored = _months(store, "host_activity_reduced", "month", facts.HOST_REDUCED, start, day)
+    length = F.when(F.col("month") == F.lit(month_start), day.day).otherwise(31)
+    until = stored.withColumns({c: F.slice(c, F.lit(1), length) for c in ("hits_array", "unique_visitors_array")})
+    return until.where(F.exists("hits_array", lambda hits: hits > 0))
 
 
 PROGRESS = StructType([StructField("month", DateType()), StructField("through", IntegerType())])
@@ -101,16 +107,17 @@ def host_activity_reduced_backfill(spark: SparkSession, source_dir: str, as_of:
                                    start: str = START, store: TableStore | None = None) -> DataFrame:
     """The reduced monthly fact for every month through as_of, in one pass, stored by month."""
     store = _store(spark, source_dir, store)
-    reduced = facts.reduced_fact_backfill(facts.daily_metrics(_events(spark, source_dir)), start, as_of)
+    events = facts.events_between(_events(spark, source_dir), start, as_of)
+    reduced = facts.reduced_fact_backfill(facts.daily_metrics(events), start, as_of)
     store.overwrite_partitions(reduced, "host_activity_reduced", ["month"])
-    stored = store.read("host_activity_reduced", facts.HOST_REDUCED)
-    return stored.withColumn("__m", F.col("month")).where(_month_range(start, as_of)).drop("__m")
+    return _months(store, "host_activity_reduced", "month", facts.HOST_REDUCED, start, as_of)
 
 
 def host_monthly_rollup(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                         start: str = START) -> DataFrame:
     """Monthly totals, active days and peak day per host from the reduced fact."""
-    reduced = facts.reduced_fact_backfill(facts.daily_metrics(_events(spark, source_dir)), start, as_of)
+    events = facts.events_between(_events(spark, source_dir), start, as_of)
+    reduced = facts.reduced_fact_backfill(facts.daily_metrics(events), start, as_of)
     return facts.monthly_rollup(reduced)
 
 

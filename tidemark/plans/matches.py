@@ -98,8 +98,7 @@ def _summary(spark, source_dir):
 def player_match_summary(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """One row per match and player with kills, deaths and total medals, stored as a table."""
     store = _store(spark, source_dir, store)
-    store.overwrite(_summary(spark, source_dir), "player_match_summary")
-    return spark.read.parquet(store.path("player_match_summary"))
+    return store.publish(_summary(spark, source_dir), "player_match_summary")
 
 
 def top_avg_kills_player(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,9 @@ class TableStore:
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
@@ -74,8 +77,8 @@ class TableStore:
             if schema is not None:
                 df = df.select(*schema.fieldNames())
             return df
-        except AnalysisException:
-            if schema is None:
+        except AnalysisException as error:
+            if schema is None or error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return self.spark.createDataFrame([], schema)
 
@@ -96,6 +99,11 @@ class TableStore:
            .partitionBy(*partition_cols)
            .parquet(self.path(name)))
 
+    def overwrite_partition(self, df: DataFrame, name: str, column: str, value) -> None:
+        """Replace the partition column=value by `df`, also when `df` has no rows."""
+        (df.drop(column).hint("rebalance").write.mode("overwrite")
+           .parquet(f"{self.path(name)}/{column}={value}"))
+
     def upsert(self, updates: DataFrame, name: str, keys: list[str], partition_cols: list[str],
                schema: StructType) -> None:
         """Insert or replace rows by key: an incoming row wins, other rows stay.
@@ -110,6 +118,16 @@ class TableStore:
         kept = stored.join(incoming.select(*keys), keys, "left_anti")
         self.overwrite_partitions(kept.unionByName(incoming), name, partition_cols)
 
+    def publish(self, df: DataFrame, name: str) -> DataFrame:
+        """Store `df` as a new edition of table `name` and return it as stored.
+
+        Every edition has a folder of its own, so frames of earlier ones stay
+        readable; the last in name order is the current one.
+        """
+        path = f"{self.path(name)}/edition={time.time_ns()}"
+        df.hint("rebalance").write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def overwrite(self, df: DataFrame, name: str) -> None:
         df.hint("rebalance").write.mode("overwrite").parquet(self.path(name))
 

@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "web_events", "devices", "ip_ranges", "purchases", "actor_films", "games",
     "game_details", "matches", "match_details", "medals_matches_players", "maps", "medals",
+    "late_web_events", "report_loads",
 )
 
 

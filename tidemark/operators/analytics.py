@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType, StringType,
@@ -90,10 +92,10 @@ TEAM_LEVELS = {
 }
 
 
-def player_grouping_sets(enriched: DataFrame) -> DataFrame:
-    """Distinct games and total points at four labeled grains in one pass."""
+def player_grouping_sets(enriched: DataFrame, levels: Iterable[str] = PLAYER_LEVELS) -> DataFrame:
+    """Distinct games and total points at the labeled grains `levels` in one pass."""
     out = labeled_grouping_sets(
-        enriched, PLAYER_LEVELS, ["season", "player_id", "team_id"],
+        enriched, {level: PLAYER_LEVELS[level] for level in levels}, ["season", "player_id", "team_id"],
         [F.count_distinct("game_id").alias("num_games"),
          F.sum("pts").cast("bigint").alias("total_pts"),
          F.min("player_name").alias("__name"), F.min("team_abbreviation").alias("__abbr")])
@@ -105,10 +107,10 @@ def player_grouping_sets(enriched: DataFrame) -> DataFrame:
         "num_games", "total_pts")
 
 
-def team_grouping_sets(outcomes: DataFrame) -> DataFrame:
-    """Games played, won, lost and points at three labeled grains in one pass."""
+def team_grouping_sets(outcomes: DataFrame, levels: Iterable[str] = TEAM_LEVELS) -> DataFrame:
+    """Games played, won, lost and points at the labeled grains `levels` in one pass."""
     out = labeled_grouping_sets(
-        outcomes, TEAM_LEVELS, ["season", "team_id"],
+        outcomes, {level: TEAM_LEVELS[level] for level in levels}, ["season", "team_id"],
         [F.count(F.lit(1)).alias("games_played"),
          F.count_if(F.col("outcome") == "won").alias("games_won"),
          F.count_if(F.col("outcome") == "lost").alias("games_lost"),
@@ -120,11 +122,6 @@ def team_grouping_sets(outcomes: DataFrame) -> DataFrame:
         "games_played", "games_won", "games_lost", "total_pts")
 
 
-def top_at_level(levels: DataFrame, level: str, order: list[Column], cols: list[str]) -> DataFrame:
-    """Best row of one labeled grain under a total order."""
-    return top_k(levels.where(F.col("aggregation_level") == level), order, 1).select(*cols)
-
-
 def best_rolling_window(outcomes: DataFrame, n: int = 90, min_rows: int | None = None) -> DataFrame:
     """Stretch of `n` consecutive team games with the most wins.
 
@@ -273,3 +270,25 @@ def state_changes(prev: DataFrame, activity: DataFrame, season: int,
         (F.lit(season) - last).cast("int").alias("years_since_last_season"),
         _status(F.col("p_active"), active, ~known, labels).alias("season_active_status"),
         seasons.cast("array<int>").alias("seasons_active"))
+
+
+def teammate_pairs(details: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per team and pair of players: games played together, wins, losses and their points.
+
+    `details` has one row per player, team and game; a comment gives the
+    reason why the player did not play. `outcomes` has one row per team and
+    game. Pairs are formed within one team's roster of one game only.
+    """
+    played = details.where(F.col("comment").isNull()).select(
+        "game_id", "team_id", "player_id", F.coalesce("pts", F.lit(0)).alias("pts"))
+    a = played.withColumnsRenamed({"player_id": "player_a", "pts": "pts_a"})
+    b = played.withColumnsRenamed({"player_id": "player_b", "pts": "pts_b"})
+    together = (a.join(b, ["game_id", "team_id"]).where("player_a < player_b")
+                .join(outcomes.select("game_id", "team_id", "outcome"), ["game_id", "team_id"]))
+    pairs = together.groupBy("team_id", "player_a", "player_b").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if(F.col("outcome") == "won").alias("wins"),
+        F.count_if(F.col("outcome") == "lost").alias("losses"),
+        F.sum(F.col("pts_a") + F.col("pts_b")).cast("bigint").alias("points"))
+    decided = F.col("wins") + F.col("losses")
+    return pairs.select("team_id", "player_a", "player_b", "games", "wins", "losses",
+                        F.when(decided > 0, F.col("wins") / decided).alias("win_share"), "points")

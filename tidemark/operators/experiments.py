@@ -21,13 +21,17 @@ def assign_cells(units: DataFrame, experiments: list[str], key: str = "user_id")
                           F.when(number % 2 == 1, F.lit(TREATMENT)).otherwise(F.lit(CONTROL)).alias("cell"))
 
 
-def _over_cells(c: Column) -> Column:
-    """`c` evaluated over all cell rows (a handful of rows, one per cell)."""
-    return c.over(Window.partitionBy(F.lit(1)))
+def _pick(value: Column, cell: str, *by: str) -> Column:
+    """`value` of one cell on every row of its experiment (a handful of rows, one per cell)."""
+    return F.max(F.when(F.col("cell") == cell, value)).over(Window.partitionBy(*by))
 
 
-def _pick(value: Column, cell: str) -> Column:
-    return _over_cells(F.max(F.when(F.col("cell") == cell, value)))
+def _welch(mean: str, variance: str, *by: str) -> Column:
+    """Welch's t of treatment minus control; NULL without a spread in either cell."""
+    (mt, vt, nt), (mc, vc, nc) = ([_pick(F.col(c), cell, *by) for c in (mean, variance, "units")]
+                                  for cell in (TREATMENT, CONTROL))
+    se = F.sqrt(vt / nt + vc / nc)
+    return F.when(se > 0, (mt - mc) / se)
 
 
 def welch_by_cell(per_unit: DataFrame, metric: str, extra: list[str]) -> DataFrame:
@@ -37,12 +41,7 @@ def welch_by_cell(per_unit: DataFrame, metric: str, extra: list[str]) -> DataFra
     for m in [metric, *extra]:
         aggs += [F.sum(m).cast("bigint").alias(m), F.avg(m).alias(f"mean_{m}")]
     cells = per_unit.groupBy("cell").agg(*aggs)
-    mt, mc = _pick(F.col(f"mean_{metric}"), TREATMENT), _pick(F.col(f"mean_{metric}"), CONTROL)
-    vt, vc = _pick(F.col("__var"), TREATMENT), _pick(F.col("__var"), CONTROL)
-    nt, nc = _pick(F.col("units"), TREATMENT), _pick(F.col("units"), CONTROL)
-    se = F.sqrt(vt / nt + vc / nc)
-    z = F.when(se > 0, (mt - mc) / se)
-    out = cells.withColumn("z_stat", z).withColumn("significant", F.coalesce(F.abs("z_stat") > CRITICAL_Z,
+    out = cells.withColumn("z_stat", _welch(f"mean_{metric}", "__var")).withColumn("significant", F.coalesce(F.abs("z_stat") > CRITICAL_Z,
                                                                            F.lit(False)))
     cols = ["cell", "units"]
     for m in [metric, *extra]:
@@ -68,3 +67,19 @@ def two_proportion_by_cell(per_unit: DataFrame, flag: str, extra_sum: str) -> Da
         F.when(pc > 0, pt / pc - 1).alias("lift"),
         F.when(se > 0, (pt - pc) / se).alias("z_stat"))
     return out.withColumn("significant", F.coalesce(F.abs("z_stat") > CRITICAL_Z, F.lit(False)))
+
+
+def profit_by_cell(cells: DataFrame, profits: DataFrame) -> DataFrame:
+    """Per experiment and cell: units, buyers, their profit and the test of its mean.
+
+    `profits` has user_id and profit. Units without a row there made no profit.
+    """
+    per_unit = cells.join(profits.select("user_id", "profit"), "user_id", "left")
+    made = F.coalesce("profit", F.lit(0))
+    per_cell = per_unit.groupBy("experiment", "cell").agg(
+        F.count(F.lit(1)).alias("units"), F.count("profit").alias("buyers"),
+        F.sum(made).cast("decimal(22,2)").alias("profit"), F.var_samp(made).alias("variance"))
+    tested = (per_cell.withColumn("mean_profit", F.col("profit").cast("double") / F.col("units"))
+              .withColumn("z_stat", _welch("mean_profit", "variance", "experiment")))
+    return tested.select("experiment", "cell", "units", "buyers", "profit", "mean_profit", "z_stat",
+                         F.coalesce(F.abs("z_stat") > CRITICAL_Z, F.lit(False)).alias("significant"))

@@ -161,3 +161,69 @@ def weekly_retention(active: DataFrame) -> DataFrame:
     return counts.join(sizes, "cohort_week").select(
         "cohort_week", "week_offset", "cohort_users", "active_users",
         (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+def profit_restatements(versions: DataFrame, first_loads: DataFrame,
+                        excluded=("cancelled", "returned")) -> DataFrame:
+    """Each month's profit as first reported and as it stands now.
+
+    `first_loads` has month and first_loaded_at. A version of an order holds
+    from its updated_at until the next version, so the version that a report
+    saw is found per row, without a copy of the orders for every report. The
+    last of several equal rows is the one that counts.
+    """
+    w = Window.partitionBy("order_id").orderBy("updated_at")
+    spans = (versions.withColumn("replaced_at", F.lead("updated_at").over(w))
+             .withColumn("month", utc_month("ordered_at")).where(F.col("month").isNotNull())
+             .join(first_loads, "month", "left"))
+    booked, replaced, loaded = ~F.col("status").isin(*excluded), F.col("replaced_at"), F.col("first_loaded_at")
+    current = booked & replaced.isNull()
+    reported = booked & (F.col("updated_at") <= loaded) & (replaced.isNull() | (replaced > loaded))
+
+    def figures(prefix: str, counts: Column) -> list[Column]:
+        def total(value: Column) -> Column:
+            return F.coalesce(F.sum(F.when(counts, value)), F.lit(0)).cast(MONEY)
+        profit = total(F.col("order_total")) - total(F.col("order_cost"))
+        return [F.count_if(counts).alias(f"{prefix}orders"), total(F.col("order_total")).alias(f"{prefix}revenue"),
+                profit.cast(MONEY).alias(f"{prefix}profit")]
+
+    months = spans.groupBy("month", "first_loaded_at").agg(*figures("reported_", reported), *figures("", current))
+    seen = [F.when(loaded.isNotNull(), F.col(c)).alias(c)
+            for c in ("reported_orders", "reported_revenue", "reported_profit")]
+    change = F.when(loaded.isNotNull(), F.col("profit") - F.col("reported_profit")).cast(MONEY)
+    return months.select("month", "first_loaded_at", *seen, "orders", "revenue", "profit", change.alias("profit_change"))
+
+
+def outside_touches(events: DataFrame) -> DataFrame:
+    """user_id, touch_time and referrer of signed-in events that another site led to.
+
+    Of several at the same time the smallest referrer stands for all.
+    """
+    site = F.regexp_extract("referrer", "(?s)^.*?://([^/?#]*)", 1)
+    outside = (site != "") & ~F.lower(site).eqNullSafe(F.lower("host"))
+    return (events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull() & outside)
+            .groupBy("user_id", F.col("event_time").alias("touch_time")).agg(F.min("referrer").alias("referrer")))
+
+
+def attribute_orders(orders: DataFrame, touches: DataFrame) -> DataFrame:
+    """Every order with its buyer's latest touch at or before the time of ordering.
+
+    Orders and touches are put in order per buyer and day. Where the day has
+    no earlier touch, the last one of the days before is carried over, from
+    one row per buyer and day. A buyer with very many events is thus spread
+    over many tasks, and so are guests, who have no touches.
+    """
+    touch = F.struct("touch_time", "referrer")
+    asked = orders.select("user_id", F.col("ordered_at").alias("at"),
+                          F.struct("order_id", "user_id", "ordered_at", "order_total").alias("order"),
+                          F.when(F.col("user_id").isNull(), F.col("order_id")).alias("guest"))
+    both = (asked.unionByName(touches.select("user_id", F.col("touch_time").alias("at"), touch.alias("touch")),
+                              allowMissingColumns=True).withColumn("day", utc_date("at")))
+    same_day = F.max("touch").over(Window.partitionBy("user_id", "day", "guest").orderBy("at"))
+    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.where(F.col("user_id").isNotNull()).groupBy("user_id", "day").agg(F.max("touch").alias("last"))
+               .select("user_id", "day", F.max("last").over(before).alias("carried")))
+    found = F.coalesce("latest", "carried")
+    return (both.withColumn("latest", same_day).where(F.col("order").isNotNull())
+            .join(carried, ["user_id", "day"], "left")
+            .select("order.*", found["referrer"].alias("referrer"), found["touch_time"].alias("touch_time")))

@@ -303,3 +303,48 @@ def late_arrivals(raw: DataFrame, chunk_rows: int = 1_000_000, allowed_lateness_
         "day", "events", "late_events", (F.col("late_events") / F.col("events")).alias("late_share"),
         F.col("__q")[0].alias("p50_lateness_seconds"), F.col("__q")[1].alias("p99_lateness_seconds"),
         "max_lateness_seconds", "beyond_allowed_lateness")
+
+
+def late_event_impact(events: DataFrame, gap: str = "5 minutes") -> DataFrame:
+    """Per day of session start, what dropping the events marked `too_late` would change.
+
+    Sessions are built with and without these events. Sessions of one address
+    and host lie more than `gap` apart, so their number is bounded by time,
+    and each part that would remain is matched to its session in order.
+    """
+    keys = ["ip", "host"]
+    marked = events.withColumn("dropped", F.when(F.col("too_late"), 1))
+    whole = sessionize(marked, keys, "event_time", gap, "dropped")
+    parts = sessionize(marked.where(~F.col("too_late")), keys, "event_time", gap, "dropped")
+    both = (whole.select(*keys, "start_session", F.col("start_session").alias("session"), "n")
+            .unionByName(parts.select(*keys, "start_session"), allowMissingColumns=True))
+    # A session comes before a part that starts with it.
+    order = Window.partitionBy(*keys).orderBy("start_session", F.col("session").isNull())
+    owned = both.withColumn("owner", F.last("session", ignorenulls=True).over(order))
+    sessions = owned.groupBy(*keys, "owner").agg(
+        F.max("n").alias("dropped"), F.count_if(F.col("session").isNull()).alias("parts"))
+    changed = F.col("dropped") > 0
+    return (sessions.groupBy(utc_date("owner").alias("day"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(changed).alias("changed_sessions"),
+                 F.count_if(F.col("parts") == 0).alias("lost_sessions"),
+                 F.count_if(F.col("parts") > 1).alias("split_sessions"),
+                 F.sum("dropped").cast("bigint").alias("dropped_events"))
+            .withColumn("changed_share", F.col("changed_sessions") / F.col("sessions")))
+
+
+def merge_sessions(sessions: DataFrame, more: DataFrame) -> DataFrame:
+    """Sessions of `sessions` and `more`, those of an address and host joined where they touch.
+
+    end_session includes the allowed gap, so two sessions are one if the later
+    starts no later than the earlier ends. The result depends neither on the
+    order nor on the grouping of merges.
+    """
+    both = sessions.unionByName(more)
+    w = Window.partitionBy("ip", "host").orderBy("start_session", "end_session")
+    end_before = F.max("end_session").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("start_session") > end_before, F.lit(True)).cast("int")
+    numbered = both.withColumn("starts", starts).withColumn(
+        "number", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("ip", "host", "number").agg(
+        F.min("start_session").alias("start_session"), F.max("end_session").alias("end_session"),
+        F.sum("web_events").cast("bigint").alias("web_events")).select(*SESSION_COLUMNS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.frames import top_k
 from tidemark.operators import analytics as an
 from tidemark.operators.quality import require_unique_keys
 from tidemark.sources.raw import read_table
@@ -49,16 +50,16 @@ def player_grouping_sets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_scorer_for_team(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most points by one player for one team over all seasons."""
-    return an.top_at_level(player_grouping_sets(spark, source_dir), "player_team",
-                           [F.col("total_pts").desc(), F.col("player_id").asc(), F.col("team_id").asc()],
-                           ["player_id", "player_name", "team_id", "team_abbreviation", "total_pts"])
+    return top_k(an.player_grouping_sets(game_details_enriched(spark, source_dir), ["player_team"]),
+                 [F.col("total_pts").desc(), F.col("player_id").asc(), F.col("team_id").asc()]).select(
+        "player_id", "player_name", "team_id", "team_abbreviation", "total_pts")
 
 
 def top_scorer_in_season(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most points by one player in one season."""
-    return an.top_at_level(player_grouping_sets(spark, source_dir), "season_player",
-                           [F.col("total_pts").desc(), F.col("season").asc(), F.col("player_id").asc()],
-                           ["season", "player_id", "player_name", "total_pts"])
+    return top_k(an.player_grouping_sets(game_details_enriched(spark, source_dir), ["season_player"]),
+                 [F.col("total_pts").desc(), F.col("season").asc(), F.col("player_id").asc()]).select(
+        "season", "player_id", "player_name", "total_pts")
 
 
 def team_game_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,9 +74,9 @@ def team_grouping_sets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_winning_team(spark: SparkSession, source_dir: str) -> DataFrame:
     """Team with the most wins over all seasons."""
-    return an.top_at_level(team_grouping_sets(spark, source_dir), "team",
-                           [F.col("games_won").desc(), F.col("team_id").asc()],
-                           ["team_id", "team_abbreviation", "games_won"])
+    return top_k(an.team_grouping_sets(team_game_outcomes(spark, source_dir), ["team"]),
+                 [F.col("games_won").desc(), F.col("team_id").asc()]).select(
+        "team_id", "team_abbreviation", "games_won")
 
 
 def best_90_game_stretch(spark: SparkSession, source_dir: str, n: int = STRETCH_GAMES) -> DataFrame:
@@ -124,6 +125,12 @@ def player_state_tracking(spark: SparkSession, source_dir: str, season: int = TR
     return store.read_partition("player_state", "current_season", season, an.PLAYER_STATE)
 
 
+def teammate_pair_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every two teammates, their games together, how often the team won and their points."""
+    details = _dedup(spark, source_dir)
+    return an.teammate_pairs(details, an.team_game_outcomes(details, _games(spark, source_dir)))
+
+
 # Reference SQL (DuckDB, raw tables as views).
 
 _STAT_COLS = ("team_abbreviation", "team_city", "start_position", "comment", '"min"', "fgm", "fga",
@@ -256,3 +263,13 @@ SELECT player_id, current_season, first_active_season, last_active_season, is_ac
        years_since_last_season, season_active_status, seasons_active FROM lab"""
 
 PLAYER_STATE_TRACKING_SQL = PLAYER_STATE_BACKFILL_SQL + f" WHERE current_season = {TRACKED_SEASON}"
+
+TEAMMATE_PAIR_RESULTS_SQL = f"""WITH {_OUTCOMES_SQL},
+pl AS (SELECT game_id, team_id, player_id, coalesce(pts, 0) AS pts FROM dd WHERE comment IS NULL)
+SELECT team_id, a.player_id AS player_a, b.player_id AS player_b, count(*)::BIGINT AS games,
+       count(*) FILTER (WHERE outcome = 'won')::BIGINT AS wins, count(*) FILTER (WHERE outcome = 'lost')::BIGINT AS losses,
+       CASE WHEN count(*) FILTER (WHERE outcome IN ('won', 'lost')) > 0
+            THEN count(*) FILTER (WHERE outcome = 'won')::DOUBLE / count(*) FILTER (WHERE outcome IN ('won', 'lost'))
+       END AS win_share, sum(a.pts + b.pts)::BIGINT AS points
+FROM pl a JOIN pl b USING (game_id, team_id) JOIN tg USING (game_id, team_id)
+WHERE a.player_id < b.player_id GROUP BY team_id, a.player_id, b.player_id"""

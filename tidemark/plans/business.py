@@ -189,6 +189,24 @@ def points_expiry_experiment(spark: SparkSession, source_dir: str) -> DataFrame:
     return ex.welch_by_cell(rows, "site_visits", ["items"])
 
 
+def experiment_profit_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit per user of treatment against control, for every experiment."""
+    return ex.profit_by_cell(experiment_assignment(spark, source_dir), unit_profit(spark, source_dir))
+
+
+def profit_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each month's profit has moved since its first report, as orders changed later."""
+    loads = (_t(spark, source_dir, "report_loads").where("report = 'profit' AND loaded_at IS NOT NULL")
+             .groupBy(F.trunc("month", "month").alias("month")).agg(F.min("loaded_at").alias("first_loaded_at")))
+    return kpis.profit_restatements(_t(spark, source_dir, "purchases"), loads)
+
+
+def order_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every booked order with the outside site that last brought its buyer in."""
+    touches = kpis.outside_touches(_timed(read_events(spark, source_dir)))
+    return kpis.attribute_orders(kpis.booked_orders(_t(spark, source_dir, "purchases")), touches)
+
+
 # Reference SQL (DuckDB, raw tables as views).
 
 _ORDERS_SQL = """
@@ -317,3 +335,47 @@ zz AS (SELECT *, (pt - pc) / sqrt(p * (1 - p) * (1.0 / nt + 1.0 / nc)) AS z_stat
 SELECT agg.cell, agg.units, agg.converters, agg.converters::DOUBLE / agg.units AS conversion_rate, agg.packages,
        pt / pc - 1 AS lift, z_stat, coalesce(abs(z_stat) > 1.96, false) AS significant
 FROM agg, zz"""
+
+EXPERIMENT_PROFIT_IMPACT_SQL = f"""WITH up AS ({UNIT_PROFIT_SQL}), cells AS ({EXPERIMENT_ASSIGNMENT_SQL}),
+agg AS (SELECT experiment, cell, count(*)::BIGINT AS units, count(profit)::BIGINT AS buyers,
+               coalesce(sum(profit), 0)::DECIMAL(22,2) AS profit, var_samp(coalesce(profit, 0)::DOUBLE) AS v
+        FROM cells LEFT JOIN up USING (user_id) GROUP BY experiment, cell),
+z AS (SELECT t.experiment, (t.profit::DOUBLE / t.units - c.profit::DOUBLE / c.units)
+                           / nullif(sqrt(t.v / t.units + c.v / c.units), 0) AS z_stat
+      FROM agg t JOIN agg c USING (experiment) WHERE t.cell = 'treatment' AND c.cell = 'control')
+SELECT experiment, cell, units, buyers, profit, profit::DOUBLE / units AS mean_profit, z_stat,
+       coalesce(abs(z_stat) > 1.96, false) AS significant
+FROM agg LEFT JOIN z USING (experiment)"""
+
+PROFIT_RESTATEMENTS_SQL = """
+WITH m AS (SELECT DISTINCT date_trunc('month', ordered_at AT TIME ZONE 'UTC')::DATE AS month FROM purchases
+           WHERE ordered_at IS NOT NULL),
+l AS (SELECT date_trunc('month', month)::DATE AS month, min(loaded_at) AS first_loaded_at
+      FROM report_loads WHERE report = 'profit' GROUP BY 1),
+p AS (SELECT m.month, first_loaded_at FROM m LEFT JOIN l USING (month)),
+v AS (SELECT p.month, 'then' AS state, q.*,
+             row_number() OVER (PARTITION BY p.month, order_id ORDER BY updated_at DESC) AS rn
+      FROM p JOIN purchases q ON q.updated_at <= p.first_loaded_at
+      UNION ALL
+      SELECT p.month, 'now', q.*, row_number() OVER (PARTITION BY p.month, order_id ORDER BY updated_at DESC)
+      FROM p, purchases q),
+f AS (SELECT month, state, count(*)::BIGINT AS orders, sum(order_total) AS revenue,
+             sum(order_total) - coalesce(sum(order_cost), 0) AS profit
+      FROM v WHERE rn = 1 AND status NOT IN ('cancelled', 'returned')
+               AND date_trunc('month', ordered_at AT TIME ZONE 'UTC')::DATE = month GROUP BY month, state)
+SELECT p.month, first_loaded_at,
+       CASE WHEN first_loaded_at IS NOT NULL THEN coalesce(r.orders, 0) END AS reported_orders,
+       CASE WHEN first_loaded_at IS NOT NULL THEN coalesce(r.revenue, 0) END AS reported_revenue,
+       CASE WHEN first_loaded_at IS NOT NULL THEN coalesce(r.profit, 0) END AS reported_profit,
+       coalesce(c.orders, 0) AS orders, coalesce(c.revenue, 0) AS revenue, coalesce(c.profit, 0) AS profit,
+       CASE WHEN first_loaded_at IS NOT NULL THEN coalesce(c.profit, 0) - coalesce(r.profit, 0) END AS profit_change
+FROM p LEFT JOIN f r ON r.month = p.month AND r.state = 'then' LEFT JOIN f c ON c.month = p.month AND c.state = 'now'"""
+
+ORDER_ATTRIBUTION_SQL = f"""WITH {_ORDERS_SQL},
+e AS (SELECT user_id, TRY_CAST(event_time AS TIMESTAMP) AS t, referrer, host,
+             regexp_extract(substr(referrer, strpos(referrer, '://') + 3), '^[^/?#]*') AS site
+      FROM web_events WHERE user_id IS NOT NULL AND contains(referrer, '://')),
+tc AS (SELECT user_id, t, min(referrer) AS referrer FROM e
+       WHERE t IS NOT NULL AND site <> '' AND lower(site) IS DISTINCT FROM lower(host) GROUP BY user_id, t)
+SELECT order_id, bk.user_id, ordered_at, order_total, tc.referrer, tc.t AS touch_time
+FROM bk ASOF LEFT JOIN tc ON bk.user_id = tc.user_id AND bk.ordered_at AT TIME ZONE 'UTC' >= tc.t"""

@@ -55,14 +55,15 @@ def _joined(spark, source_dir):
 
 
 def match_bucketed_join(spark: SparkSession, source_dir: str, store: TableStore | None = None,
-                        buckets: int = BUCKETS) -> DataFrame:
+                        buckets: int = BUCKETS, files_per_bucket: int = 1) -> DataFrame:
     """The match job: broadcast lookups, three bucketed tables, shuffle-free joins.
 
     Automatic broadcast is off for the job so only the proven-small lookups
     are broadcast. The enriched matches, the player details and the named
     medals are written bucketed and sorted by match_id; joining them (the
     second join also on the gamertag) then needs no exchange. The result is
-    stored as a table and returned read back.
+    stored as a table and returned read back. Each bucket is written by
+    `files_per_bucket` tasks.
     """
     store = _store(spark, source_dir, store)
     names = {t: store.catalog_name(t) for t in ("matches_bucketed", "match_details_bucketed",
@@ -72,11 +73,11 @@ def match_bucketed_join(spark: SparkSession, source_dir: str, store: TableStore
                 "spark.sql.requireAllClusterKeysForCoPartition": "false"}
     with session_settings(spark, settings):
         write_bucketed(_enriched(spark, source_dir), names["matches_bucketed"], "match_id", buckets,
-                       store.path("matches_bucketed"))
+                       store.path("matches_bucketed"), files_per_bucket)
         write_bucketed(_t(spark, source_dir, "match_details"), names["match_details_bucketed"], "match_id",
-                       buckets, store.path("match_details_bucketed"))
+                       buckets, store.path("match_details_bucketed"), files_per_bucket)
         write_bucketed(_named(spark, source_dir), names["medals_bucketed"], "match_id", buckets,
-                       store.path("medals_bucketed"))
+                       store.path("medals_bucketed"), files_per_bucket)
         joined = bucketed_join_plan(spark, store)
         joined.write.mode("overwrite").option("path", store.path("match_player_medals")).saveAsTable(
             names["match_player_medals"])
@@ -138,13 +139,15 @@ def match_layout_sizes(spark: SparkSession, source_dir: str, store: TableStore |
 
     Sorting similar values together lets Parquet's dictionary and run-length
     encodings work, so the same rows can take noticeably different space.
+    Tasks hold ranges of all sort columns, so that a popular playlist or map
+    is spread over several of them.
     """
     store = _store(spark, source_dir, store)
-    summary = _summary(spark, source_dir)
+    summary = player_match_summary(spark, source_dir, store)
     reports = []
     for name, cols in LAYOUTS.items():
         path = store.path(f"match_layouts/{name}")
-        (summary.repartition(partitions, cols[0]).sortWithinPartitions(*cols)
+        (summary.repartitionByRange(partitions, *cols).sortWithinPartitions(*cols)
          .write.mode("overwrite").parquet(path))
         reports.append(file_stats(spark, path).select(
             F.lit(name).alias("layout"), F.lit(cols[0]).alias("partitioned_by"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_TABLES = (
     "web_events", "devices", "ip_ranges", "purchases", "actor_films", "games",
     "game_details", "matches", "match_details", "medals_matches_players", "maps", "medals",
+    "late_web_events", "report_loads",
 )
 
 

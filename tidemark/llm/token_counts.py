@@ -51,8 +51,6 @@ class PieceTrie(dict):
         self.endings: dict[str, float | None] = {piece[i:]: None for piece in scores for i in range(len(piece))}
         self.endings.update(scores)
         self.unknown = min(scores.values(), default=0.0) - 10
-        self.clear()
-
         self.forget()
 
     def forget(self) -> None:

@@ -53,14 +53,6 @@ def ipv4_number(c) -> Column:
     return F.when(valid, number)
 
 
-def null_safe_equal_all(pairs: list[tuple[Column, Column]]) -> Column:
-    cond = None
-    for left, right in pairs:
-        term = left.eqNullSafe(right)
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def typed_empty_array(element_type: str) -> Column:
     return F.array().cast(f"array<{element_type}>")
 

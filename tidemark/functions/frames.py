@@ -7,25 +7,29 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest table that lookup() ships whole to every task.
+LOOKUP_ROWS = 1_000_000
+LOOKUP_BYTES = 128 << 20
 
 
-def bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when `df` has at most `max_rows` rows.
+def is_small(df: DataFrame, max_rows: int = LOOKUP_ROWS, max_bytes: int = LOOKUP_BYTES) -> bool:
+    """True when `df` has at most `max_rows` rows and `max_bytes` bytes, written as text.
 
-    Counts at most max_rows + 1 rows, so the check stays cheap on a big table.
+    Reads at most max_rows + 1 rows, so the check stays cheap on a big table.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    size = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0)).alias("bytes")).first()
+    return size["rows"] <= max_rows and size["bytes"] <= max_bytes
 
 
-def lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup side for broadcast only when its size is proven small.
+def lookup(table: DataFrame) -> DataFrame:
+    """A lookup table as stored, marked for broadcast if its measured size allows it.
 
-    Above the bound the side is returned as is and Spark plans a shuffle
-    join (or adaptive execution converts it once sizes are known).
+    A larger one is left to Spark, which then joins by shuffling and splits
+    skewed keys at run time. The result is the same.
     """
-    return F.broadcast(df) if bounded(df, max_rows) else df
+    return F.broadcast(table) if is_small(table) else table
 
 
 def full_join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType
 
 from tidemark.functions.columns import parse_utc_text, typed_empty_array, utc_date
-from tidemark.functions.frames import full_join_null_safe, lookup
+from tidemark.functions.frames import full_join_null_safe
 
 USER_DEVICES = StructType([
     StructField("user_id", StringType()),
@@ -66,10 +66,9 @@ def daily_activity(events: DataFrame, devices: DataFrame) -> DataFrame:
     """Distinct (user_id text, browser_type, day) of signed-in events on known devices.
 
     Every browser type listed for a device counts, a NULL type as its own
-    value. The device lookup is broadcast when its size is proven small; the
-    single distinct after the join is combined map-side.
+    value. The single distinct after the join is combined map-side.
     """
-    dev = lookup(devices.select("device_id", "browser_type").distinct())
+    dev = devices.select("device_id", "browser_type").distinct()
     ev = with_event_day(events.select("user_id", "device_id", "event_time")
                         .where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull()))
     joined = ev.join(dev, "device_id", "inner")
@@ -269,8 +268,8 @@ def approx_daily_visitors(events: DataFrame, log_entries: int = 14) -> DataFrame
 
 def crawler_share(events: DataFrame, devices: DataFrame, suffix: str = "bot") -> DataFrame:
     """Per host and day, hits and the share from devices whose browser ends in `suffix`."""
-    crawlers = lookup(devices.where(F.lower("browser_type").endswith(suffix))
-                      .select("device_id").distinct().withColumn("is_bot", F.lit(True)))
+    crawlers = (devices.where(F.lower("browser_type").endswith(suffix))
+                .select("device_id").distinct().withColumn("is_bot", F.lit(True)))
     ev = with_event_day(events.select("host", "device_id", "event_time"))
     j = ev.join(crawlers, "device_id", "left")
     out = j.groupBy("host", "day").agg(F.count(F.lit(1)).alias("hits"),

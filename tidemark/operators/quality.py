@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.frames import lookup
-
 
 class CheckFailed(RuntimeError):
     """A data-quality check found rows that must not be published."""
@@ -87,12 +85,11 @@ def orphan_report(child: DataFrame, child_name: str, ref: str, parent: DataFrame
     """One row: child rows, NULL references, and references to no parent row.
 
     Child references are counted per value before the join, so the join
-    sees each value once; the parent's distinct keys are broadcast when
-    their size is proven small.
+    sees each value once.
     """
     refs = child.groupBy(F.col(ref).alias("__ref")).agg(F.count(F.lit(1)).alias("__n"))
-    keys = lookup(parent.select(F.col(parent_key).alias("__ref")).where(F.col("__ref").isNotNull())
-                  .distinct().withColumn("__found", F.lit(True)))
+    keys = (parent.select(F.col(parent_key).alias("__ref")).where(F.col("__ref").isNotNull())
+            .distinct().withColumn("__found", F.lit(True)))
     j = refs.join(keys, "__ref", "left")
     orphan = F.col("__ref").isNotNull() & F.col("__found").isNull()
     totals = j.agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidemark.functions.columns import ipv4_number, parse_utc_text, utc_date
-from tidemark.functions.frames import lookup
+from tidemark.functions.frames import is_small
 
 # Declared schema of the raw web events (never inferred from files).
 RAW_EVENT_SCHEMA = StructType([
@@ -228,9 +228,9 @@ def disjoint_ranges(ranges: DataFrame, block_bits: int = 16) -> DataFrame:
         valid.select((F.col("ip_to") + 1).alias("lo"))).distinct()
     pieces = cuts.select("lo", (F.lead("lo").over(Window.orderBy("lo")) - 1).alias("hi")).where(
         F.col("hi").isNotNull())
-    blocks = lookup(ip_range_blocks(valid, block_bits).select(
+    blocks = ip_range_blocks(valid, block_bits).select(
         F.col("__block").alias("__rb"), F.col("ip_from").alias("__from"), F.col("ip_to").alias("__to"),
-        F.struct(*GEO_COLUMNS).alias("__geo")))
+        F.struct(*GEO_COLUMNS).alias("__geo"))
     starts = pieces.withColumn("__sb", F.shiftright("lo", block_bits))
     cover = starts.join(blocks, (F.col("__sb") == F.col("__rb"))
                         & F.col("lo").between(F.col("__from"), F.col("__to")), "inner")
@@ -252,12 +252,14 @@ def geo_enrich(events: DataFrame, ranges: DataFrame, block_bits: int = 16) -> Da
     An equi-join on the address block plus a range predicate replaces a
     nested-loop range join; IPv6, malformed or unmatched addresses get NULLs.
     When ranges overlap they are made disjoint first, so every event gets
-    exactly one row. Works on streaming and batch events alike (a
-    stream-static join).
+    exactly one row. The blocks are broadcast if the table of ranges is small.
+    Works on streaming and batch events alike (a stream-static join).
     """
     valid = ranges.where(F.col("ip_from") <= F.col("ip_to"))
     source = disjoint_ranges(valid, block_bits) if has_overlaps(valid) else valid
-    blocks = lookup(ip_range_blocks(source, block_bits))
+    blocks = ip_range_blocks(source, block_bits)
+    if is_small(valid):
+        blocks = F.broadcast(blocks)
     num = ipv4_number("ip")
     ev = events.withColumn("__num", num).withColumn("__block", F.shiftright("__num", block_bits))
     cond = ((ev["__block"] == blocks["__block"])
@@ -286,7 +288,7 @@ def late_arrivals(raw: DataFrame, chunk_rows: int = 1_000_000, allowed_lateness_
     chunks = ev.groupBy("__mtime", "__file", "__chunk").agg(F.max("ts").alias("__chunk_max"))
     w_chunks = Window.orderBy("__mtime", "__file", "__chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select("__file", "__chunk", F.max("__chunk_max").over(w_chunks).alias("__before"))
-    j = ev.join(lookup(chunks), ["__file", "__chunk"], "left")
+    j = ev.join(chunks, ["__file", "__chunk"], "left")
     prior = F.greatest("__local_prev", "__before")
     late_s = (F.unix_micros(prior) - F.unix_micros("ts")) / 1e6
     j = j.where(F.col("ts").isNotNull()).withColumn(

@@ -20,33 +20,9 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
-# Most partitions one scan split is spread into.
-SPREAD_FACTOR = 32
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over more cores when a scan yields fewer splits than cores.
-
-    A file written as one large row group is read by one task; row-level
-    work on it (text parsing, address lookups) would then use one core.
-    Large inputs already have many splits and are returned unchanged, so
-    this adds no shuffle at scale; a small input on a big cluster is spread
-    into at most SPREAD_FACTOR partitions per split.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) keep the scan as is.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(min(cores, splits * SPREAD_FACTOR))
-
-
-def read_events(spark: SparkSession, source_dir: str, name: str = "web_events") -> DataFrame:
-    """Raw events, spread over all cores when the files are few and large."""
-    return spread(read_table(spark, source_dir, name))
+def read_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw web events."""
+    return read_table(spark, source_dir, "web_events")
 
 
 def stream_glob(source_dir: str, name: str) -> str:

@@ -6,9 +6,9 @@ The store keeps that promise with dynamic partition overwrite, so a rerun
 of a period rewrites only that period and is idempotent.
 
 The root comes from the caller, else from the session's shared checkpoint
-folder (``spark.checkpoint.dir``), else from the warehouse folder. Tables
-of different input datasets live apart, under a tag derived from the input
-path, so two datasets never mix their state.
+folder (``spark.checkpoint.dir``). Tables of different input datasets live
+apart, under a tag derived from the input path, so two datasets never mix
+their state.
 """
 
 from __future__ import annotations
@@ -24,12 +24,16 @@ from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Shared folder for state: the checkpoint folder, else the warehouse."""
+    """The session's checkpoint folder, which all machines share.
+
+    Raises ValueError where none is set: a folder of one machine would lose
+    the stored tables with that machine.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
@@ -131,12 +135,6 @@ class TableStore:
     def overwrite(self, df: DataFrame, name: str) -> None:
         df.hint("rebalance").write.mode("overwrite").parquet(self.path(name))
 
-    def append(self, df: DataFrame, name: str, partition_cols: list[str] | None = None) -> None:
-        writer = df.write.mode("append")
-        if partition_cols:
-            writer = writer.partitionBy(*partition_cols)
-        writer.parquet(self.path(name))
-
     def catalog_name(self, name: str) -> str:
         """Catalog table name for tables that need catalog metadata (buckets)."""
         return f"tidemark_{self.tag}_{name}"

@@ -27,12 +27,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sort the documents so that sources alternate by their target weights."""
-    return mixing.mix(docs)
+    return mixing.mix(docs, keep_places=True)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences."""
-    return packing.packed_documents(docs)
+    """Tokenize the documents and pack them into sequences, numbered in the order of the mix."""
+    return packing.packed_documents(docs, mixed=True)
 
 
 STAGES = [

@@ -93,6 +93,17 @@ def test_packing(spark, tokenizer):
     assert packing.packed_documents(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_sequences_follow_the_mix(spark):
+    """Long documents stand last in the mix, so their sequences come last."""
+    texts = ["w " * n for n in range(300, 500, 5)]
+    docs = docs_of(spark, texts).selectExpr("*", "doc_id div 4 AS mix_slot", "doc_id AS mix_place")
+    got = packing.packed_documents(docs, size=512, mixed=True).collect()
+    firsts = [r.doc_id for r in sorted(got, key=lambda r: r.sequence_id) if r.offset == 0]
+    assert firsts == list(range(len(texts)))
+    assert {r.sequence_id for r in got} == set(range(len(texts)))
+    assert packing.packed_documents(docs.limit(0), mixed=True).count() == 0
+
+
 def test_best_fit_is_best_fit():
     """The same number of sequences as placing pieces one by one."""
     rng = random.Random(4)

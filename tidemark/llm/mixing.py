@@ -103,14 +103,18 @@ def schedule(docs: DataFrame, weights: Mapping[str, float] | None = None,
             .select("doc_id", "source", "block", turn.alias("slot"), F.col("idx").alias("place")))
 
 
-def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = BLOCK_CHARS,
+        keep_places: bool = False) -> DataFrame:
     """All rows of `docs`, sorted into the mix that schedule() describes.
 
-    doc_id has to be unique.
+    With `keep_places`, mix_slot and mix_place are added, by which later steps
+    can follow the order. doc_id has to be unique.
     """
     places = stored(schedule(docs, weights, block_chars).select(F.col("doc_id").alias("id"), "slot", "place"))
     rows = docs.select(F.struct(*docs.columns).alias("row"))
-    return (rows.join(places, F.expr("row.doc_id <=> id"), "left").orderBy("slot", "place").select("row.*"))
+    added = [F.col(name).alias(f"mix_{name}") for name in ("slot", "place") if keep_places]
+    return (rows.join(places, F.expr("row.doc_id <=> id"), "left").orderBy("slot", "place")
+            .select("row.*", *added))
 
 
 def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:

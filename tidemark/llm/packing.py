@@ -7,7 +7,7 @@ import re
 import struct
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -78,27 +78,31 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end_id: int = 0) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end_id: int = 0,
+                     keep: Sequence[str] = ()) -> DataFrame:
     """Documents as runs of at most `size` token ids, each document ended by `end_id`.
 
-    Returns doc_id, piece (from 0), start, length and ids_crc32 per piece.
+    Returns doc_id, piece (from 0), start, length and ids_crc32 per piece, and
+    the bigint columns `keep` of its document.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = WordIds(tokenizer), pack_ids([end_id])
         for batch in filter(len, batches):
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            kept = [batch.column(name).to_pylist() for name in keep]
+            for doc_id, text, *others in zip(batch.column("doc_id").to_pylist(), batch.column("text"), *kept):
                 ids = words.of_text(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[at:at + 4 * size]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), *others))
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.int64()] * len(keep))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                             ["doc_id", "piece", "start", "length", "ids_crc32"])
+                                             ["doc_id", "piece", "start", "length", "ids_crc32", *keep])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
+    return docs.select(F.col("doc_id").cast("bigint"), "text", *keep).mapInArrow(
+        cut, ", ".join(["doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint",
+                        *(f"{name} bigint" for name in keep)]))
 
 
 def best_fit(counts: Mapping[int, int], size: int = SEQUENCE) -> list[tuple[int, int, int, int, int]]:
@@ -161,18 +165,40 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
     return ranked.mapInArrow(place, f"{kinds}, sequence_id bigint, offset bigint")
 
 
-def packed_documents(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE) -> DataFrame:
+def number_by_mix(packed: DataFrame) -> DataFrame:
+    """Numbers the sequences in the order in which their longest pieces stand in the mix.
+
+    `packed` is the result of pack() for pieces with mix_slot and mix_place. Best fit
+    puts the longest piece of a sequence first. Sequences are numbered over
+    stretches of slots, so that no task orders all of them.
+    """
+    packed = stored(packed)
+    firsts = packed.where("offset = 0").select(F.col("sequence_id").alias("filled"), "mix_slot", "mix_place", "piece")
+    count, last = firsts.agg(F.count("*"), F.max("mix_slot")).first()
+    stretch = F.floor(F.col("mix_slot") / ((last or 0) + 1) * max(1, count // CHUNK))
+    numbers = ordered_index(firsts, [], ["mix_slot", "mix_place", "piece"], stretch).select(
+        "filled", (F.col("idx") - 1).alias("number"))
+    return (packed.join(numbers, F.col("sequence_id") == F.col("filled"))
+            .withColumn("sequence_id", F.col("number")).drop("filled", "number", "mix_slot", "mix_place"))
+
+
+def packed_documents(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE,
+                     mixed: bool = False) -> DataFrame:
     """Packs `docs` (doc_id, text) into as few sequences of `size` ids as best fit finds.
 
     `tokenizer` is the path of a tokenizer file; by default word_bpe_49k.json
     in the folder that the environment variable TOKENIZER_DIR names. Only
     documents longer than a sequence are cut. Returns one row per piece:
     doc_id, piece, start, length, ids_crc32, sequence_id and offset; pieces of
-    a sequence follow each other without gaps. A NULL or empty text is a piece
+    a sequence follow each other without gaps. With `mixed`, `docs` also has
+    the mix_slot and mix_place of mixing.mix(), and the sequences are numbered
+    in that order; else their numbers follow falling length. A NULL or empty text is a piece
     of its end id alone. Repeated rows are packed as often as they occur. An
     empty table gives an empty result.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    if mixed:
+        return number_by_mix(pack(stored(tokenized_pieces(docs, path, size, keep=("mix_slot", "mix_place"))), size))
     return pack(stored(tokenized_pieces(docs, path, size)), size)
 
 

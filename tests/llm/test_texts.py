@@ -55,6 +55,13 @@ def test_boilerplate_lines(spark):
     assert line_dedup.drop_boilerplate_lines(docs.limit(0)).count() == 0
 
 
+def test_line_on_some_pages_of_a_site(spark):
+    """A line on 8.5 percent of the pages is cut, one on 4 percent is not."""
+    texts = [f"page {i} of the site\n{i} ends here" + "\nmenu" * (i < 17) + "\nrare" * (i >= 192) for i in range(200)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate_lines(docs_of(spark, texts)).collect()}
+    assert [got[i] for i in range(200)] == [t.replace("\nmenu", "") for t in texts]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     from tokenizers import Tokenizer

@@ -9,7 +9,7 @@ from tidemark.llm.workspace import stored
 from tidemark.sources.raw import read_table
 
 
-def boilerplate_lines(docs: DataFrame, max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, max_ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
     """Per site, digests of the lines on more than `max_ratio` of its pages.
 
     A site is a value of `source`. Pages with equal text count once, in a
@@ -30,7 +30,7 @@ def boilerplate_lines(docs: DataFrame, max_ratio: float = 0.1, min_pages: int =
             .groupBy("source").agg(F.collect_list("line").alias("lines")))
 
 
-def drop_boilerplate_lines(docs: DataFrame, max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate_lines(docs: DataFrame, max_ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
     """`docs` with the boilerplate lines of its site cut from every text.
 
     All columns but `text` stay as they are, and so does every row: a text of

@@ -62,6 +62,16 @@ def test_line_on_some_pages_of_a_site(spark):
     assert [got[i] for i in range(200)] == [t.replace("\nmenu", "") for t in texts]
 
 
+def test_near_copies_keep_their_lines(spark):
+    """A sixth of the pages are one document with another line added to each."""
+    rng = random.Random(8)
+    shared = "\n".join(prose(rng, 12) for _ in range(12))
+    texts = [f"{shared}\nread by {i}" if i < 50 else "\n".join(prose(rng, 12) for _ in range(4)) + "\nmenu" * (i < 90)
+             for i in range(300)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate_lines(docs_of(spark, texts)).collect()}
+    assert [got[i] for i in range(300)] == [t.replace("\nmenu", "") for t in texts]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     from tokenizers import Tokenizer

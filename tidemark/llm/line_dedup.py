@@ -9,24 +9,57 @@ from tidemark.llm.workspace import stored
 from tidemark.sources.raw import read_table
 
 
+# Samples of a page's lines by which near copies are found.
+SAMPLES = 7
+
+
+def page_weights(docs: DataFrame) -> DataFrame:
+    """source, page (MD5 of the text) and weight of every distinct text.
+
+    Pages that share most of their text share one weight of about 1. Each of
+    SAMPLES hash functions picks a line of the page, long lines more often:
+    two pages get the same pick with the share of text that they have in
+    common as probability. The weight is 1 divided by the median number of
+    pages with the same pick.
+    """
+    chance = "(pmod(xxhash64(line, i), 4503599627370496L) + 0.5D) / 4503599627370496D"
+    picks = (f"transform(sequence(1, {SAMPLES}), i -> array_min(transform(lines, "
+             f"line -> struct(-ln({chance}) / length(line) AS turn, xxhash64(line) AS pick))).pick)")
+    pages = stored(docs.select("source", F.md5("text").alias("page"), F.expr(
+        "filter(array_distinct(split(text, '\n')), line -> trim(line) <> '')").alias("lines"))
+        .select("source", "page", F.expr(picks).alias("picks")).distinct())
+    picked = pages.select("source", "page", F.posexplode("picks").alias("i", "pick"))
+    shared = stored(picked.groupBy("source", "i", "pick").agg(F.count("*").alias("n")).where("n > 1"))
+    return (picked.join(shared, ["source", "i", "pick"], "left").groupBy("source", "page")
+            .agg(F.sort_array(F.collect_list(F.coalesce("n", F.lit(1)))).alias("n"))
+            .select("source", "page", (1 / F.col("n")[SAMPLES // 2]).alias("weight")))
+
+
 def boilerplate_lines(docs: DataFrame, max_ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
     """Per site, digests of the lines on more than `max_ratio` of its pages.
 
-    A site is a value of `source`. Pages with equal text count once, in a
-    line's pages as in the site's total: copies of a page say nothing about
-    which of its lines are boilerplate. A line also has to be on at least
-    `min_pages` pages, since on a small site any line has a high ratio.
+    A site is a value of `source`. Pages that are equal or share most of their
+    text count once, in a line's pages as in the site's total: copies of a
+    page say nothing about which of its lines are boilerplate. A line also has
+    to be on at least `min_pages` pages, since on a small site any line has a
+    high ratio.
 
     Returns source and lines (array of MD5 digests). A site has at most as
     many as its pages have lines on average, divided by `max_ratio`.
     """
-    pages = docs.where("source IS NOT NULL AND text IS NOT NULL").select(
-        "source", F.md5("text").alias("page"), F.expr("array_distinct(split(text, '\n'))").alias("lines"))
-    lines = (pages.select("source", "page", F.explode("lines").alias("line")).where("trim(line) <> ''")
-             .select("source", "page", F.md5("line").alias("line")).distinct())
-    totals = pages.select("source", "page").distinct().groupBy("source").agg(F.count("*").alias("total"))
-    return (lines.groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-            .join(totals, "source").where(F.col("n") > max_ratio * F.col("total"))
+    docs = docs.where("source IS NOT NULL AND text IS NOT NULL").select("source", "text")
+    weights = stored(page_weights(docs))
+    totals = stored(weights.groupBy("source").agg(F.sum("weight").alias("total")))
+    lines = (docs.select("source", F.md5("text").alias("page"), F.explode(F.split("text", "\n")).alias("line"))
+             .where("trim(line) <> ''").select("source", "page", F.md5("line").alias("line")))
+
+    # No line has more weight than pages, so only those on enough pages are weighed.
+    often = stored(lines.distinct().groupBy("source", "line").agg(F.count("*").alias("n"))
+                   .where(F.col("n") >= min_pages).join(totals, "source")
+                   .where(F.col("n") > max_ratio * F.col("total")).select("source", "line", "total"))
+    return (lines.join(often, ["source", "line"]).distinct().join(weights, ["source", "page"])
+            .groupBy("source", "line", "total").agg(F.sum("weight").alias("n"))
+            .where((F.col("n") >= min_pages) & (F.col("n") > max_ratio * F.col("total")))
             .groupBy("source").agg(F.collect_list("line").alias("lines")))
 
 

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import math
 from collections import Counter
 
 import pytest
@@ -99,13 +100,35 @@ def test_chat_round_trip(spark):
 
 
 @pytest.mark.parametrize("weights", [[1, 1, 1], [0.5, 0.3, 0.2], [5, 1], [1], [3, 3, 3, 90, 0.01]])
-def test_slots_stay_within_a_block_of_their_share(weights):
-    shares = mixing.slot_shares(weights, 997)
-    slots = mixing.fair_slots(shares)
-    assert sum(shares) == 997 and sorted(s for own in slots for s in own) == list(range(997))
-    for share, own in zip(shares, slots):
-        for block, slot in enumerate(own):
-            assert abs(block - slot * share / 997) < 1 and abs(block + 1 - (slot + 1) * share / 997) < 1
+def test_merged_streams_stay_near_their_share(weights):
+    """Over 30,000 slots, each taken once and none more than a block off."""
+    steps = mixing.merge_steps({str(i): w for i, w in enumerate(weights)})
+    taken = []
+    for i, weight in enumerate(weights):
+        share = weight / sum(weights)
+        for block in range(int(30_000 * share)):
+            slot = block
+            for first, stretch in steps[str(i)]:
+                turn = (slot + 0.5) * stretch
+                slot = math.ceil(turn) - 1 if first else math.floor(turn)
+            taken.append(slot)
+            assert abs(block - slot * share) <= 1.5 and abs(block + 1 - (slot + 1) * share) <= 1.5
+    assert len(set(taken)) == len(taken)
+
+
+@pytest.mark.parametrize("small", [20, 1500])
+def test_sources_stay_near_their_target(spark, small):
+    """One source has a third of the text, many small ones the rest."""
+    blocks = 9000
+    docs = spark.range(blocks).selectExpr(
+        "id AS doc_id", "repeat('x', 99) AS text",
+        f"if(id % 3 = 0, 'large', concat('s', int(pow(rand(5), 2) * {small}))) AS source")
+    order = [r.source for r in mixing.schedule(docs, block_chars=100).orderBy("slot", "place").collect()]
+    totals, seen = Counter(order), Counter()
+    for at, source in enumerate(order, 1):
+        seen[source] += 1
+        assert abs(seen[source] - at * totals[source] / blocks) < 3
+        assert abs(seen["large"] - at / 3) < 3
 
 
 @pytest.mark.parametrize("weights", [None, {"a": 0.5, "b": 0.5}])

@@ -5,57 +5,99 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.frames import ordered_index
 from tidemark.llm.workspace import stored
 from tidemark.sources.raw import read_table
 
-# Slots after which the schedule repeats: weights are met to this precision.
-PERIOD = 10_000
-
-# Sources with a stream of their own; smaller ones share one.
-STREAMS = 1_000
-
-# Characters of a block, and documents of one source that are numbered together.
+# Characters of a block, and rows that are numbered together.
 BLOCK_CHARS = 100_000
 CHUNK = 50_000
 
 
-def slot_shares(weights: list[float], period: int = PERIOD) -> list[int]:
-    """Whole numbers of slots, at least 1 each, in proportion to `weights`; their sum is `period`."""
-    spare = period - len(weights)
-    exact = [spare * w / sum(weights) for w in weights]
-    shares = [int(x) for x in exact]
-    by_rest = sorted(range(len(weights)), key=lambda i: shares[i] - exact[i])
-    for i in by_rest[:spare - sum(shares)]:
-        shares[i] += 1
-    return [1 + share for share in shares]
+def merge_steps(weights: Mapping[str, float]) -> dict[str, list[tuple[bool, float]]]:
+    """How the streams are merged into one, two by two and the lightest first.
+
+    A merge gives the first stream round(n * share) of the first n slots and
+    the second one the others, so both stay within half a slot of their share
+    at any length. Returns the steps of each stream: whether it is the first
+    one, and the slots of the merged stream per slot of its own.
+    """
+    steps: dict[str, list[tuple[bool, float]]] = {stream: [] for stream in weights}
+    heap = [(weight, stream, [stream]) for stream, weight in weights.items()]
+    heapq.heapify(heap)
+    while len(heap) > 1:
+        (a, name, first), (b, _, second) = heapq.heappop(heap), heapq.heappop(heap)
+        for streams, is_first, weight in ((first, True, a), (second, False, b)):
+            for stream in streams:
+                steps[stream].append((is_first, (a + b) / weight))
+        heapq.heappush(heap, (a + b, name, first + second))
+    return steps
+
+
+# The slot of the whole mix for slot `own` of a stream with these `steps`.
+MERGED_SLOT = """aggregate(steps, double(own), (slot, step) -> if(step.first,
+    ceil((slot + 0.5D) * step.stretch) - 1D, double(floor((slot + 0.5D) * step.stretch))))"""
 
 
-def fair_slots(shares: list[int]) -> list[list[int]]:
-    """Slots of each stream within a period of sum(shares) slots.
+def _in_blocks(docs: DataFrame, row: Column, chunks: int, block_chars: int) -> DataFrame:
+    """row, site, chars, place and block: the documents of every source, shuffled and cut into blocks.
 
-    Block j of a stream with share s of the period p may not start before slot
-    floor(j p / s) and has to be placed before slot ceil((j + 1) p / s). Every
-    slot takes the released block with the earliest deadline. All deadlines are
-    met, so a stream is never a whole block ahead of or behind its share.
+    site stands for the source and is never NULL.
     """
-    period = sum(shares)
-    waiting = [(0, stream, 0) for stream in range(len(shares))]
-    heapq.heapify(waiting)
-    released: list[tuple[int, int, int]] = []
-    slots: list[list[int]] = [[] for _ in shares]
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, stream, block = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(block + 1) * period // shares[stream]), stream, block))
-        _, stream, block = heapq.heappop(released)
-        slots[stream].append(slot)
-        if block + 1 < shares[stream]:
-            heapq.heappush(waiting, ((block + 1) * period // shares[stream], stream, block + 1))
-    return slots
+    rows = docs.select(row.alias("row"), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("site"),
+                       (F.coalesce(F.length("text"), F.lit(0)) + 1).cast("bigint").alias("chars"),
+                       F.xxhash64("doc_id", "text").alias("shuffled"))
+    running = ordered_index(rows, ["site"], ["shuffled", "chars"], F.pmod("shuffled", F.lit(chunks)),
+                            {"seen": F.col("chars")})
+    return running.select("row", "site", "chars", F.col("idx").alias("place"),
+                          F.floor((F.col("seen") - F.col("chars")) / block_chars).alias("block"))
+
+
+def _slots(blocks: DataFrame, weights: Mapping[str, float] | None, block_chars: int) -> DataFrame:
+    """site, block and slot (from 0, without gaps) for `blocks` (site, block, chars).
+
+    Every block has an exact time within its source. Sources of like size
+    form a stream in the order of these times, so there are few streams
+    however many sources there are; a source with a weight of its own is a
+    stream of its own.
+    """
+    totals = stored(blocks.groupBy("site").agg(F.sum("chars").alias("total")))
+    own = {f"={source}": weight for source, weight in (weights or {}).items()}
+    size = F.format_string("%02d", F.floor(F.log2("total")).cast("int"))
+    stream = F.when(F.col("site").isin(list(own)), F.col("site")).otherwise(size) if own else size
+    totals = totals.withColumn("stream", stream)
+    text = {r["stream"]: r["text"] for r in totals.groupBy("stream").agg(F.sum("total").alias("text")).collect()}
+    everything = sum(text.values()) or 1
+    shares = {name: own.get(name, chars / everything) for name, chars in text.items()}
+    least = max(shares.values(), default=1) * 1e-9  # a weight of 0 comes last
+    steps = blocks.sparkSession.createDataFrame(
+        list(merge_steps({name: max(share, least) for name, share in shares.items()}).items()),
+        "stream string, steps array<struct<first boolean, stretch double>>")
+
+    chunks = max(1, blocks.count() // CHUNK)
+    phase = F.pmod(F.xxhash64("site"), F.lit(1_000_003)) / 1_000_003
+    timed = blocks.join(totals, "site").withColumn(
+        "time", (F.col("block") * block_chars + phase * F.col("chars")) / F.col("total"))
+    in_stream = ordered_index(timed, ["stream"], ["time", "site"], F.floor(F.col("time") * chunks),
+                              {"seen": F.col("chars")})
+    turns = stored(in_stream.withColumn("own", F.floor((F.col("seen") - F.col("chars")) / block_chars))
+                   .join(F.broadcast(steps), "stream")
+                   .select("site", "block", "time", F.expr(MERGED_SLOT).alias("turn")))
+    last = turns.agg(F.max("turn")).first()[0] or 0
+    return ordered_index(turns, [], ["turn", "time", "site"], F.floor(F.col("turn") / (last + 1) * chunks)).select(
+        "site", "block", (F.col("idx") - 1).alias("slot"))
+
+
+def _scheduled(docs: DataFrame, row: Column, weights: Mapping[str, float] | None, block_chars: int) -> DataFrame:
+    """row, block, slot and place of every document."""
+    chunks = max(1, docs.count() // CHUNK)
+    blocks = stored(_in_blocks(docs, F.lit(0), chunks, block_chars)
+                    .groupBy("site", "block").agg(F.sum("chars").alias("chars")))
+    return _in_blocks(docs, row, chunks, block_chars).join(
+        stored(_slots(blocks, weights, block_chars)), ["site", "block"])
 
 
 def schedule(docs: DataFrame, weights: Mapping[str, float] | None = None,
@@ -65,42 +107,19 @@ def schedule(docs: DataFrame, weights: Mapping[str, float] | None = None,
     Sorting by slot and place gives the mix. A source's documents are shuffled
     by a hash and cut into blocks of `block_chars` characters; a document
     belongs to the block in which it begins. `weights` are the target shares
-    of sources in the text; by default a source's share of all text, with
-    which all sources last to the end. With other weights a source can run
-    out; the others then go on in their own proportions. Nothing is dropped or
-    repeated.
-
-    Sources that `weights` does not name, and by default those beyond the
-    STREAMS largest, form one stream, weighted by their text. NULL is one of
-    them. Only doc_id, text and source are read. NULL texts count as empty and
-    repeated rows as often as they occur. An empty table gives an empty result.
+    of sources in the text; by default, and for sources that `weights` does
+    not name, a source's share of all text, with which all sources last to the
+    end. With other weights a source can run out; the others then go on in
+    their own proportions. Nothing is dropped or repeated.
+
+    The text of a source stays within a few blocks of its target at every
+    point, however many sources there are and however long the mix is. NULL is
+    a source like any other. Only doc_id, text and source are read. NULL texts
+    count as empty and repeated rows as often as they occur. An empty table
+    gives an empty result.
     """
-    sizes = stored(docs.select("doc_id", "source", (F.coalesce(F.length("text"), F.lit(0)) + 1).alias("chars")))
-    totals = sizes.groupBy("source").agg(F.sum("chars").alias("chars"))
-    everything = sizes.agg(F.sum("chars")).first()[0] or 1
-    named = totals.where("source IS NOT NULL")
-    if weights is None:
-        named = named.orderBy(F.desc("chars"), "source").limit(STREAMS)
-    else:
-        named = named.where(F.col("source").isin(list(weights)))
-    chars = {r["source"]: r["chars"] for r in named.collect()}
-    shares = {s: weights[s] if weights else c / everything for s, c in chars.items()}
-    rest = 1 - sum(chars.values()) / everything
-    slots = fair_slots(slot_shares([*shares.values(), max(rest, 1 / PERIOD)]))
-
-    spark = docs.sparkSession
-    streams = spark.createDataFrame([(s, i) for i, s in enumerate(shares)], "name string, stream int")
-    plan = spark.createDataFrame(list(enumerate(slots)), "of int, slots array<int>")
-    chunks = max(1, sizes.count() // CHUNK)
-    mixed = (sizes.join(F.broadcast(streams), F.col("source") == F.col("name"), "left")
-             .select("doc_id", "source", "chars", F.coalesce("stream", F.lit(len(shares))).alias("stream"),
-                     F.xxhash64("doc_id").alias("shuffled")))
-    running = ordered_index(mixed, ["stream"], ["shuffled", "doc_id"], F.pmod("shuffled", F.lit(chunks)),
-                            {"seen": F.col("chars")})
-    block = F.floor((F.col("seen") - F.col("chars")) / block_chars)
-    turn = F.expr(f"block div size(slots) * {PERIOD} + slots[int(block % size(slots))]")
-    return (running.withColumn("block", block).join(F.broadcast(plan), F.col("stream") == F.col("of"))
-            .select("doc_id", "source", "block", turn.alias("slot"), F.col("idx").alias("place")))
+    return _scheduled(docs, F.struct("doc_id", "source"), weights, block_chars).select(
+        "row.doc_id", "row.source", "block", "slot", "place")
 
 
 def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = BLOCK_CHARS,

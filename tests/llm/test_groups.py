@@ -75,6 +75,15 @@ def test_simhash_groups(spark, monkeypatch, block):
     assert {r.doc_id for r in kept.collect()} == set(want.values())
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Also where ids repeat or are NULL."""
+    one, two, three = (" ".join(f"{word}{i}" for i in range(40)) for word in ("red", "blue", "green"))
+    rows = [(7, one), (7, one), (None, one), (7, two), (3, two), (None, three), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = simhash.keep_first_of_each_group(docs).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(7, one), (3, two), (None, three)], key=str)
+
+
 @pytest.mark.parametrize("distance", [0, 1, 2, 3, 5])
 def test_every_distance_finds_all_links(spark, distance):
     rng = random.Random(distance)

@@ -112,7 +112,7 @@ def test_merged_streams_stay_near_their_share(weights):
                 turn = (slot + 0.5) * stretch
                 slot = math.ceil(turn) - 1 if first else math.floor(turn)
             taken.append(slot)
-            assert abs(block - slot * share) <= 1.5 and abs(block + 1 - (slot + 1) * share) <= 1.5
+            assert abs(block - slot * share) < 1 and abs(block + 1 - (slot + 1) * share) < 1
     assert len(set(taken)) == len(taken)
 
 
@@ -143,3 +143,9 @@ def test_mix_keeps_all_documents(spark, weights):
     blocks = {(r.source if r.source in ("a", "b") else "", r.block): r.slot for r in places}
     assert len(places) == len(rows) and (weights is None or len(set(blocks.values())) == len(blocks))
     assert mixing.mix(docs.limit(0), weights).count() == 0
+
+
+def test_mix_keeps_repeated_rows_and_null_ids(spark):
+    rows = [(None, f"text {i}", "a") for i in range(5)] + [(1, "same", "b")] * 3 + [(1, "other", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert Counter(map(tuple, mixing.mix(docs).collect())) == Counter(rows)

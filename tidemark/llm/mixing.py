@@ -127,12 +127,10 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars
     """All rows of `docs`, sorted into the mix that schedule() describes.
 
     With `keep_places`, mix_slot and mix_place are added, by which later steps
-    can follow the order. doc_id has to be unique.
+    can follow the order. Repeated rows and NULL ids stay as often as they occur.
     """
-    places = stored(schedule(docs, weights, block_chars).select(F.col("doc_id").alias("id"), "slot", "place"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"))
     added = [F.col(name).alias(f"mix_{name}") for name in ("slot", "place") if keep_places]
-    return (rows.join(places, F.expr("row.doc_id <=> id"), "left").orderBy("slot", "place")
+    return (_scheduled(docs, F.struct(*docs.columns), weights, block_chars).orderBy("slot", "place")
             .select("row.*", *added))
 
 

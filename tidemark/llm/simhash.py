@@ -160,10 +160,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def keep_first_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """`docs` without the near-duplicates of a document with a smaller doc_id."""
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    repeats = stored(groups.where("doc_id <> component_id").select("doc_id"))
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    """One row of `docs` for each group of near-duplicates: that with the smallest doc_id.
+
+    Rows are told apart by a number of their own, so ids may repeat or be
+    NULL; NULL comes last.
+    """
+    rows = stored(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("number")))
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), shingle_words, max_distance)
+    ids = rows.select("number", F.struct(F.isnull("row.doc_id"), "row.doc_id", "number").alias("rank"))
+    first = stored(groups.join(ids, F.col("doc_id") == F.col("number")).groupBy("component_id")
+                   .agg(F.min("rank").alias("rank")).select("rank.number"))
+    return rows.join(first, "number", "left_semi").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -149,10 +149,19 @@ def test_token_counts_equal_plain_unigram(spark):
     want = [sum(len(plain.encode(token_counts.SPACE + w).ids) for w in t.split()) for t in texts]
     docs = docs_of(spark, [*texts, None, "", " \n"])
     got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, scores).collect()}
-    assert [got[i] for i in range(len(got))] == [*want, 0, 0, 0]
+    assert [got[i] for i in range(len(got))] == [*want, 0, 0, 3]
     assert token_counts.PieceTrie({token_counts.SPACE: -1.0, "a": -1.0}).count_text("aé a") == 6
 
 
+def test_white_space_counts_as_in_the_vocabulary():
+    import sentencepiece
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL_FILE)
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    trie = token_counts.PieceTrie(token_counts.piece_scores(path))
+    for text in ["a\n\n\nb", "\n\n", "a  b", "if a:\n        b\n", "\ta\t b ", " a", "a \n b", "a" + " " * 40 + "b"]:
+        assert trie.count_text(text) == len(model.encode(text)), repr(text)
+
+
 def test_trie_starts_anew_when_full(monkeypatch):
     monkeypatch.setattr(token_counts, "MAX_NODES", 3)
     trie = token_counts.PieceTrie({token_counts.SPACE: -1.0, "a": -1.0})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 from tidemark.sources.raw import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
-SPACE = "▁"  # stands for the blank before a word
+SPACE = "▁"  # stands for a blank
+
+# A word with the blank before it, or the white space between words.
+PRE_TOKEN = re.compile(r" ?\S+|\s+?(?= ?\S)|\s+")
 
 # Trie nodes that a task keeps, and the longest pre-token that it stores.
 MAX_NODES = 600_000
@@ -37,7 +41,7 @@ def piece_scores(path: str) -> dict[str, float]:
 
 
 class PieceTrie(dict):
-    """Token counts of words, from a trie of pre-tokens with the best cut of each prefix.
+    """Token counts of words and runs of white space, from a trie of pre-tokens with the best cut of each prefix.
 
     A node is a prefix. It holds the score of the most probable way to cut
     the prefix into pieces, and the number of tokens of that cut; the shorter
@@ -80,8 +84,8 @@ class PieceTrie(dict):
         return found[0], -found[1]
 
     def __missing__(self, word: str) -> int:
-        """Tokens of a word as it stands behind a blank, read off its last node."""
-        text, path, node = SPACE + word, [self.best[0]], 0
+        """Tokens of a pre-token, read off its last node."""
+        text, path, node = word.replace(" ", SPACE), [self.best[0]], 0
         stored = len(word) <= MAX_STORED
         for end, char in enumerate(text, 1):
             child = self.children.get((node, char)) if stored else None
@@ -99,10 +103,10 @@ class PieceTrie(dict):
         return path[-1][1]
 
     def count_text(self, text: str) -> int:
-        """Tokens of a whole text; its words end at white space."""
+        """Tokens of a whole text, which begins as if behind a blank. White space counts."""
         if len(self.best) > MAX_NODES:
             self.forget()
-        return sum(map(self.__getitem__, text.split()))
+        return sum(map(self.__getitem__, PRE_TOKEN.findall(" " + text))) if text else 0
 
 
 def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:

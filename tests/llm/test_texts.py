@@ -43,6 +43,17 @@ def test_quality_limits_follow_the_group(spark):
     assert quality.judged(spark.createDataFrame([], DOCS)).count() == 0
 
 
+@pytest.mark.parametrize("size", [60, 199, 200])
+def test_small_sources_have_their_own_limits(spark, size):
+    """A made-up small source in which symbols are usual, beside a large one without any."""
+    rng = random.Random(9)
+    rows = [(i, prose(rng, 80) + " #" * (30 if i < size else 0), "en", "small" if i < size else "large", 0)
+            for i in range(size + 1000)]
+    rows += [(-1, prose(rng, 80) + " #" * 70, "en", "small", 0), (-2, prose(rng, 80) + " #" * 30, "en", "large", 0)]
+    got = quality.judged(spark.createDataFrame(rows, DOCS))
+    assert {r.doc_id for r in got.where("NOT kept").collect()} == {-1, -2}
+
+
 def test_boilerplate_lines(spark):
     texts = [f"own {i}\nmenu\n\nlast {i}" if i < 8 else f"own {i}" for i in range(40)]
     texts += ["copy\nof a page"] * 30 + [None, "", "menu"]

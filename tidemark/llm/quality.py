@@ -32,8 +32,8 @@ TRAITS = {
     "word_chars / n_words": 3.0,
 }
 
-# Texts that a language and source need for limits of their own.
-OWN_LIMITS = 200
+# Texts of a language and source that count as much as the rest of the language.
+EVEN_TEXTS = 20
 
 
 def measure_text(text: str | None) -> tuple[int, ...]:
@@ -80,8 +80,10 @@ def adaptive_limits(texts: DataFrame) -> DataFrame:
     """Per lang and source, the largest usual value of every trait.
 
     The traits are sketched per group in one pass. Sketches merge, so those
-    of a language's sources also give its own quantiles, which groups of
-    fewer than OWN_LIMITS texts use instead of theirs.
+    of a language's sources also give its own quantiles. A group's limits lie
+    between its own and the language's: with n texts, its own have the weight
+    n and the language's have EVEN_TEXTS, so one more text never changes them
+    much.
     """
     traits = [f"t{i}" for i in range(len(TRAITS))]
     values = [F.expr(rule).alias(name) for name, rule in zip(traits, TRAITS)]
@@ -89,10 +91,11 @@ def adaptive_limits(texts: DataFrame) -> DataFrame:
               .agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(t).alias(t) for t in traits]))
     groups = stored(groups)
     langs = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(t).alias(f"lang_{t}") for t in traits])
-    enough = F.col("n") >= OWN_LIMITS
+    own = F.col("n") / (F.col("n") + EVEN_TEXTS)
+    limits = [own * _limit(t, slack) + (1 - own) * _limit(f"lang_{t}", slack)
+              for t, slack in zip(traits, TRAITS.values())]
     return (groups.join(langs.withColumnRenamed("lang", "of_lang"), F.expr("lang <=> of_lang"))
-            .select("lang", "source", F.array(*[_limit(F.when(enough, F.col(t)).otherwise(F.col(f"lang_{t}")), slack)
-                                                for t, slack in zip(traits, TRAITS.values())]).alias("limits")))
+            .select("lang", "source", F.array(*limits).alias("limits")))
 
 
 def judged(docs: DataFrame, min_words: int = 50, max_repeated: int = 50) -> DataFrame:

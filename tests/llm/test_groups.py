@@ -124,6 +124,13 @@ def test_embedding_groups(spark, monkeypatch, bucket, block):
     assert links and got == {i: (degree[i], c, i == c) for i, c in component.items()}
 
 
+@pytest.mark.parametrize("largest", [0, 59, 218, 256, 257, 100_000])
+def test_hyperplanes_at_every_size(largest):
+    tables, signs = embeddings.hash_sizes(largest, 0.93, 0.9999)
+    agree = (1 - np.arccos(0.93) / np.pi) ** signs
+    assert tables > 1 and signs >= 4 and (1 - agree) ** tables <= (1e-4 if largest > 256 else 1e-9) * 1.001
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert simhash.near_duplicates(docs).count() == 0

@@ -17,6 +17,10 @@ from tidemark.sources.raw import read_table
 # Distinct vectors of one label that share a bucket on average.
 BUCKET = 256
 
+# Signs per table at least, and the recall where tables are cheap: labels of up to BUCKET vectors.
+LEAST_SIGNS = 4
+SMALL_RECALL = 1 - 1e-9
+
 # Vectors of one bucket that are compared at once; larger buckets are cut.
 BLOCK = 1024
 
@@ -29,9 +33,9 @@ def hash_sizes(largest_label: int, threshold: float, recall: float) -> tuple[int
     tables to find it with probability `recall`.
     """
     if largest_label <= BUCKET:
-        return 1, 0
-    signs = math.ceil(math.log2(largest_label / BUCKET))
-    agree = (1 - math.acos(threshold) / math.pi) ** signs
+        recall = max(recall, SMALL_RECALL)
+    signs = max(LEAST_SIGNS, math.ceil(math.log2(max(largest_label, 1) / BUCKET)))
+    agree = min((1 - math.acos(threshold) / math.pi) ** signs, 0.99)
     return math.ceil(math.log(1 - recall) / math.log(1 - agree)), signs
 
 

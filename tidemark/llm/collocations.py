@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,12 @@ BURST = 4096
 ENTRIES = 800_000
 WORDS = 1_000_000
 
-# Bits of the filter that tells which phrases may be frequent, as a power of 2.
+# Hashes of pairs that a task counts at once.
+PAIRS = 4_000_000
+
+# Bits of a phrase's hash, and of the filter that tells which phrases may be
+# frequent, as a power of 2.
+HASH_BITS = 40
 FILTER_BITS = 26
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -98,38 +104,39 @@ def _word_hash(lang: bytes, word: bytes) -> int:
     return xxh64_intdigest(lang + b" " + word)
 
 
-def _filter_places(hashes: list[np.ndarray]) -> np.ndarray:
-    """Place in the filter of phrases whose first, second, ... words have these hashes."""
+def _phrase_hashes(hashes: list[np.ndarray]) -> np.ndarray:
+    """HASH_BITS bits for every phrase whose first, second, ... words have these hashes."""
     mixed = np.zeros(len(hashes[0]), dtype=np.uint64)
     for word in hashes:
         mixed = (mixed ^ word) * MIX
-    return (mixed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (mixed >> np.uint64(64 - HASH_BITS)).astype(np.int64)
 
 
-def _maybe_frequent(phrases: DataFrame) -> np.ndarray:
-    """A filter of 2 ** FILTER_BITS bits that lets all `phrases` (lang, phrase) through.
+def _filter_of(hashes: DataFrame) -> np.ndarray:
+    """A filter of 2 ** FILTER_BITS bits that lets all phrases with these `hashes` through.
 
     It has the same size for any number of phrases. The fuller it is, the more
     others it lets through; that costs time but changes no count.
     """
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            hashes = [[_word_hash(lang.encode(), word) for word in phrase.encode().split(b" ")]
-                      for lang, phrase in zip(*(batch.column(c).to_pylist() for c in ("lang", "phrase")))]
-            yield pa.RecordBatch.from_arrays([pa.array(_filter_places(list(np.array(hashes, dtype=np.uint64).T)) + 1)],
-                                             ["place"])
-
-    bitmaps = (phrases.select("lang", "phrase").mapInArrow(places, "place bigint")
-               .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    place = F.shiftright("hash", HASH_BITS - FILTER_BITS) + 1  # Spark numbers places and buckets from 1
+    bitmaps = (hashes.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))).toArrow()
     found = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
     for bucket, bits in zip(bitmaps.column("bucket").to_pylist(), bitmaps.column("bits").to_pylist()):
-        start = (bucket - 1) * len(bits)  # Spark numbers buckets and places from 1
+        start = (bucket - 1) * len(bits)
         found[start:start + len(bits)] = np.frombuffer(bits, dtype=np.uint8)
     return found
 
 
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of every phrase (lang, phrase); all have equally many words."""
+    for batch in filter(len, batches):
+        hashes = [[_word_hash(lang.encode(), word) for word in phrase.encode().split(b" ")]
+                  for lang, phrase in zip(*(batch.column(c).to_pylist() for c in ("lang", "phrase")))]
+        found = _phrase_hashes(list(np.array(hashes, dtype=np.uint64).T))
+        yield pa.RecordBatch.from_arrays([pa.array(found)], ["hash"])
+
+
 class _Words(dict):
     """Number and hash of every word of a language, in the order in which a task meets them.
 
@@ -150,66 +157,139 @@ class _Words(dict):
         self.hashes[number] = _word_hash(self.lang, word)
         return number
 
+    def of_text(self, text: bytes) -> np.ndarray:
+        """Numbers of the words of `text`, with 0 between its pieces."""
+        tokens = text.lower().translate(SEPARATED).replace(b"\n", b" \n ").split(b" ")
+        ids = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+        return ids[ids != 1]
 
-def _count_in_task(size: int, frequent: np.ndarray | None):
-    """Counts phrases of `size` words whose two parts of one word less may both be frequent."""
 
-    def windows(text: bytes, words: _Words) -> Iterable[tuple[int, ...]]:
-        tokens = text.lower().translate(SEPARATED).replace(b"\n", b" \n ").split(b" ")
-        ids = np.fromiter(map(words.__getitem__, tokens), np.int64, len(tokens))
-        ids = ids[ids != 1]
-        count = len(ids) - size + 1
-        if count < 1:
-            return ()
-        inside = ids > 0
-        good = inside[:count].copy()
-        for i in range(1, size):
-            good &= inside[i:count + i]
-        if frequent is not None:
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    for batch in batches:
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary())):
+            yield lang, text.as_py()
+
+
+def _run(lang: str, counts: list[tuple[bytes, int]]) -> pa.RecordBatch:
+    """A sorted run of phrases and how often they occur."""
+    counts.sort()
+    phrases, n = zip(*counts) if counts else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(phrases, pa.binary())
+                                       .cast(pa.string()), pa.array(n, pa.int64())], ["lang", "phrase", "n"])
+
+
+RUN = "lang string, phrase string, n bigint"
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: dict[str, Counter] = {}
+    for lang, text in _texts(batches):
+        counts.setdefault(lang, Counter()).update(text.lower().translate(SEPARATED).replace(b"\n", b" ").split())
+        if sum(map(len, counts.values())) > WORDS:
+            yield from (_run(lang, list(words.items())) for lang, words in counts.items())
+            counts.clear()
+    yield from (_run(lang, list(words.items())) for lang, words in counts.items())
+
+
+def _possible(ids: np.ndarray, words: _Words, frequent: np.ndarray, part: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every place in a text, whether the `part` words from there may be a frequent phrase, and its hash."""
+    count = max(0, len(ids) - part + 1)
+    hashes = words.hashes[ids]
+    found = _phrase_hashes([hashes[i:count + i] for i in range(part)])
+    places = found >> (HASH_BITS - FILTER_BITS)
+    good = (frequent[places >> 3] >> (places & 7) & 1).astype(bool)
+    for i in range(part):
+        good &= ids[i:count + i] > 0
+    return good, found
+
+
+def _hash_pairs(frequent: np.ndarray):
+    """Counts pairs of words that may both be frequent, by their hashes alone."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        langs: dict[str, _Words] = {}
+        waiting, size = [], 0
+
+        def run() -> pa.RecordBatch:
+            found = np.unique(np.concatenate(waiting or [np.empty(0, np.int64)]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(column) for column in found], ["hash", "n"])
+
+        for lang, text in _texts(batches):
+            words = langs.get(lang) or langs.setdefault(lang, _Words(lang))
+            ids = words.of_text(text)
+            good, _ = _possible(ids, words, frequent, 1)
             hashes = words.hashes[ids]
-            places = _filter_places([hashes[i:count + 1 + i] for i in range(size - 1)])
-            known = frequent[places >> 3] >> (places & 7) & 1
-            good &= (known[:-1] & known[1:]).astype(bool)
-        at = np.flatnonzero(good)
-        return zip(*(ids[at + i].tolist() for i in range(size)))
-
-    def rows(lang: str, words: _Words, run: list[tuple[tuple[int, ...], int]]) -> pa.RecordBatch:
-        names = words.names
-        run = sorted((b" ".join([names[i] for i in phrase]), n) for phrase, n in run)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(run), pa.string()), pa.array([p for p, _ in run], pa.binary()).cast(pa.string()),
-             pa.array([n for _, n in run], pa.int64())], ["lang", "phrase", "n"])
+            pairs = _phrase_hashes([hashes[:-1], hashes[1:]])[good[:-1] & good[1:]]
+            waiting.append(pairs)
+            size += len(pairs)
+            if size > PAIRS:
+                yield run()
+                waiting, size = [], 0
+            if sum(map(len, langs.values())) > WORDS:
+                langs.clear()
+        yield run()
+
+    return counted
+
+
+def _count_phrases(sizes: Sequence[int], frequent: np.ndarray, part: int):
+    """Counts phrases of `sizes` words of which every `part` consecutive ones may be frequent."""
+
+    def windows(ids: np.ndarray, good: np.ndarray) -> Iterator[tuple[int, ...]]:
+        for size in sizes:
+            count = len(ids) - size + 1
+            if count > 0:
+                at = np.flatnonzero(np.logical_and.reduce([good[i:count + i] for i in range(size - part + 1)]))
+                yield from zip(*(ids[at + i].tolist() for i in range(size)))
+
+    def run(lang: str, words: _Words, phrases: list[tuple[tuple[int, ...], int]]) -> pa.RecordBatch:
+        return _run(lang, [(b" ".join([words.names[i] for i in phrase]), n) for phrase, n in phrases])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tries: dict[str, tuple[_Words, PhraseTrie]] = {}
-        for batch in batches:
-            texts = batch.column("text").cast(pa.binary())
-            for lang, text in zip(batch.column("lang").to_pylist(), texts):
-                if lang not in tries:
-                    tries[lang] = _Words(lang), PhraseTrie()
-                words, trie = tries[lang]
-                trie.count(windows(text.as_py(), words))
-                if sum(trie.entries for _, trie in tries.values()) > ENTRIES:
-                    largest = max(tries, key=lambda lang: tries[lang][1].entries)
-                    words, trie = tries[largest]
-                    yield rows(largest, words, trie.spill(trie.entries // 2))
-                if sum(map(len, (words for words, _ in tries.values()))) > WORDS:
-                    yield from (rows(lang, words, trie.spill()) for lang, (words, trie) in tries.items())
-                    tries.clear()
-        yield from (rows(lang, words, trie.spill()) for lang, (words, trie) in tries.items())
+        langs: dict[str, tuple[_Words, PhraseTrie]] = {}
+        for lang, text in _texts(batches):
+            words, trie = langs.get(lang) or langs.setdefault(lang, (_Words(lang), PhraseTrie()))
+            ids = words.of_text(text)
+            trie.count(windows(ids, _possible(ids, words, frequent, part)[0]))
+            if sum(trie.entries for _, trie in langs.values()) > ENTRIES:
+                largest = max(langs, key=lambda lang: langs[lang][1].entries)
+                words, trie = langs[largest]
+                yield run(largest, words, trie.spill(trie.entries // 2))
+            if sum(len(words) for words, _ in langs.values()) > WORDS:
+                yield from (run(lang, words, trie.spill()) for lang, (words, trie) in langs.items())
+                langs.clear()
+        yield from (run(lang, words, trie.spill()) for lang, (words, trie) in langs.items())
 
     return counted
 
 
-def phrase_counts(texts: DataFrame, size: int, frequent: np.ndarray | None = None) -> DataFrame:
-    """lang, phrase and n for phrases of `size` words in `texts` (lang, text; no NULL).
+def _merged(runs: DataFrame) -> DataFrame:
+    """The sum of all runs, merged per language and beginning of the phrase."""
+    prefix = F.substring_index("phrase", " ", PREFIX)
+    return runs.groupBy("lang", prefix.alias("prefix"), "phrase").agg(F.sum("n").alias("n")).drop("prefix")
+
+
+def frequent_phrases(texts: DataFrame, words: DataFrame, max_words: int, min_count: int) -> DataFrame:
+    """lang, phrase and n of all phrases of up to `max_words` words that occur `min_count` times in `texts`.
 
+    `words` are the counts of all single words. A phrase is at most as
+    frequent as its parts. So pairs of frequent words are first counted by
+    hash; the phrases of each pass then grow from those that are frequent.
     Every task counts in tries of bounded size and hands on whole subtrees as
-    sorted runs. The runs are merged per language and beginning of the phrase.
+    sorted runs.
     """
-    runs = texts.mapInArrow(_count_in_task(size, frequent), "lang string, phrase string, n bigint")
-    prefix = F.substring_index("phrase", " ", PREFIX)
-    return runs.groupBy("lang", prefix.alias("prefix"), "phrase").agg(F.sum("n").alias("n")).drop("prefix")
+    frequent = F.col("n") >= min_count
+    found = words.where(frequent)
+    pairs = texts.mapInArrow(_hash_pairs(_filter_of(found.mapInArrow(_hashed, "hash bigint"))), "hash bigint, n bigint")
+    known, part = _filter_of(pairs.groupBy("hash").agg(F.sum("n").alias("n")).where(frequent)), 2
+    for size in range(2, max_words + 1, 2):
+        sizes = range(size, min(size + 1, max_words) + 1)
+        counts = stored(_merged(texts.mapInArrow(_count_phrases(sizes, known, part), RUN)).where(frequent))
+        found = found.union(counts)
+        longest = counts.where(F.size(F.split("phrase", " ")) == sizes[-1])
+        if sizes[-1] < max_words:
+            known, part = _filter_of(longest.mapInArrow(_hashed, "hash bigint")), sizes[-1]
+    return found
 
 
 def collocations(docs: DataFrame, max_words: int = 5, min_count: int = 100, containing_percent: int = 100,
@@ -228,21 +308,13 @@ def collocations(docs: DataFrame, max_words: int = 5, min_count: int = 100, cont
     texts have no words; repeated rows count as often as they occur. An empty
     table gives an empty result.
 
-    A phrase is only as frequent as its parts, so phrases grow word by word
-    from those that are frequent enough, with one pass over the texts for each
-    length.
+    A language of any size is counted in many tasks. Only its candidates are
+    sorted in one, after every task has left out all but its `first` ones.
     """
     texts = docs.where("text IS NOT NULL").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    words = stored(phrase_counts(texts, 1))
+    words = stored(_merged(texts.mapInArrow(_count_words, RUN)))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    often = [words.where(F.col("n") >= min_count)]
-    for size in range(2, max_words + 1):
-        known = _maybe_frequent(often[-1])
-        often.append(stored(phrase_counts(texts, size, known).where(F.col("n") >= min_count)))
-    counts = often[0]
-    for more in often[1:]:
-        counts = counts.union(more)
-    counts = stored(counts)
+    counts = stored(frequent_phrases(texts, words, max_words, min_count))
 
     parts = F.split("phrase", " ")
     phrases = counts.select("lang", "phrase", F.col("n").alias("a"), parts.alias("words")).where("size(words) > 1")

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DateType, LongType, StringType, StructField, StructType
 
 from tidemark.functions.columns import parse_utc_text, typed_empty_array, utc_date
-from tidemark.functions.frames import full_join_null_safe
+from tidemark.functions.frames import full_join_null_safe, ordered_index
 
 USER_DEVICES = StructType([
     StructField("user_id", StringType()),
@@ -35,6 +35,21 @@ HOST_REDUCED = StructType([
     StructField("unique_visitors_array", ArrayType(LongType())),
 ])
 
+HOST_VISITORS = StructType([
+    StructField("day", DateType()),
+    StructField("host", StringType()),
+    StructField("bucket", LongType()),
+    StructField("hits", LongType()),
+    StructField("visitors", BinaryType()),
+])
+
+HOST_PAGES = StructType([
+    StructField("day", DateType()),
+    StructField("host", StringType()),
+    StructField("page", StringType()),
+    StructField("requests", LongType()),
+])
+
 PAIR = ["user_id", "browser_type"]
 
 
@@ -182,6 +197,14 @@ def monthly_datelist_step(prev_month: DataFrame, days: DataFrame, day) -> DataFr
     return j.select("host", F.lit(month).alias("month_start"), merged.alias("host_activity_datelist"))
 
 
+def monthly_datelist_fill(months: DataFrame, days: DataFrame) -> DataFrame:
+    """`months` (rows of the monthly date lists) with any number of `days` (host, day) added."""
+    every = months.select("host", "month_start", "host_activity_datelist").unionByName(days.select(
+        "host", F.trunc("day", "month").alias("month_start"), F.array("day").alias("host_activity_datelist")))
+    return every.groupBy("host", "month_start").agg(F.sort_array(F.array_distinct(F.flatten(
+        F.collect_list("host_activity_datelist")))).alias("host_activity_datelist"))
+
+
 def daily_metrics(events: DataFrame) -> DataFrame:
     """Hits (every row) and distinct signed-in visitors per host and day."""
     ev = with_event_day(events.select("host", "user_id", "event_time"))
@@ -217,6 +240,28 @@ def reduced_fact_step(prev_month: DataFrame, daily: DataFrame, day, through: int
                     slots("p_uv", "t_uv").alias("unique_visitors_array"))
 
 
+def reduced_fact_fill(months: DataFrame, daily: DataFrame, applied: DataFrame) -> DataFrame:
+    """`months` (rows of the reduced fact) with the values of any number of days written.
+
+    `applied` lists every day applied so far, those of `daily` included; the
+    arrays of a month reach the latest of them. Slots of other days stay.
+    """
+    lengths = applied.groupBy(F.trunc("day", "month").alias("month")).agg(F.max(F.dayofmonth("day")).alias("length"))
+    value = F.struct(F.dayofmonth("day").alias("slot"), F.col("hits").cast("long").alias("hits"),
+                     F.col("unique_visitors").cast("long").alias("visitors"))
+    new = daily.groupBy("host", F.trunc("day", "month").alias("month")).agg(F.collect_list(value).alias("new"))
+    both = months.join(new, ["host", "month"], "full").join(F.broadcast(lengths), "month")
+
+    def slots(stored: str, field: str) -> Column:
+        values = F.map_from_entries(F.transform("new", lambda day: F.struct(day["slot"], day[field])))
+        return F.transform(F.sequence(F.lit(1), F.greatest("length", F.coalesce(F.size(stored), F.lit(0)))),
+                           lambda i: F.coalesce(F.try_element_at(values, i), F.get(F.col(stored), i - 1),
+                                                F.lit(0).cast("long")))
+
+    return both.select("host", "month", slots("hits_array", "hits").alias("hits_array"),
+                       slots("unique_visitors_array", "visitors").alias("unique_visitors_array"))
+
+
 def reduced_fact_backfill(daily: DataFrame, start, through) -> DataFrame:
     """The reduced monthly fact as of `through`, in one aggregation.
 
@@ -275,3 +320,48 @@ def crawler_share(events: DataFrame, devices: DataFrame, suffix: str = "bot") ->
     out = j.groupBy("host", "day").agg(F.count(F.lit(1)).alias("hits"),
                                        F.count_if(F.col("is_bot")).alias("bot_hits"))
     return out.withColumn("bot_share", F.col("bot_hits") / F.col("hits"))
+
+
+def visitor_numbers(visitors: DataFrame, first: int) -> DataFrame:
+    """Consecutive numbers from `first` for the distinct values of `user_id`."""
+    users = visitors.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    numbered = ordered_index(users, [], ["user_id"], F.pmod(F.xxhash64("user_id"), F.lit(256)))
+    return numbered.select("user_id", (F.col("idx") + (first - 1)).alias("number"))
+
+
+def visitor_bitmaps(visits: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Per host and day, its rows and one bit for each visitor.
+
+    `visits` has host, day, user_id and hits. A bitmap holds a range of visitor
+    numbers, so a host with many visitors has several of them (`bucket`). Rows
+    without a user are in a bucket of their own, NULL.
+    """
+    numbered = visits.join(numbers, "user_id", "left")
+    return numbered.groupBy("day", "host", F.bitmap_bucket_number("number").alias("bucket")).agg(
+        F.sum("hits").alias("hits"), F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("visitors"))
+
+
+def visitors_in_bitmaps(bitmaps: DataFrame) -> DataFrame:
+    """Rows and exact distinct visitors per host over all days in `bitmaps`."""
+    merged = bitmaps.groupBy("host", "bucket").agg(F.sum("hits").alias("hits"), F.bitmap_or_agg("visitors").alias("v"))
+    return merged.groupBy("host").agg(
+        F.sum("hits").cast("bigint").alias("hits"),
+        F.coalesce(F.sum(F.when(F.col("bucket").isNotNull(), F.bitmap_count("v"))), F.lit(0)).cast("bigint").alias("visitors"))
+
+
+def frequent_pages(requests: DataFrame, error: float = 0.001) -> DataFrame:
+    """Per host and day, the pages with more than the share `error` of its requests.
+
+    `requests` has day, host, page and requests. There are fewer than 1 / error
+    such pages, however many a host has.
+    """
+    totals = requests.groupBy("day", "host").agg(F.sum("requests").alias("total"))
+    return requests.join(totals, ["day", "host"]).where(F.col("requests") > error * F.col("total")).drop("total")
+
+
+def top_pages(pages: DataFrame, first: int = 10) -> DataFrame:
+    """The `first` pages of every host by requests, ties by page, over all days in `pages`."""
+    total = pages.groupBy("host", "page").agg(F.sum("requests").cast("bigint").alias("requests"))
+    order = Window.partitionBy("host").orderBy(F.desc("requests"), "page")
+    return total.withColumn("position", F.row_number().over(order)).where(F.col("position") <= first).select(
+        "host", "position", "page", "requests")

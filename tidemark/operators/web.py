@@ -350,3 +350,32 @@ def merge_sessions(sessions: DataFrame, more: DataFrame) -> DataFrame:
     return numbered.groupBy("ip", "host", "number").agg(
         F.min("start_session").alias("start_session"), F.max("end_session").alias("end_session"),
         F.sum("web_events").cast("bigint").alias("web_events")).select(*SESSION_COLUMNS)
+
+
+def peak_sessions(sessions: DataFrame, minutes: int = 15) -> DataFrame:
+    """Per host and UTC day: open sessions, the most of them at one moment, and the earliest such moment.
+
+    A session is open from its start up to, but not at, its end. Sessions are
+    cut at every quarter of an hour (`minutes`, which has to divide a day); the
+    starts and ends inside such a stretch are swept in order, so that no task
+    sweeps all sessions of a host.
+    """
+    stretch, day_us = minutes * 60_000_000, 86_400_000_000
+    start, end = F.unix_micros("start_session"), F.unix_micros("end_session")
+    pieces = sessions.select("host", start.alias("start"), end.alias("end")).where("end > start").withColumn(
+        "stretch", F.explode(F.sequence(F.floor(F.col("start") / stretch), F.floor((F.col("end") - 1) / stretch))))
+    begin = F.col("stretch") * stretch
+    # A session counts for a day in its first piece of that day.
+    first = (F.col("start") >= begin) | (begin % day_us == 0)
+    moves = pieces.select("host", "stretch", F.inline(F.array(
+        F.struct(F.greatest("start", begin).alias("at"), F.lit(1).alias("change"), first.cast("int").alias("opened")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("opened")))))
+    moves = (moves.where(F.col("at") < begin + stretch).groupBy("host", "stretch", "at")
+             .agg(F.sum("change").alias("change"), F.sum("opened").alias("opened")))
+    sweep = Window.partitionBy("host", "stretch").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = moves.withColumn("open", F.sum("change").over(sweep))
+    most = F.max(F.struct("open", (-F.col("at")).alias("before")))
+    return (swept.groupBy("host", utc_date(F.timestamp_micros("at")).alias("day"))
+            .agg(F.sum("opened").alias("open_sessions"), most.alias("most"))
+            .select("host", "day", "open_sessions", F.col("most.open").alias("peak_sessions"),
+                    F.timestamp_micros(-F.col("most.before")).alias("peak_at")))

@@ -6,15 +6,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from tidemark.operators import facts
-from tidemark.sources.raw import read_events, read_table
+from tidemark.sources.inputs import InputLog
+from tidemark.sources.raw import read_events, read_table, table_path
 from tidemark.sources.store import TableStore
 
 START = "2023-01-01"
 AS_OF = "2023-02-28"
 
+# Days applied to a stored table, by month.
+DAYS = StructType([StructField("month", DateType()), StructField("day", DateType())])
+VISITOR_NUMBERS = StructType([StructField("user_id", LongType()), StructField("number", LongType())])
+
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_events(spark, source_dir)
@@ -30,28 +35,43 @@ def _months(store, name, column, schema, start, as_of) -> DataFrame:
         F.lit(facts.as_date(start).replace(day=1)), F.lit(facts.as_date(as_of).replace(day=1))))
 
 
+def _missing_days(store, table, start, before) -> list[dt.date]:
+    """Days from `start` through `before` that have not been applied to `table`."""
+    applied = {row["day"] for row in store.read(f"{table}_days", DAYS).select("day").distinct().collect()}
+    days = (start + dt.timedelta(days=i) for i in range((before - start).days + 1))
+    return [day for day in days if day not in applied]
+
+
+def _record_days(spark, store, table, days) -> None:
+    """Notes that `days` have been applied to `table`; earlier notes stay."""
+    new = spark.createDataFrame([(day.replace(day=1), day) for day in days], DAYS)
+    months = sorted({day.replace(day=1) for day in days})
+    known = store.read(f"{table}_days", DAYS).where(F.col("month").isin(months))
+    store.overwrite_partitions(known.union(new).distinct(), f"{table}_days", ["month"])
+
+
 def hosts_cumulated_load(spark: SparkSession, source_dir: str, as_of: str = AS_OF, start: str = START,
                          store: TableStore | None = None, seed: bool = True) -> DataFrame:
     """Daily upsert of per-host, per-month active dates; returns the months through as_of.
 
     The step reads only the events of `as_of` (a range filter pushed into the
-    scan) and rewrites only that month's partition. Where nothing is stored
-    for the months through `as_of`, `seed` builds the state as of the day
-    before from the earlier events; stored days stay as they are.
+    scan) and rewrites only that month's partition. Days since `start` that no
+    run has applied yet, because it is the first one or some were skipped, are
+    added before, unless `seed` is off.
     """
     store = _store(spark, source_dir, store)
-    day = facts.as_date(as_of)
+    table, day = "hosts_cumulated", facts.as_date(as_of)
     events = _events(spark, source_dir)
-    if seed and _months(store, "hosts_cumulated", "month_start", facts.HOSTS_CUMULATED, start, day).isEmpty():
-        before = day - dt.timedelta(days=1)
-        history = facts.host_days(facts.events_between(events, start, before))
-        store.overwrite_partitions(facts.monthly_datelist_snapshot(history, start, before),
-                                   "hosts_cumulated", ["month_start"])
-    month = store.read_partition("hosts_cumulated", "month_start", day.replace(day=1), facts.HOSTS_CUMULATED)
+    missing = _missing_days(store, table, facts.as_date(start), day - dt.timedelta(days=1)) if seed else []
+    if missing:
+        days = facts.host_days(facts.events_between(events, missing[0], missing[-1])).where(F.col("day").isin(missing))
+        months = _months(store, table, "month_start", facts.HOSTS_CUMULATED, missing[0], missing[-1])
+        store.overwrite_partitions(facts.monthly_datelist_fill(months, days), table, ["month_start"])
+    month = store.read_partition(table, "month_start", day.replace(day=1), facts.HOSTS_CUMULATED)
     today = facts.host_days(facts.events_between(events, day, day))
-    step = facts.monthly_datelist_step(month, today, day)
-    store.overwrite_partitions(step, "hosts_cumulated", ["month_start"])
-    stored = _months(store, "hosts_cumulated", "month_start", facts.HOSTS_CUMULATED, start, day)
+    store.overwrite_partitions(facts.monthly_datelist_step(month, today, day), table, ["month_start"])
+    _record_days(spark, store, table, [*missing, day])
+    stored = _months(store, table, "month_start", facts.HOSTS_CUMULATED, start, day)
     until = F.filter("host_activity_datelist", lambda d: d <= F.lit(day))
     return stored.withColumn("host_activity_datelist", until).where(F.size("host_activity_datelist") > 0)
 
@@ -67,42 +87,35 @@ def host_activity_reduced_load(spark: SparkSession, source_dir: str, as_of: str
                                seed: bool = True) -> DataFrame:
     """Daily upsert of the reduced monthly fact; returns the months through as_of.
 
-    A small progress table records, per month, the latest day applied, so
-    days can arrive in any order and arrays still cover every applied day.
-    Where nothing is stored for the months through `as_of`, `seed` builds the
-    fact as of the day before from events; stored days stay as they are.
+    A small table records which days have been applied, so days can arrive in
+    any order and arrays still cover every applied day. Days since `start` that
+    no run has applied yet, because it is the first one or some were skipped,
+    are filled in before, unless `seed` is off.
     """
     store = _store(spark, source_dir, store)
-    day = facts.as_date(as_of)
+    table, day = "host_activity_reduced", facts.as_date(as_of)
     month_start = day.replace(day=1)
     events = _events(spark, source_dir)
-    if seed and _months(store, "host_activity_reduced", "month", facts.HOST_REDUCED, start, day).isEmpty():
-        before = day - dt.timedelta(days=1)
-        history = facts.daily_metrics(facts.events_between(events, start, before))
-        store.overwrite_partitions(facts.reduced_fact_backfill(history, start, before),
-                                   "host_activity_reduced", ["month"])
-        _record_progress(spark, store, before)
+    missing = _missing_days(store, table, facts.as_date(start), day - dt.timedelta(days=1)) if seed else []
+    if missing:
+        daily = facts.daily_metrics(facts.events_between(events, missing[0], missing[-1])).where(F.col("day").isin(missing))
+        months = _months(store, table, "month", facts.HOST_REDUCED, missing[0], missing[-1])
+        applied = store.read(f"{table}_days", DAYS).select("day").union(
+            spark.createDataFrame([(d,) for d in missing], "day date"))
+        store.overwrite_partitions(facts.reduced_fact_fill(months, daily, applied), table, ["month"])
+        _record_days(spark, store, table, missing)
     daily = facts.daily_metrics(facts.events_between(events, day, day))
-    progress = store.read_partition("host_activity_reduced_progress", "month", month_start, PROGRESS)
-    applied = progress.agg(F.max("through")).first()[0] or 0
-    month = store.read_partition("host_activity_reduced", "month", month_start, facts.HOST_REDUCED)
-    step = facts.reduced_fact_step(month, daily, day, max(applied, day.day))
-    store.overwrite_partitions(step, "host_activity_reduced", ["month"])
-    _record_progress(spark, store, day, applied)
-    stored = _months(store, "host_activity_reduced", "month", facts.HOST_REDUCED, start, day)
+    latest = store.read_partition(f"{table}_days", "month", month_start, DAYS).agg(F.max("day")).first()[0] or day
+    month = store.read_partition(table, "month", month_start, facts.HOST_REDUCED)
+    step = facts.reduced_fact_step(month, daily, day, max(latest, day).day)
+    store.overwrite_partitions(step, table, ["month"])
+    _record_days(spark, store, table, [day])
+    stored = _months(store, table, "month", facts.HOST_REDUCED, start, day)
     length = F.when(F.col("month") == F.lit(month_start), day.day).otherwise(31)
     until = stored.withColumns({c: F.slice(c, F.lit(1), length) for c in ("hits_array", "unique_visitors_array")})
     return until.where(F.exists("hits_array", lambda hits: hits > 0))
 
 
-PROGRESS = StructType([StructField("month", DateType()), StructField("through", IntegerType())])
-
-
-def _record_progress(spark, store, day, applied: int = 0) -> None:
-    row = spark.createDataFrame([(day.replace(day=1), max(applied, day.day))], PROGRESS)
-    store.overwrite_partitions(row, "host_activity_reduced_progress", ["month"])
-
-
 def host_activity_reduced_backfill(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                                    start: str = START, store: TableStore | None = None) -> DataFrame:
     """The reduced monthly fact for every month through as_of, in one pass, stored by month."""
@@ -110,6 +123,9 @@ def host_activity_reduced_backfill(spark: SparkSession, source_dir: str, as_of:
     events = facts.events_between(_events(spark, source_dir), start, as_of)
     reduced = facts.reduced_fact_backfill(facts.daily_metrics(events), start, as_of)
     store.overwrite_partitions(reduced, "host_activity_reduced", ["month"])
+    first, last = facts.as_date(start), facts.as_date(as_of)
+    _record_days(spark, store, "host_activity_reduced",
+                 [first + dt.timedelta(days=i) for i in range((last - first).days + 1)])
     return _months(store, "host_activity_reduced", "month", facts.HOST_REDUCED, start, as_of)
 
 
@@ -126,6 +142,74 @@ def approx_host_daily_visitors(spark: SparkSession, source_dir: str) -> DataFram
     return facts.approx_daily_visitors(_events(spark, source_dir))
 
 
+def _refresh_days(spark, source_dir, store, table, columns, stored_day) -> None:
+    """Stores every day that new event files touch; stored_day(events) returns its rows.
+
+    Such a day is built from all its events and replaces what was stored of it.
+    """
+    log = InputLog(store, table, table_path(source_dir, "web_events"))
+    if log.new:
+        touched = facts.with_event_day(log.read(["event_time"])).select("day").distinct()
+        days = sorted(row["day"] for row in touched.collect())
+        if days:
+            events = facts.events_between(_events(spark, source_dir).select(*columns), days[0], days[-1])
+            rows = stored_day(facts.with_event_day(events).where(F.col("day").isin(days)))
+            store.overwrite_partitions(rows, table, ["day"])
+        log.record()
+
+
+def _stored_days(store, table, schema, first_day, last_day) -> DataFrame:
+    """Rows of `table` from `first_day` through `last_day`; None leaves an end open."""
+    rows = store.read(table, schema)
+    if first_day:
+        rows = rows.where(F.col("day") >= F.lit(facts.as_date(first_day)))
+    return rows.where(F.col("day") <= F.lit(facts.as_date(last_day))) if last_day else rows
+
+
+def host_visitors_in_range(spark: SparkSession, source_dir: str, first_day: str | None = None,
+                           last_day: str | None = None, store: TableStore | None = None) -> DataFrame:
+    """Rows and exact distinct signed-in visitors per host over any range of days.
+
+    Daily visitor counts cannot be added up, since people come back. So each
+    day is stored once with one bit per visitor, and a range is answered by
+    merging the bits of its days, without the events. Visitors get consecutive
+    numbers when first seen, which keeps the bitmaps dense. New event files are
+    stored first; by default the range is that of all days with events.
+    """
+    store = _store(spark, source_dir, store)
+
+    def bitmaps(events: DataFrame) -> DataFrame:
+        visits = store.publish(events.groupBy("day", "host", "user_id").agg(F.count("*").alias("hits")),
+                               "host_visits")
+        known = store.read("visitor_numbers", VISITOR_NUMBERS)
+        first = (known.agg(F.max("number")).first()[0] or 0) + 1
+        new = facts.visitor_numbers(visits.join(known, "user_id", "left_anti"), first)
+        store.overwrite_partition(new, "visitor_numbers", "first", first)
+        return facts.visitor_bitmaps(visits, store.read("visitor_numbers", VISITOR_NUMBERS))
+
+    _refresh_days(spark, source_dir, store, "host_visitors", ["host", "user_id", "event_time"], bitmaps)
+    return facts.visitors_in_bitmaps(_stored_days(store, "host_visitors", facts.HOST_VISITORS, first_day, last_day))
+
+
+def top_pages_by_host(spark: SparkSession, source_dir: str, first_day: str | None = None,
+                      last_day: str | None = None, store: TableStore | None = None) -> DataFrame:
+    """The ten most requested pages of every host over any range of days.
+
+    Per host and day, only pages with more than 0.1% of its requests are
+    stored, so a count is at most 0.1% of the host's requests too low, and
+    exact for hosts with fewer than 1,000. A range is answered from these
+    days, without the events. New event files are stored first.
+    """
+    store = _store(spark, source_dir, store)
+
+    def pages(events: DataFrame) -> DataFrame:
+        page = F.regexp_extract("url", r"^[^?#]*", 0).alias("page")
+        return facts.frequent_pages(events.groupBy("day", "host", page).agg(F.count("*").alias("requests")))
+
+    _refresh_days(spark, source_dir, store, "host_pages", ["host", "url", "event_time"], pages)
+    return facts.top_pages(_stored_days(store, "host_pages", facts.HOST_PAGES, first_day, last_day))
+
+
 def bot_traffic_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each host's daily hits from crawler browsers."""
     return facts.crawler_share(_events(spark, source_dir), read_table(spark, source_dir, "devices"))
@@ -164,6 +248,16 @@ SELECT host, month, sum(hits)::BIGINT AS total_hits, sum(uv)::BIGINT AS visitor_
        day(arg_max(day, hits * 100 - day(day)))::INTEGER AS peak_day
 FROM hm GROUP BY host, month"""
 
+HOST_VISITORS_IN_RANGE_SQL = f"""WITH {_DAYS_SQL}
+SELECT host, count(*)::BIGINT AS hits, count(DISTINCT user_id)::BIGINT AS visitors FROM ev GROUP BY host"""
+
+# Exact counts: equal to the job's where no host has 1,000 requests.
+TOP_PAGES_BY_HOST_SQL = """
+WITH p AS (SELECT host, regexp_extract(url, '^[^?#]*') AS page, count(*)::BIGINT AS requests
+           FROM web_events GROUP BY ALL)
+SELECT host, row_number() OVER (PARTITION BY host ORDER BY requests DESC, page)::INTEGER AS position, page, requests
+FROM p QUALIFY position <= 10"""
+
 APPROX_HOST_DAILY_VISITORS_SQL = f"WITH {_DAYS_SQL} SELECT host, day, hits, uv AS approx_visitors FROM dm"
 
 BOT_TRAFFIC_SHARE_SQL = """

@@ -80,6 +80,8 @@ def test_one_row_of_each_group_stays(spark):
     one, two, three = (" ".join(f"{word}{i}" for i in range(40)) for word in ("red", "blue", "green"))
     rows = [(7, one), (7, one), (None, one), (7, two), (3, two), (None, three), (None, three)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    clashing = docs.selectExpr("*", "1 AS id", "2 AS row", "3 AS times")
+    assert simhash.keep_first_of_each_group(clashing).count() == 3
     got = simhash.keep_first_of_each_group(docs).collect()
     assert sorted(map(tuple, got), key=str) == sorted([(7, one), (3, two), (None, three)], key=str)
 
@@ -95,11 +97,16 @@ def test_every_distance_finds_all_links(spark, distance):
             near ^= 1 << bit
         prints.add(near)
     prints = sorted(prints)
-    rows = [(i, p - (p >> 63 << 64)) for i, p in enumerate(prints)]
-    classes = spark.createDataFrame(rows, "node bigint, fingerprint bigint")
-    got = sorted(tuple(sorted(r)) for r in simhash.close_fingerprints(classes, distance).collect())
-    assert got == [(i, j) for i in range(len(prints)) for j in range(i + 1, len(prints))
-                   if (prints[i] ^ prints[j]).bit_count() <= distance]
+    table = spark.createDataFrame([(p - (p >> 63 << 64),) for p in prints], "fingerprint bigint")
+    links = simhash.close_fingerprints(table, distance).collect()
+    got = sorted(tuple(sorted(p % (1 << 64) for p in link)) for link in links)
+    assert got == [(a, b) for i, a in enumerate(prints) for b in prints[i + 1:] if (a ^ b).bit_count() <= distance]
+
+
+def test_fingerprint_without_ids_still_links_its_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "text_fingerprint", lambda text, words: int(text, 2))
+    docs = spark.createDataFrame([(5, "0"), (None, "111"), (3, "111111")], "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()} == {5: 3, None: 3, 3: 3}
 
 
 @pytest.mark.parametrize("bucket, block", [(embeddings.BUCKET, embeddings.BLOCK), (16, 8)])

@@ -2,9 +2,10 @@
 
 import gzip
 import hashlib
-import math
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tidemark.llm import archives, chat, mixing, url_filter
@@ -99,21 +100,26 @@ def test_chat_round_trip(spark):
     assert chat.conversation_digests(chat.reply_examples(turns.limit(0))).count() == 0
 
 
-@pytest.mark.parametrize("weights", [[1, 1, 1], [0.5, 0.3, 0.2], [5, 1], [1], [3, 3, 3, 90, 0.01]])
-def test_merged_streams_stay_near_their_share(weights):
-    """Over 30,000 slots, each taken once and none more than a block off."""
-    steps = mixing.merge_steps({str(i): w for i, w in enumerate(weights)})
-    taken = []
-    for i, weight in enumerate(weights):
-        share = weight / sum(weights)
-        for block in range(int(30_000 * share)):
-            slot = block
-            for first, stretch in steps[str(i)]:
-                turn = (slot + 0.5) * stretch
-                slot = math.ceil(turn) - 1 if first else math.floor(turn)
-            taken.append(slot)
-            assert abs(block - slot * share) < 1 and abs(block + 1 - (slot + 1) * share) < 1
-    assert len(set(taken)) == len(taken)
+@pytest.mark.parametrize("streams", [1, 3, 20, 1500])
+def test_streams_stay_within_a_block_of_their_share(streams):
+    rng = random.Random(streams)
+    blocks = [rng.choice([1, 2, 7, 40, 300]) for _ in range(streams)] + [3000]
+    order, own = mixing.deadline_schedule(blocks, blocks)
+    seen = np.zeros(len(blocks))
+    for slot, (stream, block) in enumerate(zip(order, own), 1):
+        assert seen[stream] == block
+        seen[stream] += 1
+        assert np.abs(seen - slot * np.array(blocks) / len(order)).max() < 1
+    assert seen.tolist() == blocks
+
+
+def test_streams_that_run_out_leave_their_share_to_the_others():
+    order, _ = mixing.deadline_schedule([100, 1000, 1000], [0.5, 0.3, 0.2])
+    seen = np.array([(order[:200] == i).sum() for i in range(3)])
+    assert np.abs(seen - [100, 60, 40]).max() < 1
+    seen = np.array([(order[:1200] == i).sum() for i in range(3)])
+    assert np.abs(seen - [100, 660, 440]).max() < 1
+    assert (order[-100:] == 2).all() and len(order) == 2100
 
 
 @pytest.mark.parametrize("small", [20, 1500])
@@ -127,8 +133,8 @@ def test_sources_stay_near_their_target(spark, small):
     totals, seen = Counter(order), Counter()
     for at, source in enumerate(order, 1):
         seen[source] += 1
-        assert abs(seen[source] - at * totals[source] / blocks) < 3
-        assert abs(seen["large"] - at / 3) < 3
+        assert abs(seen[source] - at * totals[source] / blocks) < 1
+        assert abs(seen["large"] - at / 3) < 1
 
 
 @pytest.mark.parametrize("weights", [None, {"a": 0.5, "b": 0.5}])

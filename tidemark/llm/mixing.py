@@ -2,102 +2,105 @@
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from heapq import heappop, heappush
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.frames import ordered_index
 from tidemark.llm.workspace import stored
 from tidemark.sources.raw import read_table
 
-# Characters of a block, and rows that are numbered together.
+# Characters of a block. More text than BLOCKS such blocks has larger blocks,
+# so that a schedule has a fixed size however much text there is.
 BLOCK_CHARS = 100_000
-CHUNK = 50_000
+BLOCKS = 500_000
 
+# Documents that are numbered together.
+CHUNK = 5_000
 
-def merge_steps(weights: Mapping[str, float]) -> dict[str, list[tuple[bool, float]]]:
-    """How the streams are merged into one, two by two and the lightest first.
+# The stream of all sources that fill less than a block. Others are named "=" and their source.
+SMALL = "small"
 
-    A merge gives the first stream round(n * share) of the first n slots and
-    the second one the others, so both stay within half a slot of their share
-    at any length. Returns the steps of each stream: whether it is the first
-    one, and the slots of the merged stream per slot of its own.
-    """
-    steps: dict[str, list[tuple[bool, float]]] = {stream: [] for stream in weights}
-    heap = [(weight, stream, [stream]) for stream, weight in weights.items()]
-    heapq.heapify(heap)
-    while len(heap) > 1:
-        (a, name, first), (b, _, second) = heapq.heappop(heap), heapq.heappop(heap)
-        for streams, is_first, weight in ((first, True, a), (second, False, b)):
-            for stream in streams:
-                steps[stream].append((is_first, (a + b) / weight))
-        heapq.heappush(heap, (a + b, name, first + second))
-    return steps
-
-
-# The slot of the whole mix for slot `own` of a stream with these `steps`.
-MERGED_SLOT = """aggregate(steps, double(own), (slot, step) -> if(step.first,
-    ceil((slot + 0.5D) * step.stretch) - 1D, double(floor((slot + 0.5D) * step.stretch))))"""
 
+def deadline_schedule(blocks: Sequence[int], weights: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+    """The stream and the block of every slot, for streams of so many `blocks` and with target `weights`.
 
-def _in_blocks(docs: DataFrame, row: Column, chunks: int, block_chars: int) -> DataFrame:
-    """row, site, chars, place and block: the documents of every source, shuffled and cut into blocks.
-
-    site stands for the source and is never NULL.
-    """
-    rows = docs.select(row.alias("row"), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("site"),
-                       (F.coalesce(F.length("text"), F.lit(0)) + 1).cast("bigint").alias("chars"),
-                       F.xxhash64("doc_id", "text").alias("shuffled"))
-    running = ordered_index(rows, ["site"], ["shuffled", "chars"], F.pmod("shuffled", F.lit(chunks)),
-                            {"seen": F.col("chars")})
-    return running.select("row", "site", "chars", F.col("idx").alias("place"),
-                          F.floor((F.col("seen") - F.col("chars")) / block_chars).alias("block"))
-
-
-def _slots(blocks: DataFrame, weights: Mapping[str, float] | None, block_chars: int) -> DataFrame:
-    """site, block and slot (from 0, without gaps) for `blocks` (site, block, chars).
-
-    Every block has an exact time within its source. Sources of like size
-    form a stream in the order of these times, so there are few streams
-    however many sources there are; a source with a weight of its own is a
-    stream of its own.
+    If blocks could be split, every slot would be shared by all streams that
+    have blocks left, by their weights. The slot in which a block would begin
+    that way is its release time, the one in which it would end its deadline.
+    Of the blocks released so far, each slot takes the one with the earliest
+    deadline. So all meet theirs, and no stream is ever a whole block ahead of
+    its target or behind it.
     """
-    totals = stored(blocks.groupBy("site").agg(F.sum("chars").alias("total")))
+    blocks, weights = np.asarray(blocks, dtype=np.int64), np.asarray(weights, dtype=np.float64)
+    if not blocks.sum():
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    # Slots used until each stream ends: all blocks of those that ended before, and the shares of the others.
+    ends = blocks / weights
+    order = np.argsort(ends)
+    others = weights.sum() - np.cumsum(weights[order])
+    moments = np.append(0, ends[order])
+    used = np.append(0, np.cumsum(blocks[order]) + others * ends[order])
+
+    stream = np.repeat(np.arange(len(blocks)), blocks)
+    block = np.arange(len(stream)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    rounding = 1e-6
+    release = np.floor(np.interp(block / weights[stream], moments, used) + rounding)
+    due = np.ceil(np.interp((block + 1) / weights[stream], moments, used) - rounding).tolist()
+
+    waiting, taken, next_one = [], [], 0
+    released = np.argsort(release, kind="stable").tolist()
+    release = release.tolist()
+    for slot in range(len(stream)):
+        while next_one < len(released) and (release[released[next_one]] <= slot or not waiting):
+            heappush(waiting, (due[released[next_one]], released[next_one]))
+            next_one += 1
+        taken.append(heappop(waiting)[1])
+    return stream[taken], block[taken]
+
+
+def _key() -> list:
+    """What a document's place depends on: site (its source, never NULL) and shuffled (a hash of its id and text)."""
+    return [F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("site"),
+            F.xxhash64("doc_id", "text").alias("shuffled")]
+
+
+def _places(docs: DataFrame, weights: Mapping[str, float] | None, block_chars: int) -> DataFrame:
+    """block, slot and place for every site and shuffled of `docs`; copies of a row share a place."""
+    chars = F.coalesce(F.length("text"), F.lit(0)) + 1
+    texts = stored(docs.select(*_key(), chars.alias("chars")).groupBy("site", "shuffled")
+                   .agg(F.sum("chars").alias("chars")))
+    rows, total = texts.agg(F.count("*"), F.coalesce(F.sum("chars"), F.lit(0))).first()
+    size = max(block_chars, total / BLOCKS)
     own = {f"={source}": weight for source, weight in (weights or {}).items()}
-    size = F.format_string("%02d", F.floor(F.log2("total")).cast("int"))
-    stream = F.when(F.col("site").isin(list(own)), F.col("site")).otherwise(size) if own else size
-    totals = totals.withColumn("stream", stream)
-    text = {r["stream"]: r["text"] for r in totals.groupBy("stream").agg(F.sum("total").alias("text")).collect()}
-    everything = sum(text.values()) or 1
-    shares = {name: own.get(name, chars / everything) for name, chars in text.items()}
-    least = max(shares.values(), default=1) * 1e-9  # a weight of 0 comes last
-    steps = blocks.sparkSession.createDataFrame(
-        list(merge_steps({name: max(share, least) for name, share in shares.items()}).items()),
-        "stream string, steps array<struct<first boolean, stretch double>>")
-
-    chunks = max(1, blocks.count() // CHUNK)
-    phase = F.pmod(F.xxhash64("site"), F.lit(1_000_003)) / 1_000_003
-    timed = blocks.join(totals, "site").withColumn(
-        "time", (F.col("block") * block_chars + phase * F.col("chars")) / F.col("total"))
-    in_stream = ordered_index(timed, ["stream"], ["time", "site"], F.floor(F.col("time") * chunks),
-                              {"seen": F.col("chars")})
-    turns = stored(in_stream.withColumn("own", F.floor((F.col("seen") - F.col("chars")) / block_chars))
-                   .join(F.broadcast(steps), "stream")
-                   .select("site", "block", "time", F.expr(MERGED_SLOT).alias("turn")))
-    last = turns.agg(F.max("turn")).first()[0] or 0
-    return ordered_index(turns, [], ["turn", "time", "site"], F.floor(F.col("turn") / (last + 1) * chunks)).select(
-        "site", "block", (F.col("idx") - 1).alias("slot"))
-
-
-def _scheduled(docs: DataFrame, row: Column, weights: Mapping[str, float] | None, block_chars: int) -> DataFrame:
-    """row, block, slot and place of every document."""
-    chunks = max(1, docs.count() // CHUNK)
-    blocks = stored(_in_blocks(docs, F.lit(0), chunks, block_chars)
-                    .groupBy("site", "block").agg(F.sum("chars").alias("chars")))
-    return _in_blocks(docs, row, chunks, block_chars).join(
-        stored(_slots(blocks, weights, block_chars)), ["site", "block"])
+    large = (texts.groupBy("site").agg(F.sum("chars").alias("total"))
+             .where((F.col("total") > size) | F.col("site").isin(list(own))).toArrow())
+    lengths = dict(zip(*(large.column(name).to_pylist() for name in ("site", "total"))))
+    if rest := total - sum(lengths.values()):
+        lengths[SMALL] = rest
+    names, counts = list(lengths), [int(-(-chars // size)) for chars in lengths.values()]
+    shares = [own.get(name, chars / total) for name, chars in lengths.items()]
+    least = max(shares, default=1) * 1e-9  # a weight of 0 comes last
+    stream, block = deadline_schedule(counts, [max(share, least) for share in shares])
+
+    spark = docs.sparkSession
+    streams = stored(spark.createDataFrame(
+        [(name, chars / count) for (name, chars), count in zip(lengths.items(), counts)],
+        "stream string, size double"))
+    slots = stored(spark.createDataFrame(pa.table({
+        "stream": pa.array(names, pa.string()).take(pa.array(stream)), "block": pa.array(block),
+        "slot": pa.array(np.arange(len(block)))})))
+    known = streams.select(F.col("stream").alias("site"), F.col("stream").alias("own"))
+    texts = texts.join(known, "site", "left").withColumn("stream", F.coalesce("own", F.lit(SMALL))).drop("own")
+    chunk = F.pmod("shuffled", F.lit(max(1, rows // CHUNK)))
+    running = ordered_index(texts, ["stream"], ["shuffled", "site"], chunk, {"seen": F.col("chars")})
+    block = F.floor((F.col("seen") - F.col("chars")) / F.col("size"))
+    return stored(running.join(streams, "stream").withColumn("block", block).join(slots, ["stream", "block"])
+                  .select("site", "shuffled", "block", "slot", F.col("idx").alias("place")))
 
 
 def schedule(docs: DataFrame, weights: Mapping[str, float] | None = None,
@@ -105,33 +108,38 @@ def schedule(docs: DataFrame, weights: Mapping[str, float] | None = None,
     """Where every document stands in the mix: doc_id, source, block, slot and place.
 
     Sorting by slot and place gives the mix. A source's documents are shuffled
-    by a hash and cut into blocks of `block_chars` characters; a document
-    belongs to the block in which it begins. `weights` are the target shares
-    of sources in the text; by default, and for sources that `weights` does
-    not name, a source's share of all text, with which all sources last to the
-    end. With other weights a source can run out; the others then go on in
-    their own proportions. Nothing is dropped or repeated.
-
-    The text of a source stays within a few blocks of its target at every
-    point, however many sources there are and however long the mix is. NULL is
-    a source like any other. Only doc_id, text and source are read. NULL texts
-    count as empty and repeated rows as often as they occur. An empty table
-    gives an empty result.
+    by a hash and cut into equal blocks of at most `block_chars` characters, or
+    a BLOCKS-th of all text where that is more; a document belongs to the block
+    in which it begins. `weights` are the target shares of sources; by default,
+    and for sources that `weights` does not name, a source's share of all text,
+    with which all sources last to the end. With other weights a source can run
+    out; the others then go on in their own proportions. Nothing is dropped or
+    repeated.
+
+    At every slot, each source is less than one block away from its target,
+    however many sources there are. Sources of less than a block share their
+    blocks. NULL is a source like any other. Only doc_id, text and source are
+    read. NULL texts count as empty; repeated rows share a place. An empty
+    table gives an empty result.
     """
-    return _scheduled(docs, F.struct("doc_id", "source"), weights, block_chars).select(
-        "row.doc_id", "row.source", "block", "slot", "place")
+    places = _places(docs, weights, block_chars)
+    return docs.select("doc_id", "source", *_key()).join(places, ["site", "shuffled"]).select(
+        "doc_id", "source", "block", "slot", "place")
 
 
 def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = BLOCK_CHARS,
         keep_places: bool = False) -> DataFrame:
     """All rows of `docs`, sorted into the mix that schedule() describes.
 
-    With `keep_places`, mix_slot and mix_place are added, by which later steps
-    can follow the order. Repeated rows and NULL ids stay as often as they occur.
+    With `keep_places`, rows stay where they are and get mix_slot and
+    mix_place, by which later steps can follow the order without sorting the
+    texts. Repeated rows and NULL ids stay as often as they occur.
     """
-    added = [F.col(name).alias(f"mix_{name}") for name in ("slot", "place") if keep_places]
-    return (_scheduled(docs, F.struct(*docs.columns), weights, block_chars).orderBy("slot", "place")
-            .select("row.*", *added))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *_key()).join(
+        _places(docs, weights, block_chars), ["site", "shuffled"])
+    if keep_places:
+        return rows.select("row.*", F.col("slot").alias("mix_slot"), F.col("place").alias("mix_place"))
+    return rows.orderBy("slot", "place").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -48,15 +48,17 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and fingerprint (bigint) of every row of `docs` (doc_id, text)."""
+    """`docs` with the fingerprint (bigint) of its column text in place of the text."""
+    kept = [name for name in docs.columns if name != "text"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [text_fingerprint(t.as_py(), shingle_words) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints, pa.int64())],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), pa.array(prints, pa.int64())],
+                                             [*kept, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(measure, "doc_id bigint, fingerprint bigint")
+    kinds = "".join(f"{name} {kind}, " for name, kind in docs.dtypes if name != "text")
+    return docs.mapInArrow(measure, f"{kinds}fingerprint bigint")
 
 
 def _segments(max_distance: int) -> list[tuple[int, int, int]]:
@@ -65,32 +67,35 @@ def _segments(max_distance: int) -> list[tuple[int, int, int]]:
     They are so few that two fingerprints within `max_distance` differ in at
     most one bit of one of them, and agree there once that bit is deleted.
     """
-    count = max_distance // 2 + 1
+    count = max(2, max_distance // 2 + 1)
     cuts = [BITS * i // count for i in range(count + 1)]
     masks = [(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:])]
     return [(low, high, mask - (mask >> (BITS - 1) << BITS)) for low, high, mask in zip(cuts, cuts[1:], masks)]
 
 
 def _deletion_variants(max_distance: int) -> Column:
-    """For every bit, the rest of its segment of `fingerprint` without that bit."""
+    """For every bit, one number made of its place and the rest of its segment of `fingerprint`.
+
+    Segments have up to 32 bits, so the place of the bit fits above them.
+    """
     return F.expr("flatten(array(" + ", ".join(
-        f"transform(sequence({low}, {high - 1}), bit -> named_struct('bit', bit, "
-        f"'rest', fingerprint & {mask}L & ~shiftleft(1L, bit)))"
+        f"transform(sequence({low}, {high - 1}), bit -> shiftleft(bigint(bit), 32) | "
+        f"shiftrightunsigned(fingerprint & {mask}L & ~shiftleft(1L, bit), {low}))"
         for low, high, mask in _segments(max_distance)) + "))")
 
 
 def _in_first_shared_bucket(max_distance: int) -> Column:
-    """Whether (`bit`, `rest`) is the first bucket that the pair has in common.
+    """Whether `variant` is the first one that the pair has in common.
 
-    Two equal segments share the buckets of all their bits; two that differ
-    in one bit share the bucket without it.
+    Two equal segments share the variants of all their bits; two that differ
+    in one bit share the variant without it.
     """
-    apart = "(fingerprint ^ fingerprint_b)"
+    apart, bit = "(fingerprint ^ fingerprint_b)", "int(shiftright(variant, 32))"
     cases, earlier = [], ""
     for low, high, mask in _segments(max_distance):
         part = f"({apart} & {mask}L)"
-        cases.append(f"(bit >= {low} AND bit < {high} AND (({part} = 0 AND bit = {low}) "
-                     f"OR {part} = shiftleft(1L, bit)){earlier})")
+        cases.append(f"({bit} >= {low} AND {bit} < {high} AND (({part} = 0 AND {bit} = {low}) "
+                     f"OR {part} = shiftleft(1L, {bit})){earlier})")
         earlier += f" AND bit_count({part}) > 1"
     return F.expr(" OR ".join(cases))
 
@@ -99,78 +104,94 @@ def _compare_block(max_distance: int):
     """Links between the fingerprints of one or two blocks of a large bucket."""
 
     def compare(rows: pa.Table) -> pa.Table:
-        prints = rows.column("fingerprint").to_numpy().view(np.uint64)
-        nodes = rows.column("node").to_numpy()
+        prints = rows.column("fingerprint").to_numpy()
         linked = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= max_distance
         np.fill_diagonal(linked, False)
-        stars = [(nodes[i], nodes[j]) for i, j in spanning_stars(linked) if i != j]
+        stars = [(prints[i], prints[j]) for i, j in spanning_stars(linked) if i != j]
         a, b = zip(*stars) if stars else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return compare
 
 
-def close_fingerprints(classes: DataFrame, max_distance: int) -> DataFrame:
+def close_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     """Links (a, b) that connect all fingerprints within `max_distance` bits.
 
-    `classes` has distinct fingerprints, each with its node id. Fingerprints
-    meet where one of their deletion variants is equal, and every meeting is
-    verified by the bit distance. Buckets of up to BLOCK fingerprints join
-    pair by pair, each pair in its first common bucket only. A larger bucket
-    is cut into blocks; every two blocks are compared in a task of their own,
-    which returns a spanning forest of the links that it found.
+    `prints` has distinct fingerprints. They meet where one of their deletion
+    variants is equal, and every meeting is verified by the bit distance.
+    Buckets of up to BLOCK fingerprints join pair by pair, each pair in its
+    first common bucket only. A larger bucket is cut into blocks; every two
+    blocks are compared in a task of their own, which returns a spanning
+    forest of the links that it found.
     """
-    keyed = classes.select("node", "fingerprint", F.inline(_deletion_variants(max_distance)))
-    large = stored(keyed.groupBy("bit", "rest").count().where(F.col("count") > BLOCK)
+    keyed = prints.select("fingerprint", F.explode(_deletion_variants(max_distance)).alias("variant"))
+    large = stored(keyed.groupBy("variant").count().where(F.col("count") > BLOCK)
                    .withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int")).drop("count"))
-    small = keyed.join(large, ["bit", "rest"], "left_anti")
-    other = small.select("bit", "rest", F.col("node").alias("node_b"), F.col("fingerprint").alias("fingerprint_b"))
-    pairs = (small.join(other, ["bit", "rest"])
+    small = keyed.join(large, "variant", "left_anti")
+    other = small.select("variant", F.col("fingerprint").alias("fingerprint_b"))
+    pairs = (small.join(other, "variant")
              .where(f"fingerprint < fingerprint_b AND bit_count(fingerprint ^ fingerprint_b) <= {max_distance}")
              .where(_in_first_shared_bucket(max_distance))
-             .select(F.col("node").alias("a"), F.col("node_b").alias("b")))
+             .select(F.col("fingerprint").alias("a"), F.col("fingerprint_b").alias("b")))
     if large.isEmpty():
         return pairs
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
-    blocks = (keyed.join(large, ["bit", "rest"]).withColumn("own", own)
+    blocks = (keyed.join(large, "variant").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-              .select("bit", "rest", "low", "high", "node", "fingerprint"))
-    return pairs.union(blocks.groupBy("bit", "rest", "low", "high")
+              .select("variant", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                      "fingerprint"))
+    return pairs.union(blocks.groupBy("variant", "low", "high")
                        .applyInArrow(_compare_block(max_distance), "a bigint, b bigint"))
 
 
+def _grouped(classes: DataFrame, max_distance: int) -> DataFrame:
+    """`classes`, one row per fingerprint, with the `group` to which links join each of them."""
+    groups = connected_components(close_fingerprints(classes.select("fingerprint"), max_distance))
+    return classes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "group", F.coalesce("component_id", "fingerprint")).drop("component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Groups of documents whose fingerprints are linked within `max_distance` bits.
 
     Reads doc_id and text; other columns are ignored. Returns one row per
     input row: doc_id, fingerprint (16 lowercase hex digits) and
-    component_id, the smallest doc_id reachable over links, itself included.
-    Documents with equal fingerprints are one node of the search, so copies
-    are never paired. Texts that are NULL or have no words share fingerprint
-    0, which links like any other. An empty table gives an empty result.
+    component_id, the smallest doc_id reachable over links, itself included;
+    NULL where a group has no doc_id. Fingerprints are the nodes of the search,
+    so copies are never paired. Texts that are NULL or have no words share
+    fingerprint 0, which links like any other. An empty table gives an empty
+    result.
     """
-    prints = stored(fingerprints(docs, shingle_words))
-    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    groups = connected_components(close_fingerprints(classes, max_distance))
-    found = classes.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component_id", "node").alias("component_id"))
-    return prints.join(found, "fingerprint").select(
+    prints = stored(fingerprints(docs.select(F.col("doc_id").cast("bigint"), "text"), shingle_words))
+    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    grouped = stored(_grouped(classes, max_distance))
+    found = grouped.join(grouped.groupBy("group").agg(F.min("first").alias("component_id")), "group")
+    return prints.join(found.select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_first_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """One row of `docs` for each group of near-duplicates: that with the smallest doc_id.
 
-    Rows are told apart by a number of their own, so ids may repeat or be
-    NULL; NULL comes last.
+    Ids may repeat or be NULL; NULL comes last. Rows with the same id are told
+    apart by a hash of their columns, and of equal rows one stays. Only ids and
+    hashes are compared, so the texts are read but not stored again.
     """
-    rows = stored(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("number")))
-    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), shingle_words, max_distance)
-    ids = rows.select("number", F.struct(F.isnull("row.doc_id"), "row.doc_id", "number").alias("rank"))
-    first = stored(groups.join(ids, F.col("doc_id") == F.col("number")).groupBy("component_id")
-                   .agg(F.min("rank").alias("rank")).select("rank.number"))
-    return rows.join(first, "number", "left_semi").select("row.*")
+    row = F.xxhash64(*[name for name, kind in docs.dtypes if "map<" not in kind])  # maps have no hash
+    prints = stored(fingerprints(docs.select(F.col("doc_id").alias("id"), row.alias("row"), "text"), shingle_words))
+    first = F.min(F.struct(F.isnull("id"), "id", "row", "times")).alias("first")
+    classes = stored(prints.groupBy("fingerprint", "id", "row").agg(F.count("*").alias("times"))
+                     .groupBy("fingerprint").agg(first))
+    chosen = stored(_grouped(classes, max_distance).groupBy("group").agg(F.min("first").alias("first"))
+                    .select("first.id", "first.row", "first.times"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("copy_of"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.col("copy_of") == F.col("row"))
+    kept = rows.join(chosen.where("times = 1"), same, "left_semi").select("doc.*")
+    repeated = chosen.where("times > 1")
+    if repeated.isEmpty():
+        return kept
+    copies = rows.join(repeated, same).groupBy("id", "row").agg(F.any_value("doc").alias("doc"))
+    return kept.union(copies.select("doc.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sort the documents so that sources alternate by their target weights."""
+    """Give every document its place in a mix in which sources alternate by their target weights."""
     return mixing.mix(docs, keep_places=True)
 
 

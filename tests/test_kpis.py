@@ -13,19 +13,30 @@ from tidemark.operators import kpis, quality
 from tidemark.sources.raw import read_table
 
 
-def test_merge_any_split_and_replay(spark, data_dir):
-    feed = read_table(spark, os.path.join(data_dir, "odd"), "purchases")
+def test_merge_any_split_and_replay(spark, store, data_dir):
+    source = os.path.join(data_dir, "odd")
+    feed = read_table(spark, source, "purchases")
     rows = feed.collect()
     random.Random(5).shuffle(rows)
     parts = [rows[i::3] for i in range(3)]
-    state = spark.createDataFrame([], feed.schema)
     for part in [parts[2], parts[0], parts[1], parts[0]]:
-        merged = kpis.merge_versions(state, spark.createDataFrame(part, feed.schema))
-        state = spark.createDataFrame(merged.collect(), feed.schema)
+        state = business.order_versions_upsert(spark, source, store, spark.createDataFrame(part, feed.schema))
     want = kpis.latest_versions(feed)
     assert sorted(support.rows_of_spark(state), key=str) == sorted(support.rows_of_spark(want), key=str)
 
 
+def test_small_order_batch_rewrites_little(spark, store, monkeypatch, data_dir):
+    monkeypatch.setattr(business, "ORDERS_PER_RANGE", 10)
+    source = os.path.join(data_dir, "sf0.001")
+    before = set(business.order_versions_upsert(spark, source, store).inputFiles())
+    newest = read_table(spark, source, "purchases").orderBy(F.desc("order_id")).limit(1)
+    again = set(business.order_versions_upsert(spark, source, store, newest).inputFiles())
+    assert again == before
+    later = newest.withColumn("updated_at", F.expr("updated_at + INTERVAL 1 DAY"))
+    after = set(business.order_versions_upsert(spark, source, store, later).inputFiles())
+    assert len(before) > 5 and len(before - after) == 1
+
+
 def test_growth_accounting_law(spark):
     D = dt.date
     active = spark.createDataFrame([(1, D(2023, 1, 1)), (1, D(2023, 1, 2)), (1, D(2023, 1, 4)),
@@ -156,9 +167,19 @@ def test_blank_hosts_and_bad_times_in_user_reports(spark, store, tmp_path):
             (2, None, "1.1.1.1", "h", "/", None, "2023-01-05 11:00:00.000000"),
             (2, None, "1.1.1.1", "h", "/", None, "2023-02-05 11:00:00.000000"),
             (3, None, "1.1.1.1", "h", "/", None, "2023-02-31 11:00:00.000000")]
-    spark.createDataFrame(rows, "user_id bigint, device_id bigint, ip string, host string, url string, "
-                                "referrer string, event_time string").write.parquet(f"{tmp_path}/web_events.parquet")
+    events = ("user_id bigint, device_id bigint, ip string, host string, url string, referrer string, "
+              "event_time string")
+    spark.createDataFrame(rows, events).write.parquet(f"{tmp_path}/web_events.parquet")
     report = business.monthly_engagement_report(spark, str(tmp_path), store).collect()
     assert [(r["month"].month, r["mau"], r["events"]) for r in report] == [(1, 2, 2)]
+
+    def months_with(user_id, event_time):
+        more = [*rows, (user_id, None, "1.1.1.1", "h", "/", None, event_time)]
+        spark.createDataFrame(more, events).write.parquet(f"{tmp_path}/{user_id}/web_events.parquet")
+        return business.monthly_engagement_report(spark, f"{tmp_path}/{user_id}", store).count()
+
+    # A time that names no month may belong to each of them, but only if its user counts.
+    assert months_with(None, "05.01.2023 10:00") == 1
+    assert months_with(4, "05.01.2023 10:00") == 0
     growth = {r["day"]: r for r in business.daily_user_growth(spark, str(tmp_path)).collect()}
     assert growth[dt.date(2023, 1, 5)]["new_users"] == 2

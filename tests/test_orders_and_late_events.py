@@ -2,7 +2,9 @@
 
 import datetime as dt
 import os
+import shutil
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -54,11 +56,19 @@ def test_profit_moves_with_later_versions(spark):
     assert (got[2]["orders"], got[2]["reported_orders"], got[2]["profit_change"]) == (1, None, None)
 
 
-def test_late_deliveries_merge_in_any_split_and_again(spark, store, data_dir):
-    source = os.path.join(data_dir, "odd")
-    late = read_table(spark, source, "late_web_events")
-    parts = {str(i): late.where(F.pmod(F.dayofmonth("received_at"), F.lit(2)) == i) for i in range(2)}
-    for batch in ("1", "0", "1"):
-        got = web.web_sessions_late_merge(spark, source, store, parts[batch], batch)
-    want = support.rows_of_sql(support.duck(source), web.WEB_SESSIONS_LATE_MERGE_SQL)
+def test_late_and_new_requests_merge_in_any_order_and_once(spark, store, data_dir, tmp_path):
+    """Also where a run stopped after it had stored some days."""
+    con = support.duck(os.path.join(data_dir, "odd"))
+    parts = [(table, i) for i in range(3) for table in ("late_web_events", "web_events")]
+    for step, (table, i) in enumerate([*parts[:2], *parts[:1:-1]]):
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir(exist_ok=True)
+        con.execute(f"COPY (SELECT * FROM {table} WHERE hash(event_time, url) % 3 = {i}) TO '{folder}/{i}.parquet'")
+        if step == 0:
+            continue
+        got = web.web_sessions_late_merge(spark, str(tmp_path), store)
+        if step == 3:
+            shutil.rmtree(max(Path(store.path("day_sessions_inputs")).glob("load=*")))
+            web.web_sessions_late_merge(spark, str(tmp_path), store)
+    want = support.rows_of_sql(con, web.WEB_SESSIONS_LATE_MERGE_SQL)
     assert not support.diff(support.rows_of_spark(got), want)

@@ -10,32 +10,16 @@ from tidemark.functions.columns import utc_date, utc_month
 MONEY = "decimal(22,2)"
 
 
-def latest_versions(feed: DataFrame, key: str = "order_id", version: str = "updated_at",
-                    cluster: list[str] = ()) -> DataFrame:
+def latest_versions(feed: DataFrame, key: str = "order_id", version: str = "updated_at") -> DataFrame:
     """Newest version of each key; rows equal in (key, version) are copies.
 
     `row_number() == 1` is planned as a per-partition group limit before the
     shuffle, so a key with many versions ships one row per input partition.
-    `cluster` adds columns that are functions of the key (a storage bucket)
-    to the window partitioning so the result is already clustered by them.
     """
-    w = Window.partitionBy(*cluster, key).orderBy(F.col(version).desc())
+    w = Window.partitionBy(key).orderBy(F.col(version).desc())
     return feed.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def merge_versions(stored: DataFrame, batch: DataFrame, key: str = "order_id",
-                   version: str = "updated_at", cluster: list[str] = ()) -> DataFrame:
-    """Merge a batch of versions into the stored current state: newer wins.
-
-    Taking the newest version is associative and idempotent, so any split
-    of the feed into batches, in any order, and any replay give one table.
-    """
-    both = stored.unionByName(batch)
-    if cluster:
-        both = both.repartition(*cluster)
-    return latest_versions(both, key, version, cluster)
-
-
 def booked_orders(purchases: DataFrame, excluded=("cancelled", "returned")) -> DataFrame:
     """Latest version of each order, without excluded statuses."""
     return latest_versions(purchases).where(~F.col("status").isin(*excluded))

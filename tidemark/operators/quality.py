@@ -55,29 +55,28 @@ def unexpected_values(df: DataFrame, table_name: str, allowed: dict[str, list[st
 def key_report(df: DataFrame, table_name: str, keys: list[str]) -> DataFrame:
     """One row: rows, NULL keys, repeated keys, excess rows and exact repeats.
 
-    Rows are first collapsed to distinct rows with counts (map-side), then
-    to keys, then to one row: three aggregations, no join.
+    Rows are counted by key. Equal rows have equal keys, so whole rows are
+    only compared where a key is held more than once.
     """
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    per_key = distinct_rows.groupBy(*keys).agg(F.sum("__n").alias("__rows"),
-                                               F.count(F.lit(1)).alias("__distinct"))
-    any_null = None
+    any_null = F.lit(False)
     for k in keys:
-        term = F.col(k).isNull()
-        any_null = term if any_null is None else any_null | term
-    totals = per_key.agg(
-        F.sum("__rows").alias("rows"),
-        F.coalesce(F.sum(F.when(any_null, F.col("__rows"))), F.lit(0)).alias("null_keys"),
-        F.count_if(~any_null & (F.col("__rows") > 1)).alias("duplicate_keys"),
-        F.count_if(~any_null).alias("__keys"),
-        F.sum("__distinct").alias("__distinct_rows"))
+        any_null |= F.col(k).isNull()
+    per_key = df.groupBy(*keys).agg(F.count("*").alias("n"))
+    counts = per_key.agg(
+        F.sum("n").alias("rows"), F.sum(F.when(any_null, F.col("n"))).alias("null_keys"),
+        F.count_if(~any_null & (F.col("n") > 1)).alias("duplicate_keys"),
+        F.count_if(~any_null).alias("keys"), F.lit(0).alias("exact_repeats"))
+    repeated = per_key.where("n > 1").select([F.col(k).alias(f"__{k}") for k in keys])
+    same = F.lit(True)
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"__{k}"))
+    copies = (df.join(repeated, same, "left_semi").groupBy(*df.columns).agg(F.count("*").alias("__n"))
+              .agg(F.sum(F.col("__n") - 1).alias("exact_repeats")))
+    totals = counts.unionByName(copies, allowMissingColumns=True).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts.columns])
     return totals.select(
-        F.lit(table_name).alias("table_name"), F.lit(", ".join(keys)).alias("key_columns"),
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.col("null_keys").cast("bigint"), F.col("duplicate_keys").cast("bigint"),
-        F.coalesce(F.col("rows") - F.col("null_keys") - F.col("__keys"), F.lit(0)).cast("bigint")
-         .alias("excess_rows"),
-        F.coalesce(F.col("rows") - F.col("__distinct_rows"), F.lit(0)).cast("bigint").alias("exact_repeats"))
+        F.lit(table_name).alias("table_name"), F.lit(", ".join(keys)).alias("key_columns"), "rows", "null_keys",
+        "duplicate_keys", (F.col("rows") - F.col("null_keys") - F.col("keys")).alias("excess_rows"), "exact_repeats")
 
 
 def orphan_report(child: DataFrame, child_name: str, ref: str, parent: DataFrame, parent_name: str,

@@ -334,22 +334,39 @@ def late_event_impact(events: DataFrame, gap: str = "5 minutes") -> DataFrame:
             .withColumn("changed_share", F.col("changed_sessions") / F.col("sessions")))
 
 
-def merge_sessions(sessions: DataFrame, more: DataFrame) -> DataFrame:
-    """Sessions of `sessions` and `more`, those of an address and host joined where they touch.
+def merge_sessions(sessions: DataFrame, within: str) -> DataFrame:
+    """`sessions` of an address and host joined where they touch, those with different `within` kept apart.
 
     end_session includes the allowed gap, so two sessions are one if the later
     starts no later than the earlier ends. The result depends neither on the
     order nor on the grouping of merges.
     """
-    both = sessions.unionByName(more)
-    w = Window.partitionBy("ip", "host").orderBy("start_session", "end_session")
+    w = Window.partitionBy("ip", "host", within).orderBy("start_session", "end_session")
     end_before = F.max("end_session").over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.coalesce(F.col("start_session") > end_before, F.lit(True)).cast("int")
-    numbered = both.withColumn("starts", starts).withColumn(
+    numbered = sessions.withColumn("starts", starts).withColumn(
         "number", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return numbered.groupBy("ip", "host", "number").agg(
+    return numbered.groupBy("ip", "host", within, "number").agg(
         F.min("start_session").alias("start_session"), F.max("end_session").alias("end_session"),
-        F.sum("web_events").cast("bigint").alias("web_events")).select(*SESSION_COLUMNS)
+        F.sum("web_events").cast("bigint").alias("web_events")).select(*SESSION_COLUMNS, within)
+
+
+def sessions_by_day(events: DataFrame, gap: str = "5 minutes") -> DataFrame:
+    """Sessions of each UTC day's events alone, with their day; merge_days() joins them over midnight."""
+    days = sessionize(events.withColumn("day", utc_date("event_time")), ["ip", "host", "day"], "event_time", gap, "ip")
+    return days.withColumn("web_events", F.col("n").cast("bigint")).select(*SESSION_COLUMNS, "day")
+
+
+def merge_days(sessions: DataFrame, gap: str = "5 minutes") -> DataFrame:
+    """Whole sessions from those of sessions_by_day().
+
+    Only sessions that reach the first or last minutes of their day can go on
+    in another one, so all others stay as they are.
+    """
+    midnight = F.timestamp_micros(F.unix_date("day") * F.lit(86_400_000_000))
+    edge = ((F.col("start_session") <= midnight + F.expr(f"INTERVAL {gap}"))
+            | (F.col("end_session") >= midnight + F.expr("INTERVAL 1 DAY")))
+    return merge_sessions(sessions.withColumn("part", F.when(~edge, F.col("day"))), "part").drop("part")
 
 
 def peak_sessions(sessions: DataFrame, minutes: int = 15) -> DataFrame:

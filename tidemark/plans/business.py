@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.functions.columns import parse_utc_text, utc_date, utc_month
 from tidemark.operators import experiments as ex
@@ -25,7 +25,7 @@ SHEET_MASK_PAGE = "/category/sheet-masks"
 SHEET_MASK_ITEM = "sheet_mask"
 VISIT_GAP = "30 minutes"
 CHEAP_ORDER = 49.00
-ORDER_BUCKETS = 64
+ORDERS_PER_RANGE = 1_000_000
 
 
 def _t(spark, source_dir, name):
@@ -96,15 +96,17 @@ def monthly_engagement_report(spark: SparkSession, source_dir: str,
                               store: TableStore | None = None) -> DataFrame:
     """Monthly engagement, published per month only when the layout check passes.
 
-    A month is held back while any of its events has a time that starts with
-    the month but does not fit the expected layout: the event cannot be
-    counted. Other months are published. Returns the published report.
+    Only requests of signed-in users count. A month is held back while the
+    time of one of them starts with the month but does not fit the expected
+    layout, and all months while a time names no month at all: such a request
+    may belong to any of them. Returns the published report.
     """
     store = _store(spark, source_dir, store)
-    raw = read_events(spark, source_dir)
-    held_back = raw.where(parse_utc_text("event_time").isNull()).select(
-        F.concat(F.substring("event_time", 1, 7), F.lit("-01")).try_cast("date").alias("month")).distinct()
-    report = kpis.monthly_engagement(_timed(raw)).join(held_back, "month", "left_anti")
+    signed_in = read_events(spark, source_dir).where("user_id IS NOT NULL")
+    held_back = signed_in.where(parse_utc_text("event_time").isNull()).select(
+        F.concat(F.substring("event_time", 1, 7), F.lit("-01")).try_cast("date").alias("unclear")).distinct()
+    report = kpis.monthly_engagement(_timed(signed_in)).join(
+        held_back, F.expr("unclear IS NULL OR unclear = month"), "left_anti")
     return store.publish(report, "monthly_engagement_report").select(
         "month", "mau", "avg_dau", "events", "events_per_user")
 
@@ -113,21 +115,19 @@ def order_versions_upsert(spark: SparkSession, source_dir: str, store: TableStor
                           feed: DataFrame | None = None) -> DataFrame:
     """Merge the order change feed into the stored current-state table.
 
-    The table is partitioned by a hash bucket of order_id; a merge reads and
-    rewrites only the buckets its batch touches. Replaying a batch, or
+    The table is partitioned by ranges of order_id. Changes mostly concern
+    recent orders, whose ids lie together, so a merge rewrites few ranges, and
+    none where the batch brings no newer version. Replaying a batch, or
     splitting the feed differently, gives the same table.
     """
     store = _store(spark, source_dir, store)
     purchases = _t(spark, source_dir, "purchases")
-    batch = feed if feed is not None else purchases
-    bucket = F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS)).cast("int").alias("order_bucket")
-    schema = StructType([*purchases.schema.fields, StructField("order_bucket", IntegerType())])
-    stored = store.read("orders_current", schema)
-    incoming = batch.select("*", bucket)
-    touched = incoming.select("order_bucket").distinct()
-    current = stored.join(touched, "order_bucket", "left_semi").select(*incoming.columns)
-    merged = kpis.merge_versions(current, incoming)
-    store.overwrite_partitions(merged, "orders_current", ["order_bucket"])
+    batch = kpis.latest_versions(feed if feed is not None else purchases).withColumn(
+        "order_range", F.expr(f"order_id div {ORDERS_PER_RANGE}"))
+    schema = StructType([*purchases.schema.fields, StructField("order_range", LongType())])
+    known = store.read("orders_current", schema).select("order_range", "order_id", F.col("updated_at").alias("known"))
+    newer = batch.join(known, ["order_range", "order_id"], "left").where("known IS NULL OR updated_at > known")
+    store.upsert(newer.drop("known"), "orders_current", ["order_id"], ["order_range"], schema)
     return store.read("orders_current", schema).select(*purchases.columns)
 
 

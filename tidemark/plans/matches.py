@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.frames import union_all
 from tidemark.operators import matches as mt
 from tidemark.sources.files import file_stats, session_settings, write_bucketed
-from tidemark.sources.raw import read_table
+from tidemark.sources.raw import read_table, table_path
 from tidemark.sources.store import TableStore
 
 BUCKETS = 16
+TASK_BYTES = 256 << 20  # of raw data that one task writes
 KILLING_SPREE = "Killing Spree"
 
 # Sort layouts compared by match_layout_sizes: name -> sort columns; each is
@@ -55,16 +56,20 @@ def _joined(spark, source_dir):
 
 
 def match_bucketed_join(spark: SparkSession, source_dir: str, store: TableStore | None = None,
-                        buckets: int = BUCKETS, files_per_bucket: int = 1) -> DataFrame:
+                        buckets: int = BUCKETS, task_bytes: int = TASK_BYTES) -> DataFrame:
     """The match job: broadcast lookups, three bucketed tables, shuffle-free joins.
 
     Automatic broadcast is off for the job so only the proven-small lookups
     are broadcast. The enriched matches, the player details and the named
     medals are written bucketed and sorted by match_id; joining them (the
     second join also on the gamertag) then needs no exchange. The result is
-    stored as a table and returned read back. Each bucket is written by
-    `files_per_bucket` tasks.
+    stored as a table and returned read back. A bucket is written by one task
+    for every `task_bytes` of its raw table.
     """
+    def files(table: str) -> int:
+        size = file_stats(spark, table_path(source_dir, table)).first()["bytes"]
+        return 1 + size // (buckets * task_bytes)
+
     store = _store(spark, source_dir, store)
     names = {t: store.catalog_name(t) for t in ("matches_bucketed", "match_details_bucketed",
                                                   "medals_bucketed", "match_player_medals")}
@@ -73,11 +78,11 @@ def match_bucketed_join(spark: SparkSession, source_dir: str, store: TableStore
                 "spark.sql.requireAllClusterKeysForCoPartition": "false"}
     with session_settings(spark, settings):
         write_bucketed(_enriched(spark, source_dir), names["matches_bucketed"], "match_id", buckets,
-                       store.path("matches_bucketed"), files_per_bucket)
+                       store.path("matches_bucketed"), files("matches"))
         write_bucketed(_t(spark, source_dir, "match_details"), names["match_details_bucketed"], "match_id",
-                       buckets, store.path("match_details_bucketed"), files_per_bucket)
+                       buckets, store.path("match_details_bucketed"), files("match_details"))
         write_bucketed(_named(spark, source_dir), names["medals_bucketed"], "match_id", buckets,
-                       store.path("medals_bucketed"), files_per_bucket)
+                       store.path("medals_bucketed"), files("medals_matches_players"))
         joined = bucketed_join_plan(spark, store)
         joined.write.mode("overwrite").option("path", store.path("match_player_medals")).saveAsTable(
             names["match_player_medals"])

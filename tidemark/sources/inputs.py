@@ -11,7 +11,7 @@ FILE = "path string, length bigint, modified timestamp"
 
 
 class InputLog:
-    """The loads of table `name` and the files of the folder or file `source` that each of them read.
+    """The loads of table `name` and the files of `sources`, folders or files, that each of them read.
 
     A load is numbered before it runs and recorded after its result is stored.
     A job that stopped in between runs again under the same number, so it
@@ -20,10 +20,10 @@ class InputLog:
     number from which loads are valid, is that of the new load.
     """
 
-    def __init__(self, store: TableStore, name: str, source: str):
+    def __init__(self, store: TableStore, name: str, *sources: str):
         self.store, self.table = store, f"{name}_inputs"
         self.files = (store.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                      .option("pathGlobFilter", "*.parquet").load(source)
+                      .option("pathGlobFilter", "*.parquet").load(list(sources))
                       .select("path", "length", F.col("modificationTime").alias("modified")))
         log = store.read(self.table, store.spark.createDataFrame([], f"{FILE}, first int, load int").schema)
         last = log.agg(F.max("load").alias("load"), F.max("first").alias("first")).first()

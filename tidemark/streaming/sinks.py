@@ -19,8 +19,8 @@ def jdbc_writer(table: str, url_env: str = URL_ENV, user_env: str = USER_ENV,
                 options: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
     """A micro-batch writer appending to `table`; URL and credentials come from the environment.
 
-    Delivery is at-least-once: every row carries its batch id, so a batch
-    replayed after a failure can be told apart and removed downstream.
+    Delivery is at-least-once: a batch replayed after a failure arrives again
+    under the same batch_id, so readers have to drop equal rows of a batch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         props = {"user": os.environ[user_env], "password": os.environ[password_env], **(options or {})}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType, StringType,
@@ -292,3 +294,80 @@ def teammate_pairs(details: DataFrame, outcomes: DataFrame) -> DataFrame:
     decided = F.col("wins") + F.col("losses")
     return pairs.select("team_id", "player_a", "player_b", "games", "wins", "losses",
                         F.when(decided > 0, F.col("wins") / decided).alias("win_share"), "points")
+
+
+def career_survival(activity: DataFrame, last_season: int) -> DataFrame:
+    """Share of players whose career lasts longer than 1, 2, ... seasons.
+
+    `activity` has one row per player_id and season. A player still active in
+    `last_season` counts among those who have lasted so long, but not as
+    ended: how long such a career will last is not known yet.
+    """
+    careers = activity.groupBy("player_id").agg(
+        (F.max("season") - F.min("season") + 1).alias("seasons"), (F.max("season") < last_season).alias("over"))
+    lengths = careers.groupBy("seasons").agg(F.count("*").alias("careers"), F.count_if("over").alias("ended"))
+    # One row per possible length, so one task orders them all.
+    every = lengths.agg(F.max("seasons").alias("longest")).select(F.explode(F.expr("sequence(1, longest)")).alias("seasons"))
+    by_length = Window.orderBy("seasons")
+    table = every.join(lengths, "seasons", "left").select(
+        "seasons", F.coalesce("ended", F.lit(0)).alias("ended"),
+        F.sum("careers").over(by_length.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("at_risk"))
+    return table.select(F.col("seasons").cast("int"), "at_risk", "ended", F.product(
+        1 - F.col("ended") / F.col("at_risk")).over(by_length).alias("survival"))
+
+
+def fitted_strengths(first: np.ndarray, second: np.ndarray, games: np.ndarray, wins: np.ndarray) -> np.ndarray:
+    """Most likely strengths of teams that met in pairs: team first[i] met second[i] in games[i] games.
+
+    `wins` are the wins of every team. Team a beats team b with chance
+    a / (a + b). Each team also has a win and a loss against a team of
+    strength 1, so that unbeaten teams stay finite. Newton's method on the
+    logarithms; a step that makes the results less likely is halved.
+    """
+    teams = len(wins)
+
+    def likelihood(level: np.ndarray) -> float:
+        lost = np.logaddexp(level[first], level[second])
+        return (wins + 1) @ level - games @ lost - 2 * np.logaddexp(level, 0).sum()
+
+    level, step = np.zeros(teams), np.ones(teams)
+    while np.abs(step).max(initial=0) > 1e-9:
+        ahead = 1 / (1 + np.exp(level[second] - level[first]))
+        even = 1 / (1 + np.exp(-level))
+        expected = 2 * even + np.bincount(first, games * ahead, teams) + np.bincount(second, games * (1 - ahead), teams)
+        spread = np.zeros((teams, teams))
+        np.add.at(spread, (first, second), games * ahead * (1 - ahead))
+        spread += spread.T
+        step = np.linalg.solve(np.diag(spread.sum(axis=1) + 2 * even * (1 - even)) - spread, wins + 1 - expected)
+        known = likelihood(level)
+        while likelihood(level + step) < known - 1e-9 * abs(known):
+            step /= 2
+        level = level + step
+    return np.exp(level)
+
+
+def team_strength(games: DataFrame) -> DataFrame:
+    """Games, wins and strength of every team and season, by whom it beat.
+
+    Games are first counted by season and pair of teams. A season's pairs are
+    fitted together, in one task per season.
+    """
+    played = games.where("home_team_wins IN (0, 1) AND home_team_id <> visitor_team_id")
+    home_first = F.col("home_team_id") < F.col("visitor_team_id")
+    first_won = home_first == (F.col("home_team_wins") == 1)
+    pairs = played.groupBy("season", F.least("home_team_id", "visitor_team_id").alias("first"),
+                           F.greatest("home_team_id", "visitor_team_id").alias("second")).agg(
+        F.count("*").alias("games"), F.count_if(first_won).alias("first_wins"))
+
+    def fit(rows: pa.Table) -> pa.Table:
+        first, second, played, won = (rows.column(c).to_numpy() for c in ("first", "second", "games", "first_wins"))
+        teams, place = np.unique(np.concatenate((first, second)), return_inverse=True)
+        a, b = place[:len(first)], place[len(first):]
+        total = np.bincount(a, played, len(teams)) + np.bincount(b, played, len(teams))
+        wins = np.bincount(a, won, len(teams)) + np.bincount(b, played - won, len(teams))
+        return pa.table({"season": pa.array([rows.column("season")[0].as_py()] * len(teams), pa.int32()),
+                         "team_id": teams, "games": total.astype(np.int64), "wins": wins.astype(np.int64),
+                         "strength": fitted_strengths(a, b, played, wins)})
+
+    return pairs.groupBy("season").applyInArrow(
+        fit, "season int, team_id bigint, games bigint, wins bigint, strength double")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,9 @@ CONTROL = "control"
 TREATMENT = "treatment"
 CRITICAL_Z = 1.96
 
+# Relative width of the classes into which profits are counted for an interval.
+CLASS_WIDTH = 0.01
+
 
 def assign_cells(units: DataFrame, experiments: list[str], key: str = "user_id") -> DataFrame:
     """Stable 50/50 split: treatment when the first 8 hex digits of
@@ -69,6 +73,46 @@ def two_proportion_by_cell(per_unit: DataFrame, flag: str, extra_sum: str) -> Da
     return out.withColumn("significant", F.coalesce(F.abs("z_stat") > CRITICAL_Z, F.lit(False)))
 
 
+def _mean_draws(units: np.ndarray, means: np.ndarray, draws: int, seed: int) -> np.ndarray:
+    """Means of `draws` samples, as large as the cell, from a cell with so many `units` of each of the `means`."""
+    rng, total, found = np.random.default_rng(seed), int(units.sum()), []
+    for _ in range(0, draws, 1000):
+        found.append(rng.multinomial(total, units / total, size=1000) @ means / total)
+    return np.concatenate(found)
+
+
+def profit_intervals(cells: DataFrame, profits: DataFrame, draws: int = 10_000) -> DataFrame:
+    """Per experiment, treatment's mean profit minus control's, and the middle 95% of what chance would give.
+
+    Chance is `draws` samples from each cell, with replacement and of its size.
+    Units are first counted in classes of profits that differ by at most 1%,
+    and samples are drawn from these counts. So the work after the one pass
+    over all units is the same for any number of them, and the result does not
+    depend on their order. Experiments without units in both cells are left out.
+    """
+    made = F.coalesce("profit", F.lit(0))
+    size = 1 + F.floor(F.log(F.abs(made).cast("double") * 100) / CLASS_WIDTH)
+    classes = (cells.join(profits.select("user_id", "profit"), "user_id", "left")
+               .groupBy("experiment", "cell", F.when(made == 0, 0).otherwise(F.signum(made) * size).alias("class"))
+               .agg(F.count("*").alias("units"), F.sum(made).alias("profit"))
+               .orderBy("experiment", "cell", "class").collect())
+    counted: dict[str, dict[str, list]] = {}
+    for row in classes:
+        counted.setdefault(row["experiment"], {}).setdefault(row["cell"], []).append((row["units"], row["profit"]))
+    found = []
+    for experiment, by_cell in counted.items():
+        if len(by_cell) < 2:
+            continue
+        means, samples = {}, {}
+        for seed, cell in enumerate((CONTROL, TREATMENT)):
+            units = np.array([n for n, _ in by_cell[cell]])
+            means[cell] = float(sum(profit for _, profit in by_cell[cell]) / int(units.sum()))
+            samples[cell] = _mean_draws(units, np.array([float(profit / n) for n, profit in by_cell[cell]]), draws, seed)
+        low, high = np.quantile(samples[TREATMENT] - samples[CONTROL], [0.025, 0.975])
+        found.append((experiment, means[TREATMENT] - means[CONTROL], float(low), float(high)))
+    return cells.sparkSession.createDataFrame(found, "experiment string, difference double, low double, high double")
+
+
 def profit_by_cell(cells: DataFrame, profits: DataFrame) -> DataFrame:
     """Per experiment and cell: units, buyers, their profit and the test of its mean.
 

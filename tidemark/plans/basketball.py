@@ -108,6 +108,16 @@ def player_state_backfill(spark: SparkSession, source_dir: str, store: TableStor
     return stored
 
 
+def career_length_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated share of players who last longer than each number of seasons."""
+    return an.career_survival(_activity(spark, source_dir), _last_season(spark, source_dir) or 0)
+
+
+def team_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Teams of every season rated by whom they beat."""
+    return an.team_strength(_games(spark, source_dir))
+
+
 def player_state_tracking(spark: SparkSession, source_dir: str, season: int = TRACKED_SEASON,
                           store: TableStore | None = None, seed: bool = True) -> DataFrame:
     """Season step: last season's stored state plus this season's activity.
@@ -273,3 +283,11 @@ SELECT team_id, a.player_id AS player_a, b.player_id AS player_b, count(*)::BIGI
        END AS win_share, sum(a.pts + b.pts)::BIGINT AS points
 FROM pl a JOIN pl b USING (game_id, team_id) JOIN tg USING (game_id, team_id)
 WHERE a.player_id < b.player_id GROUP BY team_id, a.player_id, b.player_id"""
+
+CAREER_LENGTH_SURVIVAL_SQL = """
+WITH c AS (SELECT player_id, max(season) - min(season) + 1 AS seasons, max(season) < (SELECT max(season) FROM games) AS over
+           FROM game_details JOIN games USING (game_id) GROUP BY player_id),
+s AS (SELECT unnest(generate_series(1, max(seasons)))::INTEGER AS seasons FROM c),
+r AS (SELECT s.seasons, count(*)::BIGINT AS at_risk, count(*) FILTER (c.seasons = s.seasons AND over)::BIGINT AS ended
+      FROM s JOIN c ON c.seasons >= s.seasons GROUP BY s.seasons)
+SELECT *, product(1 - ended / at_risk) OVER (ORDER BY seasons) AS survival FROM r"""

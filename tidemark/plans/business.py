@@ -194,6 +194,11 @@ def experiment_profit_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return ex.profit_by_cell(experiment_assignment(spark, source_dir), unit_profit(spark, source_dir))
 
 
+def experiment_profit_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The range in which each experiment's effect on profit per user plausibly lies."""
+    return ex.profit_intervals(experiment_assignment(spark, source_dir), unit_profit(spark, source_dir))
+
+
 def profit_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each month's profit has moved since its first report, as orders changed later."""
     loads = (_t(spark, source_dir, "report_loads").where("report = 'profit' AND loaded_at IS NOT NULL")

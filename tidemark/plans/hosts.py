@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from tidemark.operators import facts
+from tidemark.operators import facts, shifts
 from tidemark.sources.inputs import InputLog
 from tidemark.sources.raw import read_events, read_table, table_path
 from tidemark.sources.store import TableStore
@@ -210,6 +210,14 @@ def top_pages_by_host(spark: SparkSession, source_dir: str, first_day: str | Non
     return facts.top_pages(_stored_days(store, "host_pages", facts.HOST_PAGES, first_day, last_day))
 
 
+def host_traffic_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a host's daily hits moved to a new level, a sign of broken tracking or a changed feed."""
+    daily = facts.with_event_day(_events(spark, source_dir).select("host", "event_time")).groupBy("host", "day").agg(
+        F.count("*").alias("hits"))
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    return shifts.level_shifts(daily, first or facts.as_date(START), last or facts.as_date(START))
+
+
 def bot_traffic_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each host's daily hits from crawler browsers."""
     return facts.crawler_share(_events(spark, source_dir), read_table(spark, source_dir, "devices"))

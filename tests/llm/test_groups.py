@@ -135,7 +135,15 @@ def test_embedding_groups(spark, monkeypatch, bucket, block):
 def test_hyperplanes_at_every_size(largest):
     tables, signs = embeddings.hash_sizes(largest, 0.93, 0.9999)
     agree = (1 - np.arccos(0.93) / np.pi) ** signs
-    assert tables > 1 and signs >= 4 and (1 - agree) ** tables <= (1e-4 if largest > 256 else 1e-9) * 1.001
+    assert tables > 1 and signs >= 4 and (1 - agree) ** tables <= 1e-4 * 1.001
+
+
+def test_linked_vectors_with_repeated_and_missing_ids(spark):
+    """Two groups of vectors; id 7 is in both, which does not join them."""
+    rows = [(7, [1.0, 0.0]), (None, [1.0, 0.1]), (7, [0.0, 1.0]), (3, [0.1, 1.0]), (9, [-1.0, 0.0])]
+    vectors = spark.createDataFrame([(i, v, 0) for i, v in rows], "vec_id bigint, embedding array<double>, label int")
+    got = sorted((tuple(r.asDict().values()) for r in embeddings.near_duplicate_vectors(vectors).collect()), key=str)
+    assert got == sorted([(7, 1, 7, True), (None, 1, 7, None), (7, 1, 3, False), (3, 1, 3, True), (9, 0, 9, True)], key=str)
 
 
 def test_empty_tables(spark):

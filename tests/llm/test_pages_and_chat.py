@@ -100,6 +100,16 @@ def test_chat_round_trip(spark):
     assert chat.conversation_digests(chat.reply_examples(turns.limit(0))).count() == 0
 
 
+def test_archives_of_pages_with_repeated_and_missing_ids(spark, tmp_path):
+    rows = [(1, "a", "<p>one"), (2, "b", "<p>one"), (2, "c", "<p>two"), (None, "d", "<p>one"), (None, "e", None)]
+    records = archives.page_records(spark.createDataFrame(rows, PAGES))
+    streams = archives.write_streams(records, f"file://{tmp_path}/whole", DATE)
+    got = archives.read_pages(archives.seekable(streams, f"file://{tmp_path}/members")).collect()
+    assert Counter((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in got) == Counter(
+        [(1, 6, "response", None), (2, 6, "revisit", 1), (2, 6, "response", None), (None, 6, "response", None),
+         (None, 0, "response", None)])
+
+
 @pytest.mark.parametrize("streams", [1, 3, 20, 1500])
 def test_streams_stay_within_a_block_of_their_share(streams):
     rng = random.Random(streams)

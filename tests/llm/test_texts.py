@@ -83,6 +83,33 @@ def test_near_copies_keep_their_lines(spark):
     assert [got[i] for i in range(300)] == [t.replace("\nmenu", "") for t in texts]
 
 
+@pytest.mark.parametrize("pages", [10, 60, 200])
+def test_sites_that_are_mostly_template(spark, pages):
+    """Eight of ten lines are the same on every page of a made-up site; a sixth of another's pages are near copies."""
+    rng = random.Random(pages)
+    template = [prose(rng, 12) for _ in range(8)]
+    own = ["\n".join(prose(rng, 12) for _ in range(2)) for _ in range(pages)]
+    shared = "\n".join(prose(rng, 12) for _ in range(6))
+    copies = [f"{shared}\nread by {i}" if i < pages // 6 else "\n".join(prose(rng, 12) for _ in range(3))
+              for i in range(pages)]
+    docs = docs_of(spark, ["\n".join([*template[:4], text, *template[4:]]) for text in own])
+    docs = docs.union(docs_of(spark, ["\n".join([*template, text]) for text in copies], "copies"))
+    got = {(r.source, r.doc_id): r.text for r in line_dedup.drop_boilerplate_lines(docs).collect()}
+    assert got == {(site, i): text for site, texts in (("s", own), ("copies", copies)) for i, text in enumerate(texts)}
+
+
+def test_verdicts_go_by_text_and_are_the_same_again(spark):
+    """Good and bad made-up texts that share an id or have none."""
+    rng = random.Random(3)
+    good = [prose(rng, 80) for _ in range(300)]
+    rows = [(i % 50 if i % 7 else None, text, "en", "s", 0) for i, text in enumerate([*good, *["short"] * 60])]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert Counter(r.text for r in quality.keep_good(docs).collect()) == Counter(good)
+    texts = quality.measured(docs).where("n_words >= 50")
+    limits = [sorted(map(tuple, quality.adaptive_limits(texts.repartition(n)).collect())) for n in (1, 7)]
+    assert limits[0] == limits[1]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     from tokenizers import Tokenizer

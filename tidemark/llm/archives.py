@@ -33,16 +33,16 @@ def page_records(pages: DataFrame, min_payload: int = 0) -> DataFrame:
     digests = pages.select("page_id", F.sha1(payload).alias("sha1"), F.length(payload).alias("bytes"))
     first = (digests.where(F.col("bytes") >= min_payload).groupBy("sha1")
              .agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last").drop("last"))
-    repeats = stored(digests.join(first, "sha1").where("page_id > first").select("page_id", "first").distinct())
+    repeats = stored(digests.join(first, "sha1").where("page_id > first").select("page_id", "sha1", "first").distinct())
     return (pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
-            .join(repeats, "page_id", "left").withColumnRenamed("first", "refers_to"))
+            .join(repeats, ["page_id", "sha1"], "left").withColumnRenamed("first", "refers_to"))
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, sha1: str, refers_to: int | None, date: str) -> bytes:
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, sha1: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record. A revisit keeps the HTTP header of its page but not the payload."""
     block = HTTP.format(len(payload)).encode() + (payload if refers_to is None else b"")
     header = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-              f"WARC-Record-ID: {RECORD_ID.format(page_id)}", f"WARC-Date: {date}",
+              f"WARC-Record-ID: {RECORD_ID.format('' if page_id is None else page_id)}", f"WARC-Date: {date}",
               f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(sha1)).decode()}",
               "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if url is not None:
@@ -179,7 +179,8 @@ def read_pages(archives: DataFrame) -> DataFrame:
              "record_type": pa.string(), "refers_to": pa.int64()}
 
     def page(record_id: str | None) -> int | None:
-        return int(record_id.rpartition(":")[2].rstrip(">")) if record_id else None
+        number = (record_id or "").rpartition(":")[2].rstrip(">")
+        return int(number) if number else None
 
     def parsed(record: bytes) -> tuple:
         from hashlib import sha1

@@ -17,9 +17,8 @@ from tidemark.sources.raw import read_table
 # Distinct vectors of one label that share a bucket on average.
 BUCKET = 256
 
-# Signs per table at least, and the recall where tables are cheap: labels of up to BUCKET vectors.
+# Signs per table at least.
 LEAST_SIGNS = 4
-SMALL_RECALL = 1 - 1e-9
 
 # Vectors of one bucket that are compared at once; larger buckets are cut.
 BLOCK = 1024
@@ -32,8 +31,6 @@ def hash_sizes(largest_label: int, threshold: float, recall: float) -> tuple[int
     right at the threshold then agrees on one less often, which takes more
     tables to find it with probability `recall`.
     """
-    if largest_label <= BUCKET:
-        recall = max(recall, SMALL_RECALL)
     signs = max(LEAST_SIGNS, math.ceil(math.log2(max(largest_label, 1) / BUCKET)))
     agree = min((1 - math.acos(threshold) / math.pi) ** signs, 0.99)
     return math.ceil(math.log(1 - recall) / math.log(1 - agree)), signs
@@ -79,7 +76,9 @@ def _compare_block(threshold: float):
         if low != high:
             linked &= own[:, None] != own[None, :]
         x, y = np.nonzero(linked)
-        new = ~(signatures[x, :table] == signatures[y, :table]).any(axis=1)
+        new = np.ones(len(x), dtype=bool)
+        for earlier in signatures[:, :table].T:
+            new &= earlier[x] != earlier[y]
         links = np.bincount(x[new], weights=copies[y[new]], minlength=rows.num_rows).astype(np.int64)
         stars = np.array(spanning_stars(linked), dtype=np.int64).reshape(-1, 2)
         return pa.table({"node": nodes[stars[:, 1]], "root": nodes[stars[:, 0]], "links": links[stars[:, 1]]})
@@ -87,7 +86,7 @@ def _compare_block(threshold: float):
     return compare
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.9999,
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.999999,
                            seed: int = 20_011) -> DataFrame:
     """Links of vectors with equal labels and a cosine of at least `threshold`.
 
@@ -101,14 +100,15 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, recall:
     A row links with nothing if its label is NULL or its vector is NULL,
     empty, zero or has a NULL or non-finite component. Vectors of different
     lengths never link. Equal vectors are compared once and counted as often
-    as they occur. Buckets larger than BLOCK are cut, and every two parts are
+    as they occur; rows may share a vec_id or have none. Buckets larger than BLOCK are cut, and every two parts are
     compared in a task of their own. An empty table gives an empty result.
     """
     usable = F.expr("label IS NOT NULL AND exists(embedding, x -> x <> 0) AND "
                     "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))")
     rows = vectors.select("vec_id", "label", "embedding")
     classes = stored(rows.where(usable).groupBy("label", "embedding")
-                     .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+                     .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+                     .withColumn("node", F.monotonically_increasing_id()))
     largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     tables, signs = hash_sizes(largest, threshold, recall)
     kinds = ", ".join(f"{name} {kind}" for name, kind in classes.dtypes)
@@ -127,10 +127,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, recall:
                    .applyInArrow(_compare_block(threshold), "node bigint, root bigint, links bigint"))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    groups = connected_components(found.select("node", "root"))
-    of_class = (classes.join(links, "node", "left").join(groups, "node", "left")
+    groups = stored(connected_components(found.select("node", "root")).join(classes.select("node", "first"), "node"))
+    groups = groups.join(groups.groupBy("component_id").agg(F.min("first").alias("component")), "component_id")
+    of_class = (classes.join(links, "node", "left").join(groups.select("node", "component"), "node", "left")
                 .select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
-                        F.coalesce("component_id", "node").alias("component")))
+                        F.coalesce("component", "first").alias("component")))
     return rows.join(of_class, ["label", "embedding"], "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),

@@ -13,10 +13,11 @@ from tidemark.sources.raw import read_table
 SAMPLES = 7
 
 
-def page_weights(docs: DataFrame) -> DataFrame:
+def page_weights(docs: DataFrame, templates: DataFrame) -> DataFrame:
     """source, page (MD5 of the text) and weight of every distinct text.
 
-    Pages that share most of their text share one weight of about 1. Each of
+    `templates` has per source the digests of lines that are set aside first.
+    Pages that share most of their other text share one weight of about 1. Each of
     SAMPLES hash functions picks a line of the page, long lines more often:
     two pages get the same pick with the share of text that they have in
     common as probability. The weight is 1 divided by the median number of
@@ -25,8 +26,10 @@ def page_weights(docs: DataFrame) -> DataFrame:
     chance = "(pmod(xxhash64(line, i), 4503599627370496L) + 0.5D) / 4503599627370496D"
     picks = (f"transform(sequence(1, {SAMPLES}), i -> array_min(transform(lines, "
              f"line -> struct(-ln({chance}) / length(line) AS turn, xxhash64(line) AS pick))).pick)")
-    pages = stored(docs.select("source", F.md5("text").alias("page"), F.expr(
-        "filter(array_distinct(split(text, '\n')), line -> trim(line) <> '')").alias("lines"))
+    own = ("filter(array_distinct(split(text, '\n')), line -> trim(line) <> '' "
+           "AND NOT array_contains(coalesce(template, array()), md5(line)))")
+    pages = stored(docs.join(templates, "source", "left")
+                   .select("source", F.md5("text").alias("page"), F.expr(own).alias("lines"))
         .select("source", "page", F.expr(picks).alias("picks")).distinct())
     picked = pages.select("source", "page", F.posexplode("picks").alias("i", "pick"))
     shared = stored(picked.groupBy("source", "i", "pick").agg(F.count("*").alias("n")).where("n > 1"))
@@ -46,17 +49,26 @@ def boilerplate_lines(docs: DataFrame, max_ratio: float = 0.05, min_pages: int =
 
     Returns source and lines (array of MD5 digests). A site has at most as
     many as its pages have lines on average, divided by `max_ratio`.
+
+    Lines on more than half of a site's pages are its template. They are set
+    aside before pages are compared, or else the pages of a site that is mostly
+    template would all look alike.
     """
     docs = docs.where("source IS NOT NULL AND text IS NOT NULL").select("source", "text")
-    weights = stored(page_weights(docs))
-    totals = stored(weights.groupBy("source").agg(F.sum("weight").alias("total")))
     lines = (docs.select("source", F.md5("text").alias("page"), F.explode(F.split("text", "\n")).alias("line"))
              .where("trim(line) <> ''").select("source", "page", F.md5("line").alias("line")))
 
+    counts = stored(lines.distinct().groupBy("source", "line").agg(F.count("*").alias("n"))
+                    .where(F.col("n") >= min_pages))
+    sizes = docs.groupBy("source").agg(F.count_distinct(F.md5("text")).alias("pages"))
+    templates = stored(counts.join(sizes, "source").where("2 * n > pages")
+                       .groupBy("source").agg(F.collect_list("line").alias("template")))
+    weights = stored(page_weights(docs, templates))
+    totals = stored(weights.groupBy("source").agg(F.sum("weight").alias("total")))
+
     # No line has more weight than pages, so only those on enough pages are weighed.
-    often = stored(lines.distinct().groupBy("source", "line").agg(F.count("*").alias("n"))
-                   .where(F.col("n") >= min_pages).join(totals, "source")
-                   .where(F.col("n") > max_ratio * F.col("total")).select("source", "line", "total"))
+    often = stored(counts.join(totals, "source").where(F.col("n") > max_ratio * F.col("total"))
+                   .select("source", "line", "total"))
     return (lines.join(often, ["source", "line"]).distinct().join(weights, ["source", "page"])
             .groupBy("source", "line", "total").agg(F.sum("weight").alias("n"))
             .where((F.col("n") >= min_pages) & (F.col("n") > max_ratio * F.col("total")))

@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.workspace import stored
@@ -32,6 +32,10 @@ TRAITS = {
     "word_chars / n_words": 3.0,
 }
 
+# Values of a trait in one class of a sketch differ by less than this factor. 0 has a class of its own.
+CLASS_WIDTH = 1.01
+NO_VALUE = -1_000_000
+
 # Texts of a language and source that count as much as the rest of the language.
 EVEN_TEXTS = 20
 
@@ -70,32 +74,47 @@ def measured(docs: DataFrame) -> DataFrame:
         measure, "doc_id bigint, lang string, source string, " + ", ".join(f"{c} bigint" for c in MEASURES))
 
 
-def _limit(sketch: str, slack: float) -> Column:
-    """Upper end of the usual range: the upper quartile plus three quartile distances."""
-    low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-    return high + 3 * (high - low) + slack
+def _usual_limits(sketches: DataFrame, group: list[str]) -> DataFrame:
+    """group, trait, texts and limit, the upper end of the usual range.
+
+    That is the upper quartile plus three times the distance of the quartiles.
+    """
+    by_value = Window.partitionBy(*group, "trait").orderBy("class")
+    seen = F.sum("n").over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    texts = F.sum("n").over(Window.partitionBy(*group, "trait"))
+    ranked = sketches.select(*group, "trait", "class", seen.alias("seen"), texts.alias("texts"))
+
+    def quartile(share: float) -> Column:
+        place = F.min(F.when(F.col("seen") > share * (F.col("texts") - 1), F.col("class")))
+        return F.when(place > NO_VALUE, F.pow(F.lit(CLASS_WIDTH), place + 0.5)).otherwise(0)
+
+    low, high = quartile(0.25), quartile(0.75)
+    return ranked.groupBy(*group, "trait").agg(F.max("texts").alias("texts"), (high + 3 * (high - low)).alias("limit"))
 
 
 def adaptive_limits(texts: DataFrame) -> DataFrame:
     """Per lang and source, the largest usual value of every trait.
 
-    The traits are sketched per group in one pass. Sketches merge, so those
-    of a language's sources also give its own quantiles. A group's limits lie
-    between its own and the language's: with n texts, its own have the weight
-    n and the language's have EVEN_TEXTS, so one more text never changes them
-    much.
+    A sketch of a trait counts its values in classes of a fixed relative width.
+    Sketches merge by addition, so those of a language's sources also give its
+    own quartiles, and the same texts always give the same limits. A group's
+    limits lie between its own and the language's: with n texts, its own have
+    the weight n and the language's have EVEN_TEXTS, so one more text never
+    changes them much.
     """
-    traits = [f"t{i}" for i in range(len(TRAITS))]
-    values = [F.expr(rule).alias(name) for name, rule in zip(traits, TRAITS)]
-    groups = (texts.select("lang", "source", *values).groupBy("lang", "source")
-              .agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(t).alias(t) for t in traits]))
-    groups = stored(groups)
-    langs = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(t).alias(f"lang_{t}") for t in traits])
-    own = F.col("n") / (F.col("n") + EVEN_TEXTS)
-    limits = [own * _limit(t, slack) + (1 - own) * _limit(f"lang_{t}", slack)
-              for t, slack in zip(traits, TRAITS.values())]
-    return (groups.join(langs.withColumnRenamed("lang", "of_lang"), F.expr("lang <=> of_lang"))
-            .select("lang", "source", F.array(*limits).alias("limits")))
+    values = F.array(*[F.expr(rule) for rule in TRAITS])
+    value_class = F.when(F.col("value") > 0, F.floor(F.log("value") / F.log(F.lit(CLASS_WIDTH)))).otherwise(NO_VALUE)
+    sketches = stored(texts.select("lang", "source", F.posexplode(values).alias("trait", "value"))
+                      .groupBy("lang", "source", "trait", value_class.alias("class")).agg(F.count("*").alias("n")))
+    merged = sketches.groupBy("lang", "trait", "class").agg(F.sum("n").alias("n"))
+    langs = _usual_limits(merged, ["lang"]).select(
+        F.col("lang").alias("of_lang"), F.col("trait").alias("of_trait"), F.col("limit").alias("of_all"))
+    own = F.col("texts") / (F.col("texts") + EVEN_TEXTS)
+    slack = F.array(*[F.lit(slack) for slack in TRAITS.values()])[F.col("trait")]
+    limit = own * F.col("limit") + (1 - own) * F.col("of_all") + slack
+    return (_usual_limits(sketches, ["lang", "source"]).join(langs, F.expr("lang <=> of_lang AND trait = of_trait"))
+            .groupBy("lang", "source").agg(F.sort_array(F.collect_list(F.struct("trait", limit.alias("limit"))))
+                                           .alias("limits")).withColumn("limits", F.col("limits.limit")))
 
 
 def judged(docs: DataFrame, min_words: int = 50, max_repeated: int = 50) -> DataFrame:
@@ -122,9 +141,12 @@ def judged(docs: DataFrame, min_words: int = 50, max_repeated: int = 50) -> Data
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """`docs` without the documents that judged() rejects."""
-    rejected = stored(judged(docs).where("NOT kept").select("doc_id"))
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """`docs` without the documents that judged() rejects, each by its own text, whatever its doc_id."""
+    content = F.xxhash64("lang", "source", "text")
+    verdicts = judged(docs.select(content.alias("doc_id"), "text", "lang", "source"))
+    rejected = stored(verdicts.where("NOT kept").select(F.col("doc_id").alias("rejected")).distinct())
+    rows = docs.select(F.struct(*docs.columns).alias("row"), content.alias("content"))
+    return rows.join(rejected, F.col("content") == F.col("rejected"), "left_anti").select("row.*")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -211,3 +213,61 @@ def attribute_orders(orders: DataFrame, touches: DataFrame) -> DataFrame:
     return (both.withColumn("latest", same_day).where(F.col("order").isNotNull())
             .join(carried, ["user_id", "day"], "left")
             .select("order.*", found["referrer"].alias("referrer"), found["touch_time"].alias("touch_time")))
+
+
+def _recent_levels(visits: DataFrame, orders: DataFrame, as_of: dt.date, days: int = 28) -> DataFrame:
+    """Every user known by the end of `as_of`, with levels for how often they came and ordered in the last `days`.
+
+    A level stands for twice as many days or orders as the one below.
+    """
+    recent = F.col("day") > F.lit(as_of - dt.timedelta(days=days))
+    came = visits.where(F.col("day") <= F.lit(as_of)).groupBy("user_id").agg(
+        F.count_distinct(F.when(recent, F.col("day"))).alias("came"), F.lit(0).alias("ordered"))
+    ordered = orders.where(F.col("known") <= F.lit(as_of)).groupBy("user_id").agg(
+        F.lit(0).alias("came"), F.count_distinct(F.when(recent, F.col("order_id"))).alias("ordered"))
+    level = [F.least(F.floor(F.log2(1 + F.sum(c))), F.lit(4)).alias(c) for c in ("came", "ordered")]
+    return came.union(ordered).groupBy("user_id").agg(*level)
+
+
+def buyers_between(orders: DataFrame, after: dt.date, through: dt.date) -> DataFrame:
+    """Users with an order after the day `after`, up to the day `through` and known by then."""
+    inside = (F.col("day") > F.lit(after)) & (F.col("day") <= F.lit(through)) & (F.col("known") <= F.lit(through))
+    return orders.where(inside).select("user_id").distinct()
+
+
+def order_chances(visits: DataFrame, orders: DataFrame, as_of: dt.date, ahead: int = 14) -> DataFrame:
+    """user_id and the chance that the user orders in the `ahead` days after `as_of`.
+
+    `visits` has user_id and day; `orders` has user_id, order_id, day and
+    known, the day on which that version of the order became known. Later rows
+    play no part. A chance is the share of buyers, in the last `ahead` days,
+    among users who had come and ordered as often before as this one has now.
+    Small groups lean towards the share among all users.
+    """
+    before = as_of - dt.timedelta(days=ahead)
+    bought = buyers_between(orders, before, as_of).withColumn("bought", F.lit(1))
+    groups = (_recent_levels(visits, orders, before).join(bought, "user_id", "left")
+              .groupBy("came", "ordered").agg(F.count("*").alias("users"), F.count("bought").alias("buyers")))
+    buyers, users = groups.agg(F.sum("buyers"), F.sum("users")).first()
+    overall = (buyers or 0) / (users or 1)
+    # At most one row for each of the 25 pairs of levels.
+    chances = groups.select("came", "ordered", ((F.col("buyers") + overall) / (F.col("users") + 1)).alias("chance"))
+    return _recent_levels(visits, orders, as_of).join(F.broadcast(chances), ["came", "ordered"], "left").select(
+        "user_id", F.coalesce("chance", F.lit(overall)).alias("chance"))
+
+
+def chance_quality(chances: DataFrame, buyers: DataFrame) -> DataFrame:
+    """How well `chances` fit the `buyers` seen later, in one row.
+
+    Returns users, buyers, expected (the sum of all chances) and ranked, the
+    share of pairs of a buyer and another user in which the buyer had the
+    higher chance; equal chances count half.
+    """
+    seen = chances.join(buyers.withColumn("bought", F.lit(1)), "user_id", "left").groupBy("chance").agg(
+        F.count("bought").alias("buyers"), F.count("*").alias("users"))
+    others = F.col("users") - F.col("buyers")
+    below = F.sum(others).over(Window.orderBy("chance")) - others / 2  # one row per distinct chance
+    return seen.withColumns({"others": others, "pairs": F.col("buyers") * below}).agg(
+        F.sum("users").alias("users"), F.sum("buyers").alias("buyers"),
+        F.sum(F.col("chance") * F.col("users")).alias("expected"),
+        (F.sum("pairs") / F.nullif(F.sum("buyers") * F.sum("others"), F.lit(0))).alias("ranked"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -9,6 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tidemark.functions.columns import parse_utc_text, utc_date, utc_month
 from tidemark.operators import experiments as ex
 from tidemark.operators import kpis, web
+from tidemark.operators.facts import as_date
 from tidemark.operators.quality import require_unique_keys
 from tidemark.plans.web import IPV4_NUMBER_SQL
 from tidemark.sources.raw import read_events, read_table
@@ -131,6 +134,24 @@ def order_versions_upsert(spark: SparkSession, source_dir: str, store: TableStor
     return store.read("orders_current", schema).select(*purchases.columns)
 
 
+def order_propensity(spark: SparkSession, source_dir: str, as_of: str = "2023-02-14",
+                     store: TableStore | None = None) -> DataFrame:
+    """Chance of every known user to order in the two weeks after `as_of`, to decide who gets a discount.
+
+    The same estimate as of two weeks earlier is compared with the orders since
+    then; how well it did is stored as order_propensity_quality.
+    """
+    day = as_date(as_of)
+    before = day - dt.timedelta(days=14)
+    visits = _timed(read_events(spark, source_dir)).where("user_id IS NOT NULL").select(
+        "user_id", utc_date("event_time").alias("day"))
+    orders = _t(spark, source_dir, "purchases").where("user_id IS NOT NULL").select(
+        "user_id", "order_id", utc_date("ordered_at").alias("day"), utc_date("updated_at").alias("known"))
+    quality = kpis.chance_quality(kpis.order_chances(visits, orders, before), kpis.buyers_between(orders, before, day))
+    _store(spark, source_dir, store).publish(quality.withColumn("as_of", F.lit(before)), "order_propensity_quality")
+    return kpis.order_chances(visits, orders, day)
+
+
 def experiment_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stable 50/50 cells of every signed-in user for each experiment."""
     users = read_events(spark, source_dir).where(F.col("user_id").isNotNull()).select("user_id")

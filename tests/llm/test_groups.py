@@ -103,6 +103,21 @@ def test_every_distance_finds_all_links(spark, distance):
     assert got == [(a, b) for i, a in enumerate(prints) for b in prints[i + 1:] if (a ^ b).bit_count() <= distance]
 
 
+@pytest.mark.parametrize("job", [simhash.keep_first_of_each_group])
+def test_variants_of_fingerprints_are_never_broadcast(spark, monkeypatch, job):
+    plans = []
+
+    def components(links):
+        plans.append(links._jdf.queryExecution().sparkPlan().toString())
+        return connected_components(links)
+
+    monkeypatch.setattr(simhash, "connected_components", components)
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "x y z")], "doc_id bigint, text string")
+    assert job(docs).count() == (2 if job is simhash.keep_first_of_each_group else 3)
+    joins = [line for line in plans[0].splitlines() if "Join" in line and "Inner" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_fingerprint_without_ids_still_links_its_neighbours(spark, monkeypatch):
     monkeypatch.setattr(simhash, "text_fingerprint", lambda text, words: int(text, 2))
     docs = spark.createDataFrame([(5, "0"), (None, "111"), (3, "111111")], "doc_id bigint, text string")

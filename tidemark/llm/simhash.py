@@ -128,7 +128,8 @@ def close_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     large = stored(keyed.groupBy("variant").count().where(F.col("count") > BLOCK)
                    .withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int")).drop("count"))
     small = keyed.join(large, "variant", "left_anti")
-    other = small.select("variant", F.col("fingerprint").alias("fingerprint_b"))
+    # Spark takes the variants for as few rows as the fingerprints, and would broadcast them.
+    other = small.select("variant", F.col("fingerprint").alias("fingerprint_b")).hint("merge")
     pairs = (small.join(other, "variant")
              .where(f"fingerprint < fingerprint_b AND bit_count(fingerprint ^ fingerprint_b) <= {max_distance}")
              .where(_in_first_shared_bucket(max_distance))

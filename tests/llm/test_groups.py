@@ -103,7 +103,7 @@ def test_every_distance_finds_all_links(spark, distance):
     assert got == [(a, b) for i, a in enumerate(prints) for b in prints[i + 1:] if (a ^ b).bit_count() <= distance]
 
 
-@pytest.mark.parametrize("job", [simhash.keep_first_of_each_group])
+@pytest.mark.parametrize("job", [simhash.keep_first_of_each_group, simhash.near_duplicates])
 def test_variants_of_fingerprints_are_never_broadcast(spark, monkeypatch, job):
     plans = []
 

@@ -175,6 +175,20 @@ def test_best_fit_is_best_fit():
         assert sum(n for _, _, n, _, _ in placed) == sum(counts.values())
 
 
+def test_new_words_are_looked_up_only_as_far_as_the_trie_knows_them():
+    class Children(dict):
+        asked = 0
+
+        def get(self, key, default=None):
+            self.asked += 1
+            return super().get(key, default)
+
+    trie = token_counts.PieceTrie({token_counts.SPACE: -1.0, "a": -1.0, "b": -1.0, "ab": -1.5})
+    trie.children = Children()
+    assert trie["ababab"] == 3 and trie.children.asked == 1
+    assert trie["abba"] == 3 and trie.children.asked == 4
+
+
 def test_token_counts_equal_plain_unigram(spark):
     from tokenizers import Tokenizer
     from tokenizers.models import Unigram

@@ -62,44 +62,53 @@ class PieceTrie(dict):
         self.children: dict[tuple[int, str], int] = {}
         self.best: list[tuple[float, int]] = [(0.0, 0)]
 
-    def _extend(self, text: str, end: int, path: list[tuple[float, int]]) -> tuple[float, int]:
-        """Best cut of text[:end], where path[i] is that of text[:i]."""
-        found = None
-        for start in range(end - 1, -1, -1):
-            piece = text[start:end]
-            if piece not in self.endings:
-                break
-            gain = self.endings[piece]
-            if gain is not None:
-                score, tokens = path[start]
-                cut = score + gain, -tokens - 1
-                if found is None or cut > found:
-                    found = cut
-        char = text[end - 1]
-        if self.endings.get(char) is None:
-            score, tokens = path[end - 1]
-            cut = score + self.unknown, -tokens - len(char.encode("utf-8", "surrogatepass"))
-            if found is None or cut > found:
-                found = cut
-        return found[0], -found[1]
+    def _extend(self, text: str, first: int, path: list[tuple[float, int]]) -> None:
+        """Adds the best cuts of text[:first] and all longer beginnings to `path`, where path[i] is that of text[:i]."""
+        endings = self.endings
+        for end in range(first, len(text) + 1):
+            start = end - 1
+            char = text[start]
+            gain = endings.get(char)
+            score, tokens = path[start]
+            if gain is None:
+                best, fewest = score + self.unknown, tokens + len(char.encode("utf-8", "surrogatepass"))
+            else:
+                best, fewest = score + gain, tokens + 1
+            if char in endings:
+                while start:
+                    start -= 1
+                    piece = text[start:end]
+                    if piece not in endings:
+                        break
+                    gain = endings[piece]
+                    if gain is not None:
+                        score, tokens = path[start]
+                        score += gain
+                        if score > best or score == best and tokens + 1 < fewest:
+                            best, fewest = score, tokens + 1
+            path.append((best, fewest))
 
     def __missing__(self, word: str) -> int:
         """Tokens of a pre-token, read off its last node."""
-        text, path, node = word.replace(" ", SPACE), [self.best[0]], 0
-        stored = len(word) <= MAX_STORED
-        for end, char in enumerate(text, 1):
-            child = self.children.get((node, char)) if stored else None
+        text, path = word.replace(" ", SPACE), [self.best[0]]
+        if len(word) > MAX_STORED:
+            self._extend(text, 1, path)
+            return path[-1][1]
+        children, best, node = self.children, self.best, 0
+        for char in text:
+            child = children.get((node, char))
             if child is None:
-                path.append(self._extend(text, end, path))
-                if not stored:
-                    continue
-                child = self.children[node, char] = len(self.best)
-                self.best.append(path[-1])
-            else:
-                path.append(self.best[child])
+                break
+            path.append(best[child])
             node = child
-        if stored:
-            self[word] = path[-1][1]
+        known = len(path)
+        self._extend(text, known, path)
+        # Nothing can follow a node that is new, so the rest of the path is new as well.
+        for char in text[known - 1:]:
+            children[node, char] = node = len(best)
+            best.append(path[known])
+            known += 1
+        self[word] = path[-1][1]
         return path[-1][1]
 
     def count_text(self, text: str) -> int:

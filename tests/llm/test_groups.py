@@ -118,6 +118,14 @@ def test_variants_of_fingerprints_are_never_broadcast(spark, monkeypatch, job):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_tables_of_all_documents_are_never_broadcast(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "x y z")], "doc_id bigint, text string")
+    found = simhash.near_duplicates(docs)
+    joins = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_fingerprint_without_ids_still_links_its_neighbours(spark, monkeypatch):
     monkeypatch.setattr(simhash, "text_fingerprint", lambda text, words: int(text, 2))
     docs = spark.createDataFrame([(5, "0"), (None, "111"), (3, "111111")], "doc_id bigint, text string")

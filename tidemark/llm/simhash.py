@@ -166,8 +166,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     prints = stored(fingerprints(docs.select(F.col("doc_id").cast("bigint"), "text"), shingle_words))
     classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     grouped = stored(_grouped(classes, max_distance))
-    found = grouped.join(grouped.groupBy("group").agg(F.min("first").alias("component_id")), "group")
-    return prints.join(found.select("fingerprint", "component_id"), "fingerprint").select(
+    # Both sides grow with the documents, so neither may pass through the driver as a broadcast.
+    smallest = grouped.groupBy("group").agg(F.min("first").alias("component_id")).hint("merge")
+    found = grouped.join(smallest, "group").select("fingerprint", "component_id").hint("merge")
+    return prints.join(found, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 

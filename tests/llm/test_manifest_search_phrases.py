@@ -5,6 +5,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,7 +169,7 @@ def made_up_phrases():
 @pytest.mark.parametrize("small", [False, True])
 def test_collocations(spark, monkeypatch, made_up_phrases, small):
     if small:  # containers burst and tries are handed on many times
-        for name, size in {"BURST": 4, "ENTRIES": 50, "WORDS": 40}.items():
+        for name, size in {"BURST": 4, "ENTRIES": 50, "WORDS": 40, "TOGETHER": 1}.items():
             monkeypatch.setattr(collocations, name, size)
     df = spark.createDataFrame([(t, lang, 1, 1) for lang, t in made_up_phrases], "text string, lang string, n int, a int")
     got = collocations.collocations(df.repartition(3), min_count=8, first=25)
@@ -179,6 +180,18 @@ def test_collocations_of_nothing(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
 
+def test_short_texts_are_numbered_together(monkeypatch):
+    numbered = []
+    of_text = collocations._Words.of_text
+    monkeypatch.setattr(collocations._Words, "of_text", lambda self, text: numbered.append(text) or of_text(self, text))
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "de"] * 50, "text": ["one two", "eins zwei drei"] * 50})
+    every = np.full((1 << collocations.FILTER_BITS) // 8, 255, dtype=np.uint8)
+    runs = [run.to_pylist() for run in collocations._count_phrases([2, 3], every, 2)(iter([batch]))]
+    assert len(numbered) == 2
+    assert {(r["lang"], r["phrase"]): r["n"] for run in runs for r in run} == {
+        ("en", "one two"): 50, ("de", "eins zwei"): 50, ("de", "zwei drei"): 50, ("de", "eins zwei drei"): 50}
+
+
 def test_trie_counts_and_spills(monkeypatch):
     monkeypatch.setattr(collocations, "BURST", 3)
     rng = random.Random(1)

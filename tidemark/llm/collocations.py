@@ -26,6 +26,9 @@ WORDS = 1_000_000
 # Hashes of pairs that a task counts at once.
 PAIRS = 4_000_000
 
+# Bytes of text that a task numbers and hashes at once.
+TOGETHER = 30_000
+
 # Bits of a phrase's hash, and of the filter that tells which phrases may be
 # frequent, as a power of 2.
 HASH_BITS = 40
@@ -170,6 +173,21 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
             yield lang, text.as_py()
 
 
+def _joined_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The texts of each language as pieces of longer ones, since every array costs time however short it is."""
+    for batch in batches:
+        waiting: dict[str, list[bytes]] = {}
+        sizes = Counter()
+        for lang, text in _texts([batch]):
+            waiting.setdefault(lang, []).append(text)
+            sizes[lang] += len(text)
+            if sizes[lang] >= TOGETHER:
+                yield lang, b"\n".join(waiting.pop(lang))
+                del sizes[lang]
+        for lang, texts in waiting.items():
+            yield lang, b"\n".join(texts)
+
+
 def _run(lang: str, counts: list[tuple[bytes, int]]) -> pa.RecordBatch:
     """A sorted run of phrases and how often they occur."""
     counts.sort()
@@ -214,7 +232,7 @@ def _hash_pairs(frequent: np.ndarray):
             found = np.unique(np.concatenate(waiting or [np.empty(0, np.int64)]), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(column) for column in found], ["hash", "n"])
 
-        for lang, text in _texts(batches):
+        for lang, text in _joined_texts(batches):
             words = langs.get(lang) or langs.setdefault(lang, _Words(lang))
             ids = words.of_text(text)
             good, _ = _possible(ids, words, frequent, 1)
@@ -247,7 +265,7 @@ def _count_phrases(sizes: Sequence[int], frequent: np.ndarray, part: int):
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs: dict[str, tuple[_Words, PhraseTrie]] = {}
-        for lang, text in _texts(batches):
+        for lang, text in _joined_texts(batches):
             words, trie = langs.get(lang) or langs.setdefault(lang, (_Words(lang), PhraseTrie()))
             ids = words.of_text(text)
             trie.count(windows(ids, _possible(ids, words, frequent, part)[0]))

@@ -180,6 +180,27 @@ def test_collocations_of_nothing(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
 
+def test_rare_phrases_of_frequent_pairs_stay_in_their_tasks(spark, monkeypatch):
+    handed_on = []
+    merged = collocations._merged
+    monkeypatch.setattr(collocations, "_merged", lambda runs: handed_on.append(runs) or merged(runs))
+    rng = random.Random(3)
+    words = [f"w{rng.randrange(20)}" for _ in range(20_000)]  # a pair occurs about 50 times, three words 2 or 3 times
+    texts = spark.createDataFrame([("en", " ".join(words))], "lang string, text string")
+    single = spark.createDataFrame([("en", w, n) for w, n in Counter(words).items()], collocations.RUN)
+    found = collocations.frequent_phrases(texts, single, 5, 20)
+    often = {" ".join(pair): n for pair, n in Counter(zip(words, words[1:])).items() if n >= 20}
+    assert {r.phrase: r.n for r in found.collect()} == often | dict(Counter(words))
+    assert {r.phrase for runs in handed_on for r in runs.collect()} == set(often)
+
+
+def test_phrases_beyond_a_full_cell(spark):
+    texts = ["one two three four"] * 400 + ["five six seven"] * 399
+    df = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").repartition(3)
+    got = collocations.collocations(df, min_count=400)
+    assert [(r.phrase, r.a) for r in got.collect()] == [("one two three four", 400)]
+
+
 def test_short_texts_are_numbered_together(monkeypatch):
     numbered = []
     of_text = collocations._Words.of_text

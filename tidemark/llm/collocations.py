@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,12 @@ HASH_BITS = 40
 FILTER_BITS = 26
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
+# Triples of words that a task adds to its count table at once, cells of the
+# table that are handed on as one row, and the count at which a cell stays.
+TRIPLES = 500_000
+BLOCK = 1 << 16
+FULL = 255
+
 # Words that decide which partition merges a phrase.
 PREFIX = 3
 
@@ -45,6 +52,8 @@ class PhraseTrie:
     Its leaves are hash containers of the words that are left. A container
     with more than BURST entries becomes a node that leads by the next word to
     smaller containers, so only the busy beginnings of phrases grow a path.
+    No phrase may be the beginning of another, so phrases of different lengths
+    need a last word that marks their end.
     """
 
     class Node(dict):
@@ -124,6 +133,11 @@ def _filter_of(hashes: DataFrame) -> np.ndarray:
     place = F.shiftright("hash", HASH_BITS - FILTER_BITS) + 1  # Spark numbers places and buckets from 1
     bitmaps = (hashes.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))).toArrow()
+    return _joined_bits(bitmaps)
+
+
+def _joined_bits(bitmaps: pa.Table) -> np.ndarray:
+    """One filter from the `bits` of equally long buckets, which are numbered from 1."""
     found = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
     for bucket, bits in zip(bitmaps.column("bucket").to_pylist(), bitmaps.column("bits").to_pylist()):
         start = (bucket - 1) * len(bits)
@@ -250,25 +264,91 @@ def _hash_pairs(frequent: np.ndarray):
     return counted
 
 
+TABLE = "bucket int, places binary, counts binary"
+TABLE_SCHEMA = pa.schema({"bucket": pa.int32(), "places": pa.binary(), "counts": pa.binary()})
+
+
+def _tabulate_triples(frequent: np.ndarray):
+    """Counts three words in a row, of which both pairs may be frequent, in a table with a cell for every filter bit.
+
+    A task hands on the cells in use and no words, so triples that turn out to
+    be rare cost it a few bytes each.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        langs: dict[str, _Words] = {}
+        table = np.zeros(1 << FILTER_BITS, dtype=np.uint8)
+        waiting, size = [], 0
+
+        def add() -> None:
+            places, n = np.unique(np.concatenate(waiting or [np.empty(0, np.int64)]), return_counts=True)
+            table[places] = np.minimum(table[places] + n, FULL)
+
+        for lang, text in _joined_texts(batches):
+            words = langs.get(lang) or langs.setdefault(lang, _Words(lang))
+            ids = words.of_text(text)
+            good, _ = _possible(ids, words, frequent, 2)
+            at = np.flatnonzero(good[:-1] & good[1:])
+            waiting.append(_phrase_hashes([words.hashes[ids[at + i]] for i in range(3)]) >> (HASH_BITS - FILTER_BITS))
+            size += len(at)
+            if size > TRIPLES:
+                add()
+                waiting, size = [], 0
+            if sum(map(len, langs.values())) > WORDS:
+                langs.clear()
+        add()
+        rows = []
+        for bucket, cells in enumerate(table.reshape(-1, BLOCK), 1):
+            if len(places := np.flatnonzero(cells)):
+                rows.append({"bucket": bucket, "places": places.astype(np.uint16).tobytes(),
+                             "counts": cells[places].tobytes()})
+            if len(rows) == 64:
+                yield pa.RecordBatch.from_pylist(rows, TABLE_SCHEMA)
+                rows = []
+        yield pa.RecordBatch.from_pylist(rows, TABLE_SCHEMA)
+
+    return counted
+
+
+def _add_tables(min_count: int):
+    """The bits of all cells that reach `min_count` in the sum of all tables.
+
+    A full cell may stand for any higher count, so it always passes.
+    """
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for bucket, places, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                cells = sums.setdefault(bucket, np.zeros(BLOCK, dtype=np.uint8))
+                at = np.frombuffer(places, dtype=np.uint16)
+                cells[at] = np.minimum(cells[at].astype(np.uint16) + np.frombuffer(counts, dtype=np.uint8), FULL)
+        bits = [np.packbits(cells >= min(min_count, FULL), bitorder="little").tobytes() for cells in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array(bits, pa.binary())], ["bucket", "bits"])
+
+    return added
+
+
 def _count_phrases(sizes: Sequence[int], frequent: np.ndarray, part: int):
-    """Counts phrases of `sizes` words of which every `part` consecutive ones may be frequent."""
+    """Counts phrases of `sizes` words of which every `part` consecutive ones (or all, if fewer) may be frequent."""
 
-    def windows(ids: np.ndarray, good: np.ndarray) -> Iterator[tuple[int, ...]]:
+    def windows(ids: np.ndarray, words: _Words) -> Iterator[tuple[int, ...]]:
+        tested = {width: _possible(ids, words, frequent, width)[0] for width in {min(part, size) for size in sizes}}
         for size in sizes:
-            count = len(ids) - size + 1
+            count, width = len(ids) - size + 1, min(part, size)
             if count > 0:
-                at = np.flatnonzero(np.logical_and.reduce([good[i:count + i] for i in range(size - part + 1)]))
-                yield from zip(*(ids[at + i].tolist() for i in range(size)))
+                good = tested[width]
+                at = np.flatnonzero(np.logical_and.reduce([good[i:count + i] for i in range(size - width + 1)]))
+                yield from zip(*(ids[at + i].tolist() for i in range(size)), repeat(0))
 
     def run(lang: str, words: _Words, phrases: list[tuple[tuple[int, ...], int]]) -> pa.RecordBatch:
-        return _run(lang, [(b" ".join([words.names[i] for i in phrase]), n) for phrase, n in phrases])
+        return _run(lang, [(b" ".join([words.names[i] for i in phrase[:-1]]), n) for phrase, n in phrases])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs: dict[str, tuple[_Words, PhraseTrie]] = {}
         for lang, text in _joined_texts(batches):
             words, trie = langs.get(lang) or langs.setdefault(lang, (_Words(lang), PhraseTrie()))
-            ids = words.of_text(text)
-            trie.count(windows(ids, _possible(ids, words, frequent, part)[0]))
+            trie.count(windows(words.of_text(text), words))
             if sum(trie.entries for _, trie in langs.values()) > ENTRIES:
                 largest = max(langs, key=lambda lang: langs[lang][1].entries)
                 words, trie = langs[largest]
@@ -292,22 +372,20 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, max_words: int, min_cou
 
     `words` are the counts of all single words. A phrase is at most as
     frequent as its parts. So pairs of frequent words are first counted by
-    hash; the phrases of each pass then grow from those that are frequent.
-    Every task counts in tries of bounded size and hands on whole subtrees as
-    sorted runs.
+    hash, then three words in a row whose pairs are frequent, in tables of
+    fixed size. Only phrases whose parts pass both are counted as text, by
+    tasks that hold tries of bounded size and hand on whole subtrees as sorted
+    runs. Rare phrases, which are most of the different ones, are seldom
+    handed on.
     """
     frequent = F.col("n") >= min_count
     found = words.where(frequent)
     pairs = texts.mapInArrow(_hash_pairs(_filter_of(found.mapInArrow(_hashed, "hash bigint"))), "hash bigint, n bigint")
-    known, part = _filter_of(pairs.groupBy("hash").agg(F.sum("n").alias("n")).where(frequent)), 2
-    for size in range(2, max_words + 1, 2):
-        sizes = range(size, min(size + 1, max_words) + 1)
-        counts = stored(_merged(texts.mapInArrow(_count_phrases(sizes, known, part), RUN)).where(frequent))
-        found = found.union(counts)
-        longest = counts.where(F.size(F.split("phrase", " ")) == sizes[-1])
-        if sizes[-1] < max_words:
-            known, part = _filter_of(longest.mapInArrow(_hashed, "hash bigint")), sizes[-1]
-    return found
+    known = _filter_of(pairs.groupBy("hash").agg(F.sum("n").alias("n")).where(frequent))
+    if max_words > 2:
+        tables = texts.mapInArrow(_tabulate_triples(known), TABLE).repartition("bucket")
+        known = known | _joined_bits(tables.mapInArrow(_add_tables(min_count), "bucket int, bits binary").toArrow())
+    return found.union(_merged(texts.mapInArrow(_count_phrases(range(2, max_words + 1), known, 3), RUN)).where(frequent))
 
 
 def collocations(docs: DataFrame, max_words: int = 5, min_count: int = 100, containing_percent: int = 100,

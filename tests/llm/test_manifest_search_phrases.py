@@ -169,7 +169,7 @@ def made_up_phrases():
 @pytest.mark.parametrize("small", [False, True])
 def test_collocations(spark, monkeypatch, made_up_phrases, small):
     if small:  # containers burst and tries are handed on many times
-        for name, size in {"BURST": 4, "ENTRIES": 50, "WORDS": 40, "TOGETHER": 1}.items():
+        for name, size in {"BURST": 4, "ENTRIES": 50, "WORDS": 40, "TOGETHER": 1, "ADDED": 20, "LONGEST": 30}.items():
             monkeypatch.setattr(collocations, name, size)
     df = spark.createDataFrame([(t, lang, 1, 1) for lang, t in made_up_phrases], "text string, lang string, n int, a int")
     got = collocations.collocations(df.repartition(3), min_count=8, first=25)
@@ -194,6 +194,18 @@ def test_rare_phrases_of_frequent_pairs_stay_in_their_tasks(spark, monkeypatch):
     assert {r.phrase for runs in handed_on for r in runs.collect()} == set(often)
 
 
+def test_frequent_phrases_are_handed_on_once_a_core(spark, monkeypatch):
+    handed_on = []
+    merged = collocations._merged
+    monkeypatch.setattr(collocations, "_merged", lambda runs: handed_on.append(runs) or merged(runs))
+    cores = spark.sparkContext.defaultParallelism
+    texts = spark.createDataFrame([("en", "one two")] * (12 * cores), "lang string, text string").repartition(4 * cores)
+    single = spark.createDataFrame([("en", "one", 12 * cores), ("en", "two", 12 * cores)], collocations.RUN)
+    found = collocations.frequent_phrases(texts, single, 5, 10)
+    assert {r.phrase: r.n for r in found.collect()} == dict.fromkeys(["one", "two", "one two"], 12 * cores)
+    assert sum(runs.count() for runs in handed_on) <= cores
+
+
 def test_phrases_beyond_a_full_cell(spark):
     texts = ["one two three four"] * 400 + ["five six seven"] * 399
     df = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").repartition(3)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 from itertools import repeat
 
 import numpy as np
@@ -22,13 +23,15 @@ SEPARATED = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ")
 # whole trie, and distinct words, before a task hands them on.
 BURST = 4096
 ENTRIES = 800_000
-WORDS = 1_000_000
+WORDS = 500_000
 
 # Hashes of pairs that a task counts at once.
 PAIRS = 4_000_000
 
-# Bytes of text that a task numbers and hashes at once.
+# Bytes of text that a task numbers and hashes at once, and at most, if there
+# are blanks to cut a longer text at.
 TOGETHER = 30_000
+LONGEST = 1_000_000
 
 # Bits of a phrase's hash, and of the filter that tells which phrases may be
 # frequent, as a power of 2.
@@ -36,9 +39,14 @@ HASH_BITS = 40
 FILTER_BITS = 26
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
-# Triples of words that a task adds to its count table at once, cells of the
+# A number for each byte, of which the hashes of words are made.
+BYTES = np.arange(1, 257, dtype=np.uint64) * MIX
+BYTES = (BYTES ^ BYTES >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+BYTES ^= BYTES >> np.uint64(32)
+
+# Phrases that a task adds to its count table or trie at once, cells of the
 # table that are handed on as one row, and the count at which a cell stays.
-TRIPLES = 500_000
+ADDED = 500_000
 BLOCK = 1 << 16
 FULL = 255
 
@@ -63,9 +71,10 @@ class PhraseTrie:
         self.top = {}
         self.entries = 0
 
-    def count(self, phrases: Iterable[tuple[int, ...]]) -> None:
+    def count(self, phrases: Iterable[tuple[int, ...]], times: Iterable[int] | None = None) -> None:
+        """Adds `phrases`, each once or as often as `times` says."""
         node_type = self.Node
-        for phrase in phrases:
+        for phrase, n in zip(phrases, times or repeat(1)):
             parent, at, found = None, 0, self.top
             while type(found) is node_type:
                 parent, word = found, phrase[at]
@@ -75,14 +84,14 @@ class PhraseTrie:
                     found = parent[word] = {}
             rest = phrase[at:]
             if rest in found:
-                found[rest] += 1
+                found[rest] += n
                 continue
-            found[rest] = 1
+            found[rest] = n
             self.entries += 1
             if len(found) > BURST and len(rest) > 1:
                 burst = node_type()
-                for (word, *left), n in found.items():
-                    burst.setdefault(word, {})[tuple(left)] = n
+                for (word, *left), count in found.items():
+                    burst.setdefault(word, {})[tuple(left)] = count
                 if parent is None:
                     self.top = burst
                 else:
@@ -110,10 +119,45 @@ class PhraseTrie:
         return gone
 
 
-def _word_hash(lang: bytes, word: bytes) -> int:
-    from xxhash import xxh64_intdigest
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first `size` powers of MIX and of its inverse, modulo 2 ** 64."""
+    inverse = np.uint64(pow(int(MIX), -1, 1 << 64))
+    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base)]) for base in (MIX, inverse))
+
 
-    return xxh64_intdigest(lang + b" " + word)
+def _hashes_of(text: bytes) -> np.ndarray:
+    """The hash of every word of `text`, lower-cased and SEPARATED, with 0 for the end of a piece.
+
+    The hash of a word is a polynomial of its bytes, so one running sum over
+    the text gives those of all its words.
+    """
+    powers, inverses = _powers(1 << len(text).bit_length())
+    codes = np.frombuffer(text, dtype=np.uint8)
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(BYTES[codes] * powers[:len(codes)], out=sums[1:])
+    ends = np.r_[np.flatnonzero((codes == 32) | (codes == 10)), len(codes)]
+    starts = np.r_[0, ends[:-1] + 1]
+    found = np.zeros((len(ends), 2), dtype=np.uint64)  # a word, or nothing between two blanks, and what ends it
+    found[:, 0] = (sums[ends] - sums[starts]) * inverses[starts] | np.uint64(1)
+    kept = np.empty(found.shape, dtype=bool)
+    kept[:, 0] = ends > starts
+    kept[:-1, 1] = codes[ends[:-1]] == 10
+    kept[-1, 1] = False
+    return found[kept]
+
+
+def _word_hashes(lang: str, text: bytes) -> np.ndarray:
+    """Hashes of the words of a `text` in `lang`, with 0 between its pieces."""
+    text = text.lower().translate(SEPARATED)
+    parts, start = [], 0
+    while start < len(text):
+        end = text.find(b" ", start + LONGEST)
+        end = len(text) if end < 0 else end
+        parts.append(_hashes_of(text[start:end]))
+        start = end + 1
+    found = np.concatenate(parts or [np.empty(0, np.uint64)])
+    return np.where(found, found ^ _hashes_of(lang.encode().hex().encode() + b"-")[0] ^ np.uint64(1), found)
 
 
 def _phrase_hashes(hashes: list[np.ndarray]) -> np.ndarray:
@@ -148,30 +192,27 @@ def _joined_bits(bitmaps: pa.Table) -> np.ndarray:
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash of every phrase (lang, phrase); all have equally many words."""
     for batch in filter(len, batches):
-        hashes = [[_word_hash(lang.encode(), word) for word in phrase.encode().split(b" ")]
-                  for lang, phrase in zip(*(batch.column(c).to_pylist() for c in ("lang", "phrase")))]
-        found = _phrase_hashes(list(np.array(hashes, dtype=np.uint64).T))
-        yield pa.RecordBatch.from_arrays([pa.array(found)], ["hash"])
+        by_lang: dict[str, list[str]] = {}
+        for lang, phrase in zip(*(batch.column(c).to_pylist() for c in ("lang", "phrase"))):
+            by_lang.setdefault(lang, []).append(phrase)
+        for lang, phrases in by_lang.items():
+            hashes = _word_hashes(lang, " ".join(phrases).encode()).reshape(len(phrases), -1)
+            yield pa.RecordBatch.from_arrays([pa.array(_phrase_hashes(list(hashes.T)))], ["hash"])
 
 
 class _Words(dict):
-    """Number and hash of every word of a language, in the order in which a task meets them.
+    """Number of every word of a language, in the order in which a task meets them.
 
     0 is the end of a piece and 1 stands for nothing (between two blanks).
     """
 
-    def __init__(self, lang: str):
-        self.lang = lang.encode()
+    def __init__(self):
         super().__init__({b"\n": 0, b"": 1})
         self.names = [b"\n", b""]
-        self.hashes = np.zeros(1 << 16, dtype=np.uint64)
 
     def __missing__(self, word: bytes) -> int:
         number = self[word] = len(self.names)
         self.names.append(word)
-        if number == len(self.hashes):
-            self.hashes = np.concatenate((self.hashes, np.zeros_like(self.hashes)))
-        self.hashes[number] = _word_hash(self.lang, word)
         return number
 
     def of_text(self, text: bytes) -> np.ndarray:
@@ -223,23 +264,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from (_run(lang, list(words.items())) for lang, words in counts.items())
 
 
-def _possible(ids: np.ndarray, words: _Words, frequent: np.ndarray, part: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every place in a text, whether the `part` words from there may be a frequent phrase, and its hash."""
-    count = max(0, len(ids) - part + 1)
-    hashes = words.hashes[ids]
-    found = _phrase_hashes([hashes[i:count + i] for i in range(part)])
-    places = found >> (HASH_BITS - FILTER_BITS)
+def _possible(hashes: np.ndarray, frequent: np.ndarray, part: int) -> np.ndarray:
+    """For every place in a text, by its word hashes, whether the `part` words from there may be a frequent phrase."""
+    count = max(0, len(hashes) - part + 1)
+    places = _phrase_hashes([hashes[i:count + i] for i in range(part)]) >> (HASH_BITS - FILTER_BITS)
     good = (frequent[places >> 3] >> (places & 7) & 1).astype(bool)
     for i in range(part):
-        good &= ids[i:count + i] > 0
-    return good, found
+        good &= hashes[i:count + i] > 0
+    return good
 
 
 def _hash_pairs(frequent: np.ndarray):
     """Counts pairs of words that may both be frequent, by their hashes alone."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        langs: dict[str, _Words] = {}
         waiting, size = [], 0
 
         def run() -> pa.RecordBatch:
@@ -247,18 +285,14 @@ def _hash_pairs(frequent: np.ndarray):
             return pa.RecordBatch.from_arrays([pa.array(column) for column in found], ["hash", "n"])
 
         for lang, text in _joined_texts(batches):
-            words = langs.get(lang) or langs.setdefault(lang, _Words(lang))
-            ids = words.of_text(text)
-            good, _ = _possible(ids, words, frequent, 1)
-            hashes = words.hashes[ids]
+            hashes = _word_hashes(lang, text)
+            good = _possible(hashes, frequent, 1)
             pairs = _phrase_hashes([hashes[:-1], hashes[1:]])[good[:-1] & good[1:]]
             waiting.append(pairs)
             size += len(pairs)
             if size > PAIRS:
                 yield run()
                 waiting, size = [], 0
-            if sum(map(len, langs.values())) > WORDS:
-                langs.clear()
         yield run()
 
     return counted
@@ -276,7 +310,6 @@ def _tabulate_triples(frequent: np.ndarray):
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        langs: dict[str, _Words] = {}
         table = np.zeros(1 << FILTER_BITS, dtype=np.uint8)
         waiting, size = [], 0
 
@@ -285,17 +318,14 @@ def _tabulate_triples(frequent: np.ndarray):
             table[places] = np.minimum(table[places] + n, FULL)
 
         for lang, text in _joined_texts(batches):
-            words = langs.get(lang) or langs.setdefault(lang, _Words(lang))
-            ids = words.of_text(text)
-            good, _ = _possible(ids, words, frequent, 2)
+            hashes = _word_hashes(lang, text)
+            good = _possible(hashes, frequent, 2)
             at = np.flatnonzero(good[:-1] & good[1:])
-            waiting.append(_phrase_hashes([words.hashes[ids[at + i]] for i in range(3)]) >> (HASH_BITS - FILTER_BITS))
+            waiting.append(_phrase_hashes([hashes[at + i] for i in range(3)]) >> (HASH_BITS - FILTER_BITS))
             size += len(at)
-            if size > TRIPLES:
+            if size > ADDED:
                 add()
                 waiting, size = [], 0
-            if sum(map(len, langs.values())) > WORDS:
-                langs.clear()
         add()
         rows = []
         for bucket, cells in enumerate(table.reshape(-1, BLOCK), 1):
@@ -329,33 +359,70 @@ def _add_tables(min_count: int):
     return added
 
 
+def _different(columns: np.ndarray) -> tuple[Iterator[tuple[int, ...]], list[int]]:
+    """The different phrases among many, given by a row for their first, second, ... words, and how often each occurs."""
+    codes = columns[0]
+    for column in columns[1:]:
+        codes = np.unique(codes << 32 | column, return_inverse=True)[1]
+    times = np.bincount(codes)
+    places = np.empty(len(times), dtype=np.int64)
+    places[codes] = np.arange(len(codes))
+    return zip(*columns[:, places].tolist(), repeat(0)), times.tolist()
+
+
+def _without_rare_words(words: _Words, trie: PhraseTrie) -> tuple[_Words, PhraseTrie]:
+    """The same phrases with numbers for their own words only."""
+    fewer, same = _Words(), PhraseTrie()
+    for phrase, n in trie.spill():
+        same.count([tuple([fewer[words.names[i]] for i in phrase])], [n])
+    return fewer, same
+
+
 def _count_phrases(sizes: Sequence[int], frequent: np.ndarray, part: int):
     """Counts phrases of `sizes` words of which every `part` consecutive ones (or all, if fewer) may be frequent."""
 
-    def windows(ids: np.ndarray, words: _Words) -> Iterator[tuple[int, ...]]:
-        tested = {width: _possible(ids, words, frequent, width)[0] for width in {min(part, size) for size in sizes}}
+    def windows(ids: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        tested = {width: _possible(hashes, frequent, width) for width in {min(part, size) for size in sizes}}
         for size in sizes:
             count, width = len(ids) - size + 1, min(part, size)
             if count > 0:
                 good = tested[width]
                 at = np.flatnonzero(np.logical_and.reduce([good[i:count + i] for i in range(size - width + 1)]))
-                yield from zip(*(ids[at + i].tolist() for i in range(size)), repeat(0))
+                if len(at):
+                    yield size, np.stack([ids[at + i] for i in range(size)])
 
     def run(lang: str, words: _Words, phrases: list[tuple[tuple[int, ...], int]]) -> pa.RecordBatch:
         return _run(lang, [(b" ".join([words.names[i] for i in phrase[:-1]]), n) for phrase, n in phrases])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs: dict[str, tuple[_Words, PhraseTrie]] = {}
+        waiting: dict[tuple[str, int], list[np.ndarray]] = {}
+        held = 0
+
+        def add() -> None:
+            for (lang, _), found in waiting.items():
+                langs[lang][1].count(*_different(np.concatenate(found, axis=1)))
+            waiting.clear()
+
         for lang, text in _joined_texts(batches):
-            words, trie = langs.get(lang) or langs.setdefault(lang, (_Words(lang), PhraseTrie()))
-            trie.count(windows(words.of_text(text), words))
+            words, _ = langs.get(lang) or langs.setdefault(lang, (_Words(), PhraseTrie()))
+            for size, found in windows(words.of_text(text), _word_hashes(lang, text)):
+                waiting.setdefault((lang, size), []).append(found)
+                held += found.shape[1]
+            crowded = sum(len(words) for words, _ in langs.values()) > WORDS
+            if held > ADDED or crowded:
+                add()
+                held = 0
             if sum(trie.entries for _, trie in langs.values()) > ENTRIES:
                 largest = max(langs, key=lambda lang: langs[lang][1].entries)
                 words, trie = langs[largest]
                 yield run(largest, words, trie.spill(trie.entries // 2))
-            if sum(len(words) for words, _ in langs.values()) > WORDS:
-                yield from (run(lang, words, trie.spill()) for lang, (words, trie) in langs.items())
-                langs.clear()
+            if crowded:
+                langs = {lang: _without_rare_words(*found) for lang, found in langs.items()}
+                if sum(len(words) for words, _ in langs.values()) > WORDS // 2:
+                    yield from (run(lang, words, trie.spill()) for lang, (words, trie) in langs.items())
+                    langs.clear()
+        add()
         yield from (run(lang, words, trie.spill()) for lang, (words, trie) in langs.items())
 
     return counted
@@ -376,7 +443,9 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, max_words: int, min_cou
     fixed size. Only phrases whose parts pass both are counted as text, by
     tasks that hold tries of bounded size and hand on whole subtrees as sorted
     runs. Rare phrases, which are most of the different ones, are seldom
-    handed on.
+    handed on. Every task hands on its own count of a frequent phrase, so this
+    last pass has one task for each core (`spark.default.parallelism`),
+    however many parts `texts` has.
     """
     frequent = F.col("n") >= min_count
     found = words.where(frequent)
@@ -385,7 +454,9 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, max_words: int, min_cou
     if max_words > 2:
         tables = texts.mapInArrow(_tabulate_triples(known), TABLE).repartition("bucket")
         known = known | _joined_bits(tables.mapInArrow(_add_tables(min_count), "bucket int, bits binary").toArrow())
-    return found.union(_merged(texts.mapInArrow(_count_phrases(range(2, max_words + 1), known, 3), RUN)).where(frequent))
+    runs = (texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+            .mapInArrow(_count_phrases(range(2, max_words + 1), known, 3), RUN))
+    return found.union(_merged(runs).where(frequent))
 
 
 def collocations(docs: DataFrame, max_words: int = 5, min_count: int = 100, containing_percent: int = 100,
